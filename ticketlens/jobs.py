@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.operators import payments, peers, sales
+from ticketlens.operators import funnels, payments, peers, sales, segments
 from ticketlens.sources import load_tables
 
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -107,3 +107,91 @@ def events_by_ids(spark: SparkSession, base: str) -> DataFrame:
 def resolve_peers_fixed_list(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base)
     return peers.resolve_peers(t.event_catalog, peer_ids=FIXED_PEER_IDS)
+
+
+def funnel_pages(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return funnels.funnel_pages(t.funnel_pageviews).select("subdomain", "page_path", "stage", "stage_no", "pageviews")
+
+
+def funnel_overall(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return funnels.funnel_overall(t.funnel_pageviews, t.event_catalog)
+
+
+def funnel_by_medium(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return funnels.funnel_by_medium(t.funnel_by_medium, t.event_catalog)
+
+
+def funnel_by_source_medium(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return funnels.funnel_by_source_medium(t.funnel_by_source_medium, t.event_catalog)
+
+
+def funnel_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return funnels.funnel_kpis(funnel_overall(spark, base))
+
+
+def funnel_kpis_by_medium(spark: SparkSession, base: str) -> DataFrame:
+    return funnels.funnel_kpis_by_segment(funnel_by_medium(spark, base), "medium")
+
+
+def funnel_kpis_by_source_medium(spark: SparkSession, base: str) -> DataFrame:
+    return funnels.funnel_kpis_by_segment(funnel_by_source_medium(spark, base), "source_medium")
+
+
+def funnel_dropoff(spark: SparkSession, base: str) -> DataFrame:
+    return funnels.funnel_dropoff(funnel_overall(spark, base))
+
+
+def stage_reach(spark: SparkSession, base: str) -> DataFrame:
+    return funnels.stage_reach(funnel_overall(spark, base))
+
+
+def medium_conversion_overall(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return funnels.medium_conversion_overall(t.funnel_by_medium)
+
+
+def subdomain_traffic_orphans(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return funnels.subdomain_traffic_orphans(t.funnel_pageviews, t.event_catalog)
+
+
+def conversion_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return funnels.conversion_leaderboard(funnel_kpis(spark, base), t.event_catalog)
+
+
+def top_segments(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return segments.top_segments(t.funnel_by_medium, t.funnel_by_source_medium, t.event_catalog)
+
+
+def top_segment_funnels(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return segments.top_segment_funnels(t.funnel_by_source_medium, t.event_catalog, "source_medium")
+
+
+def medium_funnel_panel(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return segments.medium_funnel_panel(t.funnel_pageviews, t.funnel_by_medium, t.event_catalog)
+
+
+def funnel_pivot(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return segments.funnel_pivot(t.funnel_by_source_medium, t.event_catalog)
+
+
+def funnel_conversion_table(spark: SparkSession, base: str) -> DataFrame:
+    return segments.funnel_conversion_table(funnel_pivot(spark, base))
+
+
+def purchases_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    return segments.purchases_by_segment(funnel_pivot(spark, base))
+
+
+def top_sources_with_others(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return segments.top_sources_with_others(t.funnel_by_source_medium, t.event_catalog)
