@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.operators import funnels, payments, peers, sales, segments
+from ticketlens.operators import audience, funnels, headers, payments, peers, quality, sales, segments, sketches
 from ticketlens.sources import load_tables
 
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -195,3 +195,77 @@ def purchases_by_segment(spark: SparkSession, base: str) -> DataFrame:
 def top_sources_with_others(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base)
     return segments.top_sources_with_others(t.funnel_by_source_medium, t.event_catalog)
+
+
+def audience_by_age(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return audience.audience_by_age(t.audience_age, t.event_catalog)
+
+
+def audience_by_gender(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return audience.audience_by_gender(t.audience_gender, t.event_catalog)
+
+
+def audience_by_gender_age(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return audience.audience_by_gender_age(t.audience_gender_age, t.event_catalog)
+
+
+def bookings_by_city(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return audience.bookings_by_city(t.audience_city, t.event_catalog)
+
+
+def geocode_cities(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return audience.geocode_cities(t.audience_city, t.city_gazetteer)
+
+
+def city_reach_map(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return audience.city_reach_map(t.audience_city, t.city_gazetteer)
+
+
+def audience_age_vs_peers(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return audience.audience_vs_peers(t.audience_age, t.event_catalog, "age_bracket", band=BAND, as_of=AS_OF)
+
+
+def audience_gender_vs_peers(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return audience.audience_vs_peers(t.audience_gender, t.event_catalog, "gender", band=BAND, as_of=AS_OF,
+                                      labels=audience.GENDER_LABELS)
+
+
+def event_header(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return headers.event_header(t.event_catalog)
+
+
+def demo_masked_header(spark: SparkSession, base: str) -> DataFrame:
+    return headers.mask_event_header(event_header(spark, base))
+
+
+def bookings_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return quality.bookings_quality_report(t.bookings, t.event_catalog)
+
+
+def catalog_totals_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return quality.catalog_totals_reconciliation(t.bookings, t.event_catalog)
+
+
+def approx_distinct_booking_ids(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return sketches.approx_distinct_booking_ids(t.bookings)
+
+
+def approx_purchase_day_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.purchase_day_quantiles(sales_curve_per_event(spark, base))
+
+
+def approx_top_events_by_bookings(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return sketches.top_events_by_bookings(t.bookings)
