@@ -13,9 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from ticketlens import schemas
 from ticketlens.operators import audience, funnels, headers, payments, peers, quality, sales, segments, sketches
+from ticketlens.session import new_run_dir
 from ticketlens.sources import load_tables
+from ticketlens.streaming import bookings as bookings_streams
 
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 BAND = 0.1
@@ -269,3 +273,52 @@ def approx_purchase_day_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def approx_top_events_by_bookings(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base)
     return sketches.top_events_by_bookings(t.bookings)
+
+
+def _finish(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def bookings_ingest_incremental(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the booking files into a fresh table partitioned by local payment date."""
+    run = new_run_dir(spark, "bookings-ingest")
+    stream = bookings_streams.bookings_stream(spark, base)
+    _finish(bookings_streams.ingest_bookings(stream, f"{run}/table", f"{run}/checkpoint"))
+    schema = T.StructType(list(schemas.BOOKINGS.fields) + [T.StructField("paid_date_local", T.DateType())])
+    return spark.read.schema(schema).parquet(f"{run}/table")
+
+
+def stream_dedup_bookings(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "bookings-dedup")
+    stream = bookings_streams.bookings_stream(spark, base)
+    _finish(bookings_streams.dedup_bookings(stream, f"{run}/table", f"{run}/checkpoint"))
+    return spark.read.schema(schemas.BOOKINGS).parquet(f"{run}/table")
+
+
+def stream_sales_curve(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    run = new_run_dir(spark, "sales-curve-stream")
+    stream = bookings_streams.bookings_stream(spark, base)
+    agg = bookings_streams.sales_curve_counts(t.event_catalog)
+    _finish(bookings_streams.stream_partial_counts(stream, f"{run}/parts", f"{run}/checkpoint", agg))
+    return bookings_streams.read_counts(spark, f"{run}/parts", ["event_id", "days_on_sale"], "purchases")
+
+
+def stream_payment_mix(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    run = new_run_dir(spark, "payment-mix-stream")
+    stream = bookings_streams.bookings_stream(spark, base)
+    agg = bookings_streams.payment_mix_counts(t.event_catalog)
+    _finish(bookings_streams.stream_partial_counts(stream, f"{run}/parts", f"{run}/checkpoint", agg))
+    counts = bookings_streams.read_counts(spark, f"{run}/parts", ["event_id", "payment_code"], "purchases")
+    return bookings_streams.with_payment_labels(counts)
+
+
+def stream_hourly_bookings(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "hourly-bookings-stream")
+    stream = bookings_streams.bookings_stream(spark, base)
+    agg = bookings_streams.hourly_counts()
+    _finish(bookings_streams.stream_partial_counts(stream, f"{run}/parts", f"{run}/checkpoint", agg))
+    return bookings_streams.read_counts(spark, f"{run}/parts", ["event_id", "window_start"], "bookings")
