@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ticketlens import schemas
+from ticketlens.plans import reports
 from ticketlens.operators import audience, funnels, headers, payments, peers, quality, sales, segments, sketches
 from ticketlens.session import new_run_dir
 from ticketlens.sources import load_tables
@@ -322,3 +323,21 @@ def stream_hourly_bookings(spark: SparkSession, base: str) -> DataFrame:
     agg = bookings_streams.hourly_counts()
     _finish(bookings_streams.stream_partial_counts(stream, f"{run}/parts", f"{run}/checkpoint", agg))
     return bookings_streams.read_counts(spark, f"{run}/parts", ["event_id", "window_start"], "bookings")
+
+
+def sales_peer_report(spark: SparkSession, base: str) -> DataFrame:
+    """The sales page for every catalog event, detail tables written under a fresh run folder."""
+    return reports.sales_peer_report(load_tables(spark, base), new_run_dir(spark, "sales-peer-report"),
+                                     band=BAND, as_of=AS_OF)
+
+
+def medium_funnel_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.medium_funnel_report(load_tables(spark, base), new_run_dir(spark, "medium-funnel-report"))
+
+
+def source_funnel_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.source_funnel_report(load_tables(spark, base), new_run_dir(spark, "source-funnel-report"))
+
+
+def audience_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.audience_report(load_tables(spark, base), new_run_dir(spark, "audience-report"))
