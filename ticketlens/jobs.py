@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from ticketlens import schemas
 from ticketlens.plans import reports
-from ticketlens.operators import audience, funnels, headers, payments, peers, quality, sales, segments, sketches
+from ticketlens.operators import (
+    audience, curves, funnels, graph, headers, payments, peers, quality, sales, segments, sketches)
 from ticketlens.session import new_run_dir
 from ticketlens.sources import load_tables
 from ticketlens.streaming import bookings as bookings_streams
@@ -341,3 +342,26 @@ def source_funnel_report(spark: SparkSession, base: str) -> DataFrame:
 
 def audience_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.audience_report(load_tables(spark, base), new_run_dir(spark, "audience-report"))
+
+
+def peer_groups_connected(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return graph.peer_groups_connected(t.event_catalog, band=BAND, as_of=AS_OF)
+
+
+def nearest_curve_peers(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return curves.nearest_curve_peers(sales.sales_curve_per_event(t.bookings, t.event_catalog), t.event_catalog,
+                                      as_of=AS_OF)
+
+
+def event_curve_clusters(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return curves.event_curve_clusters(sales.sales_curve_per_event(t.bookings, t.event_catalog), t.event_catalog,
+                                       as_of=AS_OF)
+
+
+def final_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return curves.final_sales_forecast(sales.sales_curve_per_event(t.bookings, t.event_catalog), t.event_catalog,
+                                       as_of=AS_OF, band=BAND)
