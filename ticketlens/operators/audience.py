@@ -13,6 +13,7 @@ from ticketlens.functions.labels import GENDER_LABELS, relabel
 from ticketlens.operators.payments import with_share
 from ticketlens.operators.peers import DEFAULT_BAND, focal_events
 from ticketlens.operators.sales import cohort_compare, own_facts, pooled_peer_facts
+from ticketlens.session import materialize
 
 UNKNOWN_CITY = "(not set)"
 
@@ -85,7 +86,7 @@ def audience_vs_peers(table: DataFrame, catalog: DataFrame, key: str, focal: Dat
     rows = table.join(catalog.select("event_id"), "event_id", "left_semi")
     if labels:
         rows = rows.withColumn(key, relabel(F.col(key), labels))
-    facts = rows.groupBy("event_id", key).agg(F.sum("total_bookings").alias("total_bookings"))
+    facts = materialize(rows.groupBy("event_id", key).agg(F.sum("total_bookings").alias("total_bookings")))
     pooled = pooled_peer_facts(catalog, facts, [key], ["total_bookings"], focal, band, as_of, peer_ids)
     stacked = cohort_compare(own_facts(catalog, facts, focal), pooled, [key], ["total_bookings"])
     return with_share(stacked, "total_bookings", ["focal_id", "cohort"]).select(

@@ -29,6 +29,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.session import materialize
+
 DEFAULT_BAND = 0.1
 # Price bins used to route the pairs join: each bin spans a factor of 1.1.
 PRICE_BIN_RATIO = 1.1
@@ -169,9 +171,10 @@ def _pooled_profiles(catalog: DataFrame, facts: DataFrame, keys: Sequence[str],
     peers = qualifying_peers(catalog, as_of).select("event_id", *BLOCK, "average_ticket_price")
     # Peer-side facts collapse to one row per (block, price, keys) before any
     # window: their count is bounded by distinct prices, not by events.
-    data = (facts.join(peers, "event_id")
-            .groupBy(*BLOCK, "average_ticket_price", *keys)
-            .agg(*[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in sums], F.count(F.lit(1)).alias("n")))
+    data = materialize(facts.join(peers, "event_id")
+                       .groupBy(*BLOCK, "average_ticket_price", *keys)
+                       .agg(*[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in sums],
+                            F.count(F.lit(1)).alias("n")))
     focal_rows = (focal_events(catalog, focal)
                   .where(F.col("subcategory").isNotNull() & F.col("channel_type").isNotNull()
                          & F.col("average_ticket_price").isNotNull()))

@@ -14,6 +14,7 @@ from ticketlens.functions.labels import OWN_COHORT, PEER_COHORT
 from ticketlens.functions.timefns import LOCAL_TZ, local_days_between
 from ticketlens.operators.peers import (
     DEFAULT_BAND, as_of_column, fixed_peer_members, focal_events, pool_over_members, pool_over_peers)
+from ticketlens.session import materialize
 
 HORIZON = 180
 
@@ -77,7 +78,7 @@ def compare_sales_curve(bookings: DataFrame, catalog: DataFrame, focal: DataFram
 
     Columns: focal_id, cohort, days_on_sale, purchases.
     """
-    curve = curve if curve is not None else sales_curve_per_event(bookings, catalog, tz, horizon)
+    curve = materialize(curve if curve is not None else sales_curve_per_event(bookings, catalog, tz, horizon))
     pooled = pooled_peer_facts(catalog, curve, ["days_on_sale"], ["purchases"], focal, band, as_of, peer_ids)
     return cohort_compare(own_facts(catalog, curve, focal), pooled, ["days_on_sale"], ["purchases"])
 
@@ -132,7 +133,7 @@ def on_sale_pace_vs_peers(bookings: DataFrame, catalog: DataFrame, as_of, band=D
     Columns: focal_id, day_now, own_purchases, peers, peer_purchases.
     """
     cut = as_of_column(as_of)
-    curve = curve if curve is not None else sales_curve_per_event(bookings, catalog, tz, horizon)
+    curve = materialize(curve if curve is not None else sales_curve_per_event(bookings, catalog, tz, horizon))
     anchor = F.coalesce("first_booking_intended_at", "created_at")
     on_sale = (catalog.where((anchor < cut) & (cut <= F.col("started_at")))
                .select(F.col("event_id").alias("focal_id"),

@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -81,3 +82,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(base: str, name: str) -> str:
     """Path of table ``name`` stored as ``<base>/<name>.parquet``."""
     return os.path.join(base, f"{name}.parquet")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used for small intermediate aggregates that several branches of one plan
+    read: they are computed once, and the written copy survives lost
+    executors without recomputing the lineage behind it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
