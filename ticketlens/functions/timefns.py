@@ -17,12 +17,26 @@ LOCAL_TZ = "America/Mexico_City"
 WEEKDAY_NAMES = ["Lunes", "Martes", "Miercoles", "Jueves", "Viernes", "Sabado", "Domingo"]
 
 
+def _session_is_utc() -> bool:
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC", "GMT", "Z")
+
+
 def to_local(ts: Column, tz: str = LOCAL_TZ) -> Column:
-    """UTC wall time to local wall time in ``tz``."""
+    """UTC wall time to local wall time in ``tz`` (as ``timestamp_ntz``)."""
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), ts)
 
 
 def local_date(ts: Column, tz: str = LOCAL_TZ) -> Column:
+    """Local calendar date in ``tz`` of a UTC wall time.
+
+    With a UTC session zone the shift is done by ``from_utc_timestamp``,
+    which Spark evaluates several times faster than ``convert_timezone``;
+    both honour the zone's clock changes.
+    """
+    if _session_is_utc():
+        return F.to_date(F.from_utc_timestamp(ts.cast("timestamp"), tz))
     return F.to_date(to_local(ts, tz))
 
 

@@ -44,9 +44,30 @@ def conform(df: DataFrame, schema: T.StructType, spark: SparkSession | None = No
     return df.select(*cols)
 
 
+# Fact tables whose scans feed most jobs; see ``spread_scan``.
+FACT_TABLES = {"bookings"}
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a few unsplittable files (one row group each) is read by
+    a few tasks, and everything fused into the scan then runs in those tasks.
+    When the scan has fewer partitions than the default parallelism, rows are
+    redistributed round-robin (no key, so a hot event cannot skew it). Large
+    tables have many splits and pass through untouched.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from ``<base>/<name>.parquet`` with its declared schema."""
-    return conform(spark.read.parquet(table_path(base, name)), schemas.TABLES[name], spark)
+    df = conform(spark.read.parquet(table_path(base, name)), schemas.TABLES[name], spark)
+    return spread_scan(df) if name in FACT_TABLES else df
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
