@@ -74,7 +74,9 @@ def test_forecast_beats_sales_so_far_on_held_out_events(spark):
     # Pretend the cut-off is 30 local days after each event's opening by
     # moving start and end past a common cut-off and shifting nothing else.
     cut = dt.datetime(2023, 7, 1)
-    shifted = (catalog.where((F.col("ended_at") < F.lit(cut)) & (anchor < F.lit(cut)))
+    # A quarter of the finished events (by id hash) is held out; the rest stay finished peers.
+    held_out = F.pmod(F.xxhash64("event_id"), F.lit(4)) == 0
+    shifted = (catalog.where((F.col("ended_at") < F.lit(cut)) & (anchor < F.lit(cut)) & held_out)
                .withColumn("delta", F.lit(cut).cast("timestamp_ntz") - (anchor + F.expr("INTERVAL 30 DAYS"))))
     moved = shifted.select(
         "event_id", "name", "subcategory", "city", "state", "subdomain", "channel_type", "average_ticket_price",

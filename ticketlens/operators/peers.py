@@ -37,7 +37,6 @@ PRICE_BIN_RATIO = 1.1
 ZERO_PRICE_BIN = -1_000_000
 MIN_POSITIVE_PRICE = Decimal("0.01")
 BLOCK = ["subcategory", "channel_type"]
-POS_TYPE = "decimal(32,10)"
 
 
 def band_decimal(band: float | str | Decimal) -> Decimal:
@@ -165,35 +164,46 @@ def pool_over_members(members: DataFrame, facts: DataFrame, keys: Sequence[str],
             .agg(*[F.sum(c).alias(c) for c in sums], F.count(F.lit(1)).alias("n")))
 
 
+def _cents(price: Column) -> Column:
+    """A two-decimal price as whole cents."""
+    return (price * F.lit(100)).cast("long")
+
+
 def _pooled_profiles(catalog: DataFrame, facts: DataFrame, keys: Sequence[str], sums: Sequence[str],
                      focal: DataFrame | None, bands: Sequence[Decimal], as_of) -> tuple[DataFrame, DataFrame]:
-    """Pool per (block, price profile, band, keys) with running sums over price."""
-    peers = qualifying_peers(catalog, as_of).select("event_id", *BLOCK, "average_ticket_price")
+    """Pool per (block, price profile, band, keys) with running sums over price.
+
+    Prices carry two decimals, so a price lies in [lo, hi] exactly when its
+    cents lie in [ceil(100 lo), floor(100 hi)]; positions are whole cents and
+    every comparison stays exact while sorting on longs.
+    """
+    peers = qualifying_peers(catalog, as_of).select("event_id", *BLOCK, _cents(F.col("average_ticket_price")).alias("pos"))
     # Peer-side facts collapse to one row per (block, price, keys) before any
     # window: their count is bounded by distinct prices, not by events.
     data = materialize(facts.join(peers, "event_id")
-                       .groupBy(*BLOCK, "average_ticket_price", *keys)
+                       .groupBy(*BLOCK, "pos", *keys)
                        .agg(*[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in sums],
                             F.count(F.lit(1)).alias("n")))
     focal_rows = (focal_events(catalog, focal)
                   .where(F.col("subcategory").isNotNull() & F.col("channel_type").isNotNull()
                          & F.col("average_ticket_price").isNotNull()))
     band_arr = F.array(*[F.lit(b).cast("decimal(10,8)") for b in bands])
+    price = F.col("average_ticket_price")
     profiles = (focal_rows.select(*BLOCK, "average_ticket_price").distinct()
                 .withColumn("band", F.explode(band_arr))
-                .withColumn("lo", F.col("average_ticket_price") * (F.lit(Decimal(1)) - F.col("band")))
-                .withColumn("hi", F.col("average_ticket_price") * (F.lit(Decimal(1)) + F.col("band")))
+                .select(*BLOCK, "band", _cents(price).alias("profile"),
+                        F.ceil(price * (F.lit(Decimal(1)) - F.col("band")) * F.lit(100)).cast("long").alias("lo"),
+                        F.floor(price * (F.lit(Decimal(1)) + F.col("band")) * F.lit(100)).cast("long").alias("hi"))
                 .where(F.col("lo") <= F.col("hi")))
     block_keys = data.select(*BLOCK, *keys).distinct()
     queries = profiles.join(block_keys, BLOCK)
     zero = [F.lit(0).alias(c) for c in sums]
-    data_rows = data.select(*BLOCK, *keys, F.col("average_ticket_price").cast(POS_TYPE).alias("pos"),
-                            F.lit(1).alias("ord"), F.lit(None).cast("decimal(18,2)").alias("profile"),
+    data_rows = data.select(*BLOCK, *keys, "pos", F.lit(1).alias("ord"), F.lit(None).cast("long").alias("profile"),
                             F.lit(None).cast("decimal(10,8)").alias("band"), *sums, "n")
-    lo_rows = queries.select(*BLOCK, *keys, F.col("lo").cast(POS_TYPE).alias("pos"), F.lit(0).alias("ord"),
-                             F.col("average_ticket_price").alias("profile"), "band", *zero, F.lit(0).alias("n"))
-    hi_rows = queries.select(*BLOCK, *keys, F.col("hi").cast(POS_TYPE).alias("pos"), F.lit(2).alias("ord"),
-                             F.col("average_ticket_price").alias("profile"), "band", *zero, F.lit(0).alias("n"))
+    lo_rows = queries.select(*BLOCK, *keys, F.col("lo").alias("pos"), F.lit(0).alias("ord"), "profile", "band",
+                             *zero, F.lit(0).alias("n"))
+    hi_rows = queries.select(*BLOCK, *keys, F.col("hi").alias("pos"), F.lit(2).alias("ord"), "profile", "band",
+                             *zero, F.lit(0).alias("n"))
     w = (Window.partitionBy(*BLOCK, *keys).orderBy("pos", "ord")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = data_rows.unionByName(lo_rows).unionByName(hi_rows).select(
@@ -219,7 +229,7 @@ def pool_over_peers(catalog: DataFrame, facts: DataFrame, keys: Sequence[str], s
     band_list = [band_decimal(b) for b in (bands if bands is not None else [band])]
     pooled, focal_rows = _pooled_profiles(catalog, facts, keys, sums, focal, band_list, as_of)
     focal_profiles = focal_rows.select(F.col("event_id").alias("focal_id"), *BLOCK,
-                                       F.col("average_ticket_price").alias("profile"))
+                                       _cents(F.col("average_ticket_price")).alias("profile"))
     shared = focal_profiles.join(pooled, [*BLOCK, "profile"]).select(
         "focal_id", "band", *keys, *sums, "n")
     # A focal event that is itself a qualifying peer sits inside its own
