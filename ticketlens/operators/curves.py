@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.timefns import LOCAL_TZ, local_days_between
 from ticketlens.operators.peers import DEFAULT_BAND, as_of_column, pool_over_peers
 from ticketlens.operators.sales import HORIZON
+from ticketlens.session import materialize
 
 # Day ranges whose curve sums give the cheap lower bound on distances.
 BOUND_BLOCKS = 6
@@ -72,6 +73,15 @@ def _block_sums(shape: Column, horizon: int) -> Column:
     return F.array(*sums)
 
 
+def _pair_distances(pairs: DataFrame, shapes: DataFrame, left: str, right: str) -> DataFrame:
+    """Exact distances for (left, right) id pairs, fetching each side's cumulative counts by id."""
+    a = shapes.select(F.col("event_id").alias(left), F.col("total").alias("a_total"), F.col("counts").alias("a_counts"))
+    b = shapes.select(F.col("event_id").alias(right), F.col("total").alias("b_total"), F.col("counts").alias("b_counts"))
+    joined = pairs.join(a, left).join(b, right)
+    numerator = exact_l1_numerator(F.col("a_counts"), F.col("a_total"), F.col("b_counts"), F.col("b_total"))
+    return joined.select(left, right, (numerator / (F.col("a_total") * F.col("b_total"))).alias("distance"))
+
+
 def nearest_curve_peers(curve: DataFrame, catalog: DataFrame, as_of=None, k: int = 5,
                         horizon: int = HORIZON) -> DataFrame:
     """For each finished event, the ``k`` events of its subcategory with the closest curve shape.
@@ -79,31 +89,35 @@ def nearest_curve_peers(curve: DataFrame, catalog: DataFrame, as_of=None, k: int
     Eligible: ended before ``as_of``, non-null subcategory, sales in the
     window. Ties go to the smaller event id. Columns: event_id, rank,
     neighbor_id, distance.
+
+    Candidate pairs are formed and pruned on a few numbers per event (curve
+    total and block sums); the 181-day counts are fetched by id only for the
+    pairs that survive.
     """
     eligible = (catalog.where((F.col("ended_at") < as_of_column(as_of)) & F.col("subcategory").isNotNull())
                 .select("event_id", "subcategory"))
-    shapes = (curve_shapes(curve.join(eligible.select("event_id"), "event_id", "left_semi"), horizon)
-              .join(eligible, "event_id")
-              .withColumn("m", F.aggregate("shape", F.lit(0.0), lambda acc, x: acc + x))
-              .withColumn("blocks", _block_sums(F.col("shape"), horizon))
-              .select("event_id", "subcategory", "total", "counts", "m", "blocks", "shape")).checkpoint()
+    shapes = materialize(
+        curve_shapes(curve.join(eligible.select("event_id"), "event_id", "left_semi"), horizon)
+        .join(eligible, "event_id")
+        .withColumn("m", F.aggregate("shape", F.lit(0.0), lambda acc, x: acc + x))
+        .withColumn("blocks", _block_sums(F.col("shape"), horizon))
+        .select("event_id", "subcategory", "total", "counts", "m", "blocks"))
 
     # Upper bound on each event's k-th nearest distance from its closest
     # events by total inside a coarse total bin.
     seed_w = Window.partitionBy("subcategory", "seed_bin").orderBy("m", "event_id")
-    seeded = (shapes.withColumn("seed_bin", F.floor(F.col("m") / SEED_BIN))
+    seeded = (shapes.select("event_id", "subcategory", F.floor(F.col("m") / SEED_BIN).alias("seed_bin"), "m")
               .withColumn("pos", F.row_number().over(seed_w)))
-    a = seeded.select("event_id", "subcategory", "seed_bin", "pos", "shape")
-    b = seeded.select(F.col("event_id").alias("b_id"), "subcategory", "seed_bin", F.col("pos").alias("b_pos"),
-                      F.col("shape").alias("b_shape"),
-                      F.explode(F.sequence(F.col("pos") - SEED_NEIGHBOURS, F.col("pos") + SEED_NEIGHBOURS)).alias("near"))
-    seeds = (a.join(b, (a["subcategory"] == b["subcategory"]) & (a["seed_bin"] == b["seed_bin"])
-                    & (a["pos"] == b["near"]) & (a["event_id"] != b["b_id"]))
-             .select("event_id", l1(F.col("shape"), F.col("b_shape")).alias("d")))
-    bound = (seeds.groupBy("event_id").agg(F.sort_array(F.collect_list("d")).alias("ds"))
+    a = seeded.select("event_id", "subcategory", "seed_bin", "pos")
+    b = seeded.select(F.col("event_id").alias("seed_id"), "subcategory", "seed_bin",
+                      F.explode(F.sequence(F.col("pos") - SEED_NEIGHBOURS, F.col("pos") + SEED_NEIGHBOURS)).alias("pos"))
+    seed_pairs = (a.join(b, ["subcategory", "seed_bin", "pos"]).where(F.col("event_id") != F.col("seed_id"))
+                  .select("event_id", "seed_id"))
+    seeds = _pair_distances(seed_pairs, shapes, "event_id", "seed_id")
+    bound = (seeds.groupBy("event_id").agg(F.sort_array(F.collect_list("distance")).alias("ds"))
              .select("event_id", F.when(F.size("ds") >= k, F.element_at("ds", k)).alias("radius")))
     # Shapes lie in [0, 1], so no distance exceeds horizon + 1.
-    with_radius = (shapes.join(bound, "event_id", "left")
+    with_radius = (shapes.select("event_id", "subcategory", "m", "blocks").join(bound, "event_id", "left")
                    .withColumn("radius", F.coalesce("radius", F.lit(float(horizon + 1)))))
 
     # Bounds are widened by one bin and a relative slack so that rounding in
@@ -111,19 +125,16 @@ def nearest_curve_peers(curve: DataFrame, catalog: DataFrame, as_of=None, k: int
     slack = F.col("radius") * F.lit(1 + 1e-9) + F.lit(1e-9)
     lo_bin = F.floor((F.col("m") - slack) / TOTAL_BIN) - 1
     hi_bin = F.floor((F.col("m") + slack) / TOTAL_BIN) + 1
-    probe = with_radius.select("event_id", "subcategory", "m", "blocks", "total", "counts", slack.alias("slack"),
+    probe = with_radius.select("event_id", "subcategory", "m", "blocks", slack.alias("slack"),
                                F.explode(F.sequence(lo_bin.cast("long"), hi_bin.cast("long"))).alias("m_bin"))
     build = shapes.select(F.col("event_id").alias("neighbor_id"), "subcategory", F.col("m").alias("n_m"),
-                          F.col("blocks").alias("n_blocks"), F.col("total").alias("n_total"),
-                          F.col("counts").alias("n_counts"),
-                          F.floor(F.col("m") / TOTAL_BIN).cast("long").alias("m_bin"))
-    cands = (probe.join(build, ["subcategory", "m_bin"])
-             .where((F.col("event_id") != F.col("neighbor_id"))
-                    & (F.abs(F.col("m") - F.col("n_m")) <= F.col("slack")))
-             .where(l1(F.col("blocks"), F.col("n_blocks")) <= F.col("slack"))
-             .select("event_id", "neighbor_id",
-                     (exact_l1_numerator(F.col("counts"), F.col("total"), F.col("n_counts"), F.col("n_total"))
-                      / (F.col("total") * F.col("n_total"))).alias("distance")))
+                          F.col("blocks").alias("n_blocks"), F.floor(F.col("m") / TOTAL_BIN).cast("long").alias("m_bin"))
+    cand_pairs = (probe.join(build, ["subcategory", "m_bin"])
+                  .where((F.col("event_id") != F.col("neighbor_id"))
+                         & (F.abs(F.col("m") - F.col("n_m")) <= F.col("slack")))
+                  .where(l1(F.col("blocks"), F.col("n_blocks")) <= F.col("slack"))
+                  .select("event_id", "neighbor_id"))
+    cands = _pair_distances(cand_pairs, shapes, "event_id", "neighbor_id")
     w = Window.partitionBy("event_id").orderBy("distance", "neighbor_id")
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("event_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance"))
@@ -144,7 +155,7 @@ def event_curve_clusters(curve: DataFrame, catalog: DataFrame, as_of=None, k: in
     shapes = curve_shapes(curve.join(finished.select("event_id"), "event_id", "left_semi"), horizon)
     points = list(range(0, horizon + 1, step))
     sampled = shapes.select("event_id", F.array(*[F.col("shape")[d] for d in points]).alias("x"))
-    features = sampled.withColumn("features", array_to_vector("x")).checkpoint()
+    features = materialize(sampled.withColumn("features", array_to_vector("x")))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     centres = model.clusterCenters()
     centre_rows = features.sparkSession.createDataFrame(

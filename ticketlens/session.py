@@ -46,15 +46,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only when unset.
+    """For local sessions: use ``spark.checkpoint.dir`` if set, else a fresh local folder.
 
-    A cluster names its shared folder in ``spark.checkpoint.dir``; that value is
-    always used. Only a session without one (a local run) gets a fresh folder.
+    Only ``build_session`` calls this. Jobs on a cluster read the shared
+    folder the cluster names and never invent one (see ``shared_dir``).
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        current = current.get() if current.isDefined() else None
     if not current:
         current = tempfile.mkdtemp(prefix="ticketlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
@@ -64,13 +61,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written job tables."""
+    """The shared folder named in ``spark.checkpoint.dir``, for checkpoints and written job tables."""
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    return ensure_checkpoint_dir(spark)
+    if not current:
+        named = spark.sparkContext._jsc.sc().getCheckpointDir()
+        current = named.get() if named.isDefined() else None
+    if not current:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(current)
+    return current
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
