@@ -37,6 +37,9 @@ PRICE_BIN_RATIO = 1.1
 ZERO_PRICE_BIN = -1_000_000
 MIN_POSITIVE_PRICE = Decimal("0.01")
 BLOCK = ["subcategory", "channel_type"]
+# Most rows the pair route of ``pool_over_peers`` may produce before the
+# pair-free route takes over.
+PAIR_ROUTE_MAX_ROWS = 50_000_000
 
 
 def band_decimal(band: float | str | Decimal) -> Decimal:
@@ -161,7 +164,7 @@ def pool_over_members(members: DataFrame, facts: DataFrame, keys: Sequence[str],
     """
     joined = members.join(facts, "event_id")
     return (joined.groupBy("focal_id", *keys)
-            .agg(*[F.sum(c).alias(c) for c in sums], F.count(F.lit(1)).alias("n")))
+            .agg(*[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in sums], F.count(F.lit(1)).alias("n")))
 
 
 def _cents(price: Column) -> Column:
@@ -216,16 +219,44 @@ def _pooled_profiles(catalog: DataFrame, facts: DataFrame, keys: Sequence[str],
     return pooled, focal_rows
 
 
+def pair_route_bound(catalog: DataFrame, facts: DataFrame, focal: DataFrame | None = None, as_of=None) -> int:
+    """Upper bound on the rows that joining (focal, peer) pairs with ``facts`` can produce.
+
+    Per (subcategory, channel) block: focal events times the fact rows of
+    qualifying events. Computed from two per-block counts.
+    """
+    focal_n = (focal_events(catalog, focal)
+               .where(F.col("subcategory").isNotNull() & F.col("channel_type").isNotNull())
+               .groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("focal_events")))
+    fact_n = (facts.select("event_id").join(qualifying_peers(catalog, as_of).select("event_id", *BLOCK), "event_id")
+              .groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("fact_rows")))
+    total = focal_n.join(fact_n, BLOCK).agg(F.sum(F.col("focal_events") * F.col("fact_rows"))).first()[0]
+    return int(total or 0)
+
+
 def pool_over_peers(catalog: DataFrame, facts: DataFrame, keys: Sequence[str], sums: Sequence[str],
                     focal: DataFrame | None = None, band=DEFAULT_BAND, as_of=None,
-                    bands: Sequence | None = None) -> DataFrame:
+                    bands: Sequence | None = None, pair_route_max_rows: int | None = None) -> DataFrame:
     """Sum per-event ``facts`` over each focal event's matched peers.
 
     ``facts`` has ``event_id``, the grouping ``keys`` and numeric ``sums``.
     Returns focal_id, keys, sums and ``n`` (fact rows pooled), one row per
     (focal_id, keys) that at least one peer contributes to. With ``bands``,
     pools once per band and adds a ``band`` column.
+
+    Two exact routes give the same rows. When ``pair_route_bound`` shows
+    that joining the pair list with the facts stays under
+    ``pair_route_max_rows`` (default ``PAIR_ROUTE_MAX_ROWS``), the pairs are
+    joined directly (fewer stages on small catalogs). Beyond that bound the
+    pair-free route is used, whose work grows with events x buckets however
+    large the peer groups get.
     """
+    if pair_route_max_rows is None:
+        pair_route_max_rows = PAIR_ROUTE_MAX_ROWS
+    if bands is None and pair_route_max_rows > 0 \
+            and pair_route_bound(catalog, facts, focal, as_of) <= pair_route_max_rows:
+        pairs = similar_events(catalog, focal, band, as_of).select("focal_id", "event_id")
+        return pool_over_members(pairs, facts, keys, sums)
     band_list = [band_decimal(b) for b in (bands if bands is not None else [band])]
     pooled, focal_rows = _pooled_profiles(catalog, facts, keys, sums, focal, band_list, as_of)
     focal_profiles = focal_rows.select(F.col("event_id").alias("focal_id"), *BLOCK,
