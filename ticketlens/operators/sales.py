@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.labels import OWN_COHORT, PEER_COHORT
-from ticketlens.functions.timefns import LOCAL_TZ, local_days_between
+from ticketlens.functions.timefns import LOCAL_TZ, local_date, local_days_between
 from ticketlens.operators.peers import (
     DEFAULT_BAND, as_of_column, fixed_peer_members, focal_events, pool_over_members, pool_over_peers)
 from ticketlens.session import materialize
@@ -19,35 +19,43 @@ from ticketlens.session import materialize
 HORIZON = 180
 
 
-def curve_anchor(catalog: DataFrame) -> DataFrame:
-    """event_id and the curve anchor: planned opening, else creation time."""
-    return catalog.select("event_id", F.coalesce("first_booking_intended_at", "created_at").alias("anchor"))
+def curve_anchor(catalog: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """event_id, the curve anchor (planned opening, else creation time) and its local date."""
+    anchor = F.coalesce("first_booking_intended_at", "created_at")
+    return catalog.select("event_id", anchor.alias("anchor"), local_date(anchor, tz).alias("anchor_date"))
 
 
-def dated_bookings(bookings: DataFrame, catalog: DataFrame, tz: str = LOCAL_TZ, horizon: int = HORIZON) -> DataFrame:
-    """Booking rows of catalog events with their ``days_on_sale``, kept rows only.
+def _days_rows(bookings: DataFrame, catalog: DataFrame, tz: str) -> DataFrame:
+    """Booking rows paid strictly after their event's anchor, with unbounded ``days_on_sale``.
 
-    The catalog side is a two-column projection; adaptive execution broadcasts
-    it when its measured size allows and otherwise shuffles both sides, with
-    hot events split by the skew-join rule.
+    The anchor's local date is computed once per event on the catalog side;
+    each booking row converts only its own payment time. The catalog side is
+    a three-column projection that adaptive execution broadcasts when its
+    measured size allows; otherwise both sides shuffle and hot events are
+    split by the skew-join rule.
     """
-    anchors = curve_anchor(catalog)
-    rows = bookings.select("event_id", "paid_at").join(anchors, "event_id")
-    days = local_days_between(F.col("anchor"), F.col("paid_at"), tz)
-    return (rows.where(F.col("paid_at") > F.col("anchor"))
-            .withColumn("days_on_sale", days)
-            .where(F.col("days_on_sale").between(0, horizon)))
+    rows = bookings.select("event_id", "paid_at").join(curve_anchor(catalog, tz), "event_id")
+    days = F.datediff(local_date(F.col("paid_at"), tz), F.col("anchor_date")).cast("long")
+    return rows.where(F.col("paid_at") > F.col("anchor")).select("event_id", "paid_at", days.alias("days_on_sale"))
+
+
+def dated_bookings(bookings: DataFrame, catalog: DataFrame, tz: str = LOCAL_TZ, horizon: int = HORIZON) -> DataFrame:
+    """Booking rows of catalog events with their ``days_on_sale``, kept rows only."""
+    return _days_rows(bookings, catalog, tz).where(F.col("days_on_sale").between(0, horizon))
 
 
 def sales_curve_per_event(bookings: DataFrame, catalog: DataFrame, tz: str = LOCAL_TZ,
                           horizon: int = HORIZON) -> DataFrame:
     """Purchases per event and local day since opening (days 0..horizon), not cumulative.
 
+    The day window is applied after counting, so each row's local day is
+    computed once (a filter below the count would evaluate it again).
     Columns: event_id, days_on_sale, purchases.
     """
-    return (dated_bookings(bookings, catalog, tz, horizon)
+    return (_days_rows(bookings, catalog, tz)
             .groupBy("event_id", "days_on_sale")
-            .agg(F.count(F.lit(1)).alias("purchases")))
+            .agg(F.count(F.lit(1)).alias("purchases"))
+            .where(F.col("days_on_sale").between(0, horizon)))
 
 
 def cohort_compare(own: DataFrame, pooled: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:

@@ -85,11 +85,22 @@ def table_path(base: str, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and read it back.
+    """Write ``df`` to the shared checkpoint folder once and read it back.
 
     Used for small intermediate aggregates that several branches of one plan
     read: they are computed once, and the written copy survives lost
-    executors without recomputing the lineage behind it.
+    executors without recomputing the lineage behind it. The frame is cached
+    while it is checkpointed, so the checkpoint write reads the cache instead
+    of computing the plan a second time. A frame this function already
+    returned is passed through.
     """
+    if getattr(df, "_ticketlens_materialized", False):
+        return df
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        written = df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+    written._ticketlens_materialized = True
+    return written

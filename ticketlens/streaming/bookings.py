@@ -25,7 +25,7 @@ from ticketlens import schemas
 from ticketlens.functions.labels import payment_code, payment_label
 from ticketlens.functions.timefns import LOCAL_TZ, local_date, local_hour_start
 from ticketlens.operators.payments import payment_rows
-from ticketlens.operators.sales import HORIZON, dated_bookings
+from ticketlens.operators.sales import HORIZON, sales_curve_per_event
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -98,8 +98,7 @@ def read_counts(spark: SparkSession, table: str, keys: list[str], count: str) ->
 def sales_curve_counts(catalog: DataFrame, tz: str = LOCAL_TZ, horizon: int = HORIZON):
     """Per-batch partial daily sales counts (anchor, strict-after and day-window rules)."""
     def aggregate(batch: DataFrame) -> DataFrame:
-        return (dated_bookings(batch, catalog, tz, horizon)
-                .groupBy("event_id", "days_on_sale").agg(F.count(F.lit(1)).alias("purchases")))
+        return sales_curve_per_event(batch, catalog, tz, horizon)
     return aggregate
 
 
