@@ -24,7 +24,7 @@ from ticketlens.operators.sales import HORIZON
 from ticketlens.session import materialize
 
 # Day ranges whose curve sums give the cheap lower bound on distances.
-BOUND_BLOCKS = 6
+BOUND_BLOCKS = 20
 # Neighbours by total used to bound each event's k-th nearest distance.
 SEED_NEIGHBOURS = 8
 # Width of the bins on the curve total used to route the candidate join.
