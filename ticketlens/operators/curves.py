@@ -111,14 +111,19 @@ def nearest_curve_peers(curve: DataFrame, catalog: DataFrame, as_of=None, k: int
     a = seeded.select("event_id", "subcategory", "seed_bin", "pos")
     b = seeded.select(F.col("event_id").alias("seed_id"), "subcategory", "seed_bin",
                       F.explode(F.sequence(F.col("pos") - SEED_NEIGHBOURS, F.col("pos") + SEED_NEIGHBOURS)).alias("pos"))
+    # Distance work is heavy per row but light in bytes, so adaptive execution
+    # would merge it into very few tasks; a fixed hash split by event keeps it
+    # spread over every core.
+    spread = curve.sparkSession.sparkContext.defaultParallelism
     seed_pairs = (a.join(b, ["subcategory", "seed_bin", "pos"]).where(F.col("event_id") != F.col("seed_id"))
-                  .select("event_id", "seed_id"))
+                  .select("event_id", "seed_id").repartition(spread, "event_id"))
     seeds = _pair_distances(seed_pairs, shapes, "event_id", "seed_id")
     bound = (seeds.groupBy("event_id").agg(F.sort_array(F.collect_list("distance")).alias("ds"))
              .select("event_id", F.when(F.size("ds") >= k, F.element_at("ds", k)).alias("radius")))
     # Shapes lie in [0, 1], so no distance exceeds horizon + 1.
     with_radius = (shapes.select("event_id", "subcategory", "m", "blocks").join(bound, "event_id", "left")
-                   .withColumn("radius", F.coalesce("radius", F.lit(float(horizon + 1)))))
+                   .withColumn("radius", F.coalesce("radius", F.lit(float(horizon + 1))))
+                   .repartition(spread, "event_id"))
 
     # Bounds are widened by one bin and a relative slack so that rounding in
     # the sums can only admit extra candidates, never drop a true one.
