@@ -1,112 +1,112 @@
 """Connected groups of comparable events.
 
 Peer links join events into groups: two events are in one group when a chain
-of peer links (in either direction) connects them.
-
-The pair list can grow quadratically with the catalog, so the groups are not
-searched on it. An equivalent sparse graph is used instead, with two kinds of
-helper nodes per (subcategory, channel) block:
-
-* a *level* node per qualifying price, linked to every qualifying event at
-  that price. Qualifying events at one price are always peers of each other
-  (each one's band holds its own price), so this adds no false link;
-* a *profile* node per focal price, linked to the level nodes inside its band
-  and to each event of that profile that has at least one peer. Such an
-  event is linked to every qualifying event in its band, and through the
-  profile node it reaches exactly those.
-
-Edges then number at most events + events + (profiles x levels in band),
-which does not grow with the number of pairs. Components are found by
-min-label propagation with pointer jumping; labels are checkpointed to the
-shared folder every round, so lineage stays short and lost executors only
-cost the current round.
+of peer links (in either direction) connects them. The pair list can grow
+quadratically with the catalog, so groups are derived from the structure of
+the links instead, with no iteration.
+
+Within a (subcategory, channel) block, sort the distinct prices of
+qualifying events ("levels") and number them. An event with at least one
+peer ("linked") is linked to every qualifying event whose level lies in its
+band, and those levels form a contiguous range of level numbers. So:
+
+* qualifying events on one level are always in one group (each one's band
+  holds its own price, so they are peers of each other);
+* a linked event, and every level in its range, are in one group;
+* two ranges that share a level are in one group, and ranges that share
+  none are not: every link joins a linked event to a level inside its own
+  range.
+
+Groups are therefore the unions of overlapping level ranges, found by a sort
+and a running maximum per block. Every window runs per block over distinct
+prices (never over events or pairs), and the result needs no rounds of
+propagation. Events neither linked nor on a covered level are alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.operators.peers import (
-    BLOCK, DEFAULT_BAND, MIN_POSITIVE_PRICE, ZERO_PRICE_BIN, _price_bin, band_decimal, pool_over_peers,
-    qualifying_peers)
-from ticketlens.session import shared_dir
-
-MAX_ROUNDS = 64
-
-
-def _node(kind: str, *cols: Column) -> Column:
-    return F.to_json(F.struct(F.lit(kind).alias("k"), *cols))
-
-
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Component label (smallest node id reachable) per node.
-
-    ``edges`` has string columns src, dst (direction ignored); ``nodes`` has
-    a string column id and may hold isolated nodes.
-    """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = (nodes.select("id").unionByName(links.select(F.col("src").alias("id"))).distinct()
-              .withColumn("label", F.col("id")).checkpoint())
-    for _ in range(max_rounds):
-        from_neighbours = (links.join(labels.withColumnRenamed("id", "src"), "src")
-                           .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
-        spread = labels.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"))
-        parent = spread.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = (spread.join(parent, spread["label"] == parent["pid"], "left")
-                  .select("id", F.least("label", F.coalesce("plabel", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+from ticketlens.operators.peers import BLOCK, DEFAULT_BAND, _cents, band_decimal, pool_over_peers, qualifying_peers
+
+
+def _block_window(*order):
+    return Window.partitionBy(*BLOCK).orderBy(*order)
 
 
 def peer_groups_connected(catalog: DataFrame, band=DEFAULT_BAND, as_of=None) -> DataFrame:
     """Group id (smallest event id of the group) and group size per catalog event."""
     t = band_decimal(band)
     price = F.col("average_ticket_price")
-    event_node = _node("e", F.col("event_id").alias("v"))
-    profile_node = _node("p", *[F.col(c) for c in BLOCK], F.col("profile").cast("string").alias("v"))
-    level_node = _node("l", *[F.col(c) for c in BLOCK], F.col("level").cast("string").alias("v"))
+
+    qualifying = (qualifying_peers(catalog, as_of).where(price >= 0)
+                  .select("event_id", *BLOCK, _cents(price).alias("cents")))
+    levels = (qualifying.select(*BLOCK, "cents").distinct()
+              .withColumn("level", F.dense_rank().over(_block_window("cents"))))
 
     ones = catalog.select("event_id", F.lit(1).cast("long").alias("events"))
-    linked = pool_over_peers(catalog, ones, [], ["events"], None, band, as_of).select(
+    linked_ids = pool_over_peers(catalog, ones, [], ["events"], None, band, as_of).select(
         F.col("focal_id").alias("event_id"))
-    to_profile = (catalog.join(linked, "event_id", "left_semi")
-                  .select(event_node.alias("src"), *BLOCK, price.alias("profile"))
-                  .select("src", profile_node.alias("dst")))
-
-    levels_src = (qualifying_peers(catalog, as_of).where(price >= 0)
-                  .select("event_id", *BLOCK, price.alias("level")))
-    to_level = levels_src.select(event_node.alias("src"), level_node.alias("dst"))
-
-    active = (catalog.join(linked, "event_id", "left_semi")
-              .select(*BLOCK, price.alias("profile")).distinct()
-              .withColumn("lo", F.col("profile") * F.lit(1 - t))
-              .withColumn("hi", F.col("profile") * F.lit(1 + t)))
-    lo_bin = _price_bin(F.greatest(F.col("lo"), F.lit(MIN_POSITIVE_PRICE))) - 1
-    hi_bin = _price_bin(F.greatest(F.col("hi"), F.lit(MIN_POSITIVE_PRICE))) + 1
-    bins = F.when(F.col("hi") <= 0, F.array(F.lit(ZERO_PRICE_BIN).cast("long"))).otherwise(
-        F.when(F.col("lo") <= 0, F.concat(F.array(F.lit(ZERO_PRICE_BIN).cast("long")), F.sequence(lo_bin, hi_bin)))
-        .otherwise(F.sequence(lo_bin, hi_bin)))
-    distinct_levels = levels_src.select(*BLOCK, "level").distinct().withColumn("price_bin", _price_bin(F.col("level")))
-    profile_levels = (active.withColumn("price_bin", F.explode(bins))
-                      .join(distinct_levels, [*BLOCK, "price_bin"])
-                      .where(F.col("level").between(F.col("lo"), F.col("hi")))
-                      .select(profile_node.alias("src"), level_node.alias("dst")))
-
-    edges = to_profile.unionByName(to_level).unionByName(profile_levels)
-    nodes = catalog.select(event_node.alias("id"))
-    labels = connected_components(edges, nodes)
-    events = (labels.join(catalog.select(event_node.alias("id"), "event_id"), "id")
-              .select("event_id", "label"))
-    groups = events.groupBy("label").agg(F.min("event_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    return events.join(groups, "label").select("event_id", "group_id", "group_size")
+    linked = (catalog.join(linked_ids, "event_id", "left_semi")
+              .select("event_id", *BLOCK, _cents(price).alias("profile"),
+                      F.ceil(price * F.lit(1 - t) * F.lit(100)).cast("long").alias("lo"),
+                      F.floor(price * F.lit(1 + t) * F.lit(100)).cast("long").alias("hi")))
+    profiles = linked.select(*BLOCK, "profile", "lo", "hi").distinct()
+
+    # Level range of each profile's band: first level at or above lo, last
+    # level at or below hi, read off one sorted pass over levels and bounds.
+    points = (levels.select(*BLOCK, F.col("cents").alias("pos"), F.lit(1).alias("ord"), "level",
+                            F.lit(None).cast("long").alias("profile"))
+              .unionByName(profiles.select(*BLOCK, F.col("lo").alias("pos"), F.lit(0).alias("ord"),
+                                           F.lit(None).cast("int").alias("level"), "profile"))
+              .unionByName(profiles.select(*BLOCK, F.col("hi").alias("pos"), F.lit(2).alias("ord"),
+                                           F.lit(None).cast("int").alias("level"), "profile")))
+    after = _block_window("pos", "ord").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    before = _block_window("pos", "ord").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bounds = points.select(*BLOCK, "ord", "profile",
+                           F.min("level").over(after).alias("first_level"),
+                           F.max("level").over(before).alias("last_level"))
+    ranges = (bounds.where(F.col("ord") != 1)
+              .groupBy(*BLOCK, "profile")
+              .agg(F.max(F.when(F.col("ord") == 0, F.col("first_level"))).alias("start"),
+                   F.max(F.when(F.col("ord") == 2, F.col("last_level"))).alias("stop")))
+
+    # Merge overlapping ranges: a range opens a new group when it starts past
+    # every earlier range's end.
+    reach = F.max("stop").over(_block_window("start", "stop", "profile")
+                               .rowsBetween(Window.unboundedPreceding, -1))
+    opened = ranges.withColumn("opens", F.when(reach.isNull() | (F.col("start") > reach), 1).otherwise(0))
+    grouped = opened.withColumn("grp", F.sum("opens").over(
+        _block_window("start", "stop", "profile").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    spans = grouped.groupBy(*BLOCK, "grp").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+
+    # Levels inside a group's span belong to it.
+    marks = (spans.select(*BLOCK, F.col("start").alias("pos"), F.lit(0).alias("ord"), "grp", "stop")
+             .unionByName(levels.select(*BLOCK, F.col("level").alias("pos"), F.lit(1).alias("ord"),
+                                        F.lit(None).cast("long").alias("grp"), F.lit(None).cast("int").alias("stop"))))
+    upto = _block_window("pos", "ord").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    covered = (marks.select(*BLOCK, "pos", "ord", F.last("grp", ignorenulls=True).over(upto).alias("grp"),
+                            F.last("stop", ignorenulls=True).over(upto).alias("stop"))
+               .where((F.col("ord") == 1) & (F.col("pos") <= F.col("stop")))
+               .select(*BLOCK, F.col("pos").alias("level"), "grp"))
+    level_groups = levels.join(covered, [*BLOCK, "level"], "left").select(*BLOCK, "cents", "grp")
+
+    def key(kind, *cols):
+        return F.to_json(F.struct(F.lit(kind).alias("k"), *cols))
+
+    by_profile = (linked.join(grouped.select(*BLOCK, "profile", "grp"), [*BLOCK, "profile"])
+                  .select("event_id", key("g", *[F.col(c) for c in BLOCK], F.col("grp")).alias("component")))
+    by_level = (qualifying.join(level_groups, [*BLOCK, "cents"])
+                .join(linked_ids, "event_id", "left_anti")
+                .select("event_id", F.when(F.col("grp").isNotNull(), key("g", *[F.col(c) for c in BLOCK], F.col("grp")))
+                        .otherwise(key("l", *[F.col(c) for c in BLOCK], F.col("cents"))).alias("component")))
+    assigned = by_profile.unionByName(by_level)
+    everyone = (catalog.select("event_id").join(assigned, "event_id", "left")
+                .select("event_id", F.coalesce("component", key("e", F.col("event_id"))).alias("component")))
+    groups = everyone.groupBy("component").agg(F.min("event_id").alias("group_id"),
+                                                F.count(F.lit(1)).alias("group_size"))
+    return everyone.join(groups, "component").select("event_id", "group_id", "group_size")
 
 
 # DuckDB statement of the standard job, used as an independent oracle in the tests:

@@ -20,30 +20,39 @@ def bookings_quality_report(bookings: DataFrame, catalog: DataFrame) -> DataFram
     Columns: event_id, rows, repeat_rows, conflicting_ids, null_paid_at,
     before_open, after_start, null_method, no_separator, in_catalog.
     Out-of-window counts are 0 for events missing from the catalog.
+
+    One pass over bookings: rows collapse to distinct whole rows with their
+    copy counts (map-side combining removes replays early), and every count
+    is a sum of copies over the distinct rows.
     """
     windows = catalog.select("event_id", F.coalesce("first_booking_intended_at", "created_at").alias("opening"),
                              "started_at", F.lit(True).alias("in_catalog"))
-    method = F.col("payment_method")
-    per_event = (bookings.select(*WHOLE_ROW)
-                 .join(windows, "event_id", "left")
-                 .groupBy("event_id")
-                 .agg(F.count(F.lit(1)).alias("rows"),
-                      F.count(F.when(F.col("paid_at").isNull(), 1)).alias("null_paid_at"),
-                      F.count(F.when(F.col("paid_at") <= F.col("opening"), 1)).alias("before_open"),
-                      F.count(F.when(F.col("paid_at") > F.col("started_at"), 1)).alias("after_start"),
-                      F.count(F.when(method.isNull(), 1)).alias("null_method"),
-                      F.count(F.when(method.isNotNull() & ~method.contains("::"), 1)).alias("no_separator"),
-                      F.max(F.coalesce("in_catalog", F.lit(False))).alias("in_catalog")))
     distinct_rows = bookings.select(*WHOLE_ROW).groupBy(*WHOLE_ROW).agg(F.count(F.lit(1)).alias("copies"))
-    per_id = distinct_rows.groupBy("event_id", "booking_id").agg(F.count(F.lit(1)).alias("variants"))
-    id_stats = per_id.groupBy("event_id").agg(
-        F.sum("variants").alias("distinct_rows"),
-        F.count(F.when(F.col("variants") >= 2, 1)).alias("conflicting_ids"))
-    joined = per_event.join(id_stats, "event_id")
-    return joined.select(
-        "event_id", "rows", (F.col("rows") - F.col("distinct_rows")).alias("repeat_rows"),
-        F.col("conflicting_ids").cast("long"), "null_paid_at", "before_open", "after_start",
-        "null_method", "no_separator", "in_catalog")
+    method = F.col("payment_method")
+    copies = F.col("copies")
+
+    def copies_where(cond):
+        return F.sum(F.when(cond, copies).otherwise(F.lit(0)))
+
+    per_id = (distinct_rows.join(windows, "event_id", "left")
+              .groupBy("event_id", "booking_id")
+              .agg(F.count(F.lit(1)).alias("variants"), F.sum(copies).alias("rows"),
+                   copies_where(F.col("paid_at").isNull()).alias("null_paid_at"),
+                   copies_where(F.col("paid_at") <= F.col("opening")).alias("before_open"),
+                   copies_where(F.col("paid_at") > F.col("started_at")).alias("after_start"),
+                   copies_where(method.isNull()).alias("null_method"),
+                   copies_where(method.isNotNull() & ~method.contains("::")).alias("no_separator"),
+                   F.max(F.coalesce("in_catalog", F.lit(False))).alias("in_catalog")))
+    per_event = per_id.groupBy("event_id").agg(
+        F.sum("rows").alias("rows"), F.sum("variants").alias("distinct_rows"),
+        F.count(F.when(F.col("variants") >= 2, 1)).alias("conflicting_ids"),
+        *[F.sum(c).alias(c) for c in ("null_paid_at", "before_open", "after_start", "null_method", "no_separator")],
+        F.max("in_catalog").alias("in_catalog"))
+    return per_event.select(
+        "event_id", F.col("rows").cast("long"), (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeat_rows"),
+        F.col("conflicting_ids").cast("long"),
+        *[F.col(c).cast("long") for c in ("null_paid_at", "before_open", "after_start", "null_method", "no_separator")],
+        "in_catalog")
 
 
 def catalog_totals_reconciliation(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
