@@ -1,7 +1,8 @@
-"""The maintained daily curve: batch merges, replays and an interrupted merge."""
+"""The maintained daily curve: batch merges, replays, interrupted merges and compaction."""
 
 import os
 
+import pytest
 from conftest import data_dir
 from oracle import normalised
 from pyspark.sql import functions as F
@@ -11,25 +12,31 @@ from ticketlens.plans import curve_table
 from ticketlens.sources import load_tables
 
 
-def test_merges_in_any_split_equal_the_whole(spark, scratch_dir):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_merges_in_any_split_equal_the_whole(spark, scratch_dir, compact_every):
     t = load_tables(spark, data_dir("sf0.001"))
     bucket = F.pmod(F.xxhash64("booking_id", "paid_at", "payment_method"), F.lit(3))
     table = os.path.join(scratch_dir, "curve")
     for i in range(3):
-        assert curve_table.merge_bookings_batch(spark, table, t.bookings.where(bucket == i), f"part-{i}", t.event_catalog)
-    assert not curve_table.merge_bookings_batch(spark, table, t.bookings.where(bucket == 0), "part-0", t.event_catalog)
+        assert curve_table.merge_bookings_batch(spark, table, t.bookings.where(bucket == i), f"part-{i}",
+                                                t.event_catalog, compact_every=compact_every)
+    assert not curve_table.merge_bookings_batch(spark, table, t.bookings.where(bucket == 0), "part-0", t.event_catalog,
+                                                compact_every=compact_every)
     got = curve_table.read_curve_table(spark, table)
     want = sales.sales_curve_per_event(t.bookings, t.event_catalog)
     assert normalised(got.collect()) == normalised(want.collect())
+    if compact_every:
+        assert os.path.isdir(os.path.join(table, "bases"))
 
 
-def test_snapshot_without_ledger_entry_is_ignored(spark, scratch_dir):
+def test_delta_without_ledger_entry_is_ignored(spark, scratch_dir):
     t = load_tables(spark, data_dir("sf0.001"))
     table = os.path.join(scratch_dir, "curve")
     half = F.pmod(F.col("booking_id"), F.lit(2)) == 0
     curve_table.merge_bookings_batch(spark, table, t.bookings.where(half), "first", t.event_catalog)
-    # A stop after writing a snapshot but before recording it: the snapshot exists, the ledger entry does not.
-    sales.sales_curve_per_event(t.bookings, t.event_catalog).write.parquet(os.path.join(table, "versions", "v=2"))
+    # A stop after writing a delta but before recording it: the delta exists, the ledger entry does not.
+    orphan = os.path.join(table, "deltas", "batch=second", "attempt=stopped")
+    sales.sales_curve_per_event(t.bookings.where(~half), t.event_catalog).write.parquet(orphan)
     assert curve_table.merge_bookings_batch(spark, table, t.bookings.where(~half), "second", t.event_catalog)
     got = curve_table.read_curve_table(spark, table)
     want = sales.sales_curve_per_event(t.bookings, t.event_catalog)
