@@ -304,8 +304,9 @@ def stream_sales_curve(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "sales-curve-stream")
     stream = bookings_streams.bookings_stream(spark, base)
     agg = bookings_streams.sales_curve_counts(t.event_catalog)
-    _finish(bookings_streams.stream_partial_counts(stream, f"{run}/parts", f"{run}/checkpoint", agg))
-    return bookings_streams.read_counts(spark, f"{run}/parts", ["event_id", "days_on_sale"], "purchases")
+    keys = ["event_id", "days_on_sale"]
+    _finish(bookings_streams.stream_partial_counts(stream, f"{run}/parts", f"{run}/checkpoint", agg, keys, "purchases"))
+    return bookings_streams.read_counts(spark, f"{run}/parts", keys, "purchases")
 
 
 def stream_payment_mix(spark: SparkSession, base: str) -> DataFrame:
@@ -313,8 +314,9 @@ def stream_payment_mix(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "payment-mix-stream")
     stream = bookings_streams.bookings_stream(spark, base)
     agg = bookings_streams.payment_mix_counts(t.event_catalog)
-    _finish(bookings_streams.stream_partial_counts(stream, f"{run}/parts", f"{run}/checkpoint", agg))
-    counts = bookings_streams.read_counts(spark, f"{run}/parts", ["event_id", "payment_code"], "purchases")
+    keys = ["event_id", "payment_code"]
+    _finish(bookings_streams.stream_partial_counts(stream, f"{run}/parts", f"{run}/checkpoint", agg, keys, "purchases"))
+    counts = bookings_streams.read_counts(spark, f"{run}/parts", keys, "purchases")
     return bookings_streams.with_payment_labels(counts)
 
 
@@ -322,8 +324,9 @@ def stream_hourly_bookings(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "hourly-bookings-stream")
     stream = bookings_streams.bookings_stream(spark, base)
     agg = bookings_streams.hourly_counts()
-    _finish(bookings_streams.stream_partial_counts(stream, f"{run}/parts", f"{run}/checkpoint", agg))
-    return bookings_streams.read_counts(spark, f"{run}/parts", ["event_id", "window_start"], "bookings")
+    keys = ["event_id", "window_start"]
+    _finish(bookings_streams.stream_partial_counts(stream, f"{run}/parts", f"{run}/checkpoint", agg, keys, "bookings"))
+    return bookings_streams.read_counts(spark, f"{run}/parts", keys, "bookings")
 
 
 def sales_peer_report(spark: SparkSession, base: str) -> DataFrame:
