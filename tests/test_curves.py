@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -34,7 +35,9 @@ def brute_force_neighbours(curve_rows, subcats, k=5, horizon=180):
     return out
 
 
-def test_nearest_shapes_match_brute_force(spark):
+@pytest.mark.parametrize("seed_group", [256, 2])
+def test_nearest_shapes_match_brute_force(spark, monkeypatch, seed_group):
+    monkeypatch.setattr(curves, "SEED_GROUP", seed_group)
     # Made-up daily sales for 40 finished events in two subcategories, with
     # repeated shapes so that ties occur.
     rnd = random.Random(5)

@@ -31,6 +31,8 @@ SEED_NEIGHBOURS = 8
 TOTAL_BIN = 1.0
 # Coarse bins on the curve total in which the seed neighbours are taken.
 SEED_BIN = 8.0
+# Most events one seed window sees; crowded bins are split by event hash.
+SEED_GROUP = 256
 
 
 def curve_shapes(curve: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -104,18 +106,24 @@ def nearest_curve_peers(curve: DataFrame, catalog: DataFrame, as_of=None, k: int
         .select("event_id", "subcategory", "total", "counts", "m", "blocks"))
 
     # Upper bound on each event's k-th nearest distance from its closest
-    # events by total inside a coarse total bin.
-    seed_w = Window.partitionBy("subcategory", "seed_bin").orderBy("m", "event_id")
-    seeded = (shapes.select("event_id", "subcategory", F.floor(F.col("m") / SEED_BIN).alias("seed_bin"), "m")
-              .withColumn("pos", F.row_number().over(seed_w)))
-    a = seeded.select("event_id", "subcategory", "seed_bin", "pos")
-    b = seeded.select(F.col("event_id").alias("seed_id"), "subcategory", "seed_bin",
+    # events by total inside a coarse total bin. Any k true distances bound
+    # the k-th nearest, so a crowded bin is split by event hash into groups
+    # of at most about SEED_GROUP events: no window sees a whole hot bin.
+    binned = shapes.select("event_id", "subcategory", F.floor(F.col("m") / SEED_BIN).alias("seed_bin"), "m")
+    crowd = binned.groupBy("subcategory", "seed_bin").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(SEED_GROUP)).cast("long").alias("groups"))
+    salted = (binned.join(crowd, ["subcategory", "seed_bin"])
+              .withColumn("salt", F.pmod(F.xxhash64("event_id"), F.col("groups"))))
+    seed_w = Window.partitionBy("subcategory", "seed_bin", "salt").orderBy("m", "event_id")
+    seeded = salted.withColumn("pos", F.row_number().over(seed_w))
+    a = seeded.select("event_id", "subcategory", "seed_bin", "salt", "pos")
+    b = seeded.select(F.col("event_id").alias("seed_id"), "subcategory", "seed_bin", "salt",
                       F.explode(F.sequence(F.col("pos") - SEED_NEIGHBOURS, F.col("pos") + SEED_NEIGHBOURS)).alias("pos"))
     # Distance work is heavy per row but light in bytes, so adaptive execution
     # would merge it into very few tasks; a fixed hash split by event keeps it
     # spread over every core.
     spread = curve.sparkSession.sparkContext.defaultParallelism
-    seed_pairs = (a.join(b, ["subcategory", "seed_bin", "pos"]).where(F.col("event_id") != F.col("seed_id"))
+    seed_pairs = (a.join(b, ["subcategory", "seed_bin", "salt", "pos"]).where(F.col("event_id") != F.col("seed_id"))
                   .select("event_id", "seed_id").repartition(spread, "event_id"))
     seeds = _pair_distances(seed_pairs, shapes, "event_id", "seed_id")
     bound = (seeds.groupBy("event_id").agg(F.sort_array(F.collect_list("distance")).alias("ds"))
