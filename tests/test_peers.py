@@ -136,3 +136,18 @@ def test_similar_events_plan_avoids_block_nested_loops(spark):
     plan = peers.similar_events(catalog_frame(spark, rows), as_of=AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_report_for_listed_focal_events_equals_the_full_run(spark, scratch_dir):
+    import os
+
+    from conftest import data_dir
+
+    from ticketlens.plans import reports
+    from ticketlens.sources import load_tables
+
+    t = load_tables(spark, data_dir("sf0.001"))
+    ids = [r.event_id for r in t.event_catalog.orderBy("event_id").limit(3).collect()]
+    part = reports.sales_peer_report(t, os.path.join(scratch_dir, "part"), focal=ids, as_of=AS_OF)
+    full = reports.sales_peer_report(t, os.path.join(scratch_dir, "full"), as_of=AS_OF)
+    assert {tuple(r) for r in part.collect()} == {tuple(r) for r in full.collect() if r.focal_id in ids}

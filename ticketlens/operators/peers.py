@@ -69,6 +69,13 @@ def qualifying_peers(catalog: DataFrame, as_of=None) -> DataFrame:
                    & F.col("average_ticket_price").isNotNull()))
 
 
+def as_focal(spark, focal) -> DataFrame | None:
+    """Focal events as a ``focal_id`` DataFrame: pass a DataFrame through, turn a list of ids into one."""
+    if focal is None or isinstance(focal, DataFrame):
+        return focal
+    return spark.createDataFrame([(int(i),) for i in focal], "focal_id long")
+
+
 def focal_events(catalog: DataFrame, focal: DataFrame | None = None) -> DataFrame:
     """Catalog rows of the focal events (all events when ``focal`` is None).
 

@@ -3,8 +3,9 @@
 Each report reads the input tables with their declared schemas, writes its
 detail tables under ``out_dir`` and returns its headline table read back from
 what it wrote, so the headline is computed from the written tables rather than
-by re-running their plans. ``focal`` (a DataFrame with ``focal_id``) limits
-the run to some events; by default every catalog event is focal.
+by re-running their plans. ``focal`` (a DataFrame with ``focal_id``, or a
+list of event ids) limits the run to some events; by default every catalog
+event is focal.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ def sales_peer_report(tables: Tables, out_dir: str, focal: DataFrame | None = No
     0 payments, no top method and 0 methods.
     """
     catalog, bookings = tables.event_catalog, tables.bookings
+    focal = peers.as_focal(tables.spark, focal)
     members = _write(peers.resolve_peers(catalog, focal, peer_ids, band, as_of), f"{out_dir}/peers")
     _write(headers.event_header(catalog, focal, tz), f"{out_dir}/event_header")
     curve = sales.compare_sales_curve(bookings, catalog, focal, band, as_of, tz, horizon, peer_ids)
@@ -69,6 +71,7 @@ def medium_funnel_report(tables: Tables, out_dir: str, focal: DataFrame | None =
     Writes: kpis (visitors, sales, conversion per focal event and segment) and
     panel (the returned rows).
     """
+    focal = peers.as_focal(tables.spark, focal)
     panel = segments.medium_funnel_panel(tables.funnel_pageviews, tables.funnel_by_medium, tables.event_catalog,
                                          focal, host, k)
     detailed = funnels.with_dropoff_and_reach(panel, ["focal_id", "rank"]).select(
@@ -85,6 +88,7 @@ def source_funnel_report(tables: Tables, out_dir: str, focal: DataFrame | None =
     Writes: segment_funnels, segment_kpis, conversion_table, pie (returned).
     """
     catalog, traffic = tables.event_catalog, tables.funnel_by_source_medium
+    focal = peers.as_focal(tables.spark, focal)
     funnel_rows = _write(segments.top_segment_funnels(traffic, catalog, "source_medium", focal, host, k),
                          f"{out_dir}/segment_funnels")
     _write(funnels.kpis(funnel_rows, ["focal_id", "rank", "segment"]), f"{out_dir}/segment_kpis")
@@ -99,6 +103,7 @@ def audience_report(tables: Tables, out_dir: str, focal: DataFrame | None = None
     Writes: audience_by_age, audience_by_gender, audience_by_gender_age, cities.
     """
     catalog = tables.event_catalog
+    focal = peers.as_focal(tables.spark, focal)
     _write(audience.audience_by_age(tables.audience_age, catalog, focal), f"{out_dir}/audience_by_age")
     _write(audience.audience_by_gender(tables.audience_gender, catalog, focal), f"{out_dir}/audience_by_gender")
     _write(audience.audience_by_gender_age(tables.audience_gender_age, catalog, focal),
