@@ -102,3 +102,27 @@ def test_forecast_beats_sales_so_far_on_held_out_events(spark):
                       F.count(F.lit(1)).alias("n")).first()
     assert errs.n >= 20
     assert errs.fc < errs.so_far
+
+
+def test_backtest_is_exact_at_day_180_and_peer_shares_match_pairs(spark):
+    from ticketlens.operators import peers
+
+    t = load_tables(spark, data_dir("sf0.001"))
+    curve = sales.sales_curve_per_event(t.bookings, t.event_catalog)
+    rows = curves.forecast_backtest(curve, t.event_catalog, as_of=AS_OF).collect()
+    assert rows
+    for r in rows:
+        if r.cut_day == 180:
+            assert r.forecast_purchases == r.actual_purchases
+    days = defaultdict(dict)
+    for c in curve.collect():
+        days[c.event_id][c.days_on_sale] = c.purchases
+    members = defaultdict(list)
+    for p in peers.similar_events(t.event_catalog, as_of=AS_OF).collect():
+        members[p.focal_id].append(p.event_id)
+    for r in rows:
+        if r.method != "peers":
+            continue
+        now = sum(v for e in members[r.event_id] for d, v in days[e].items() if d <= r.cut_day)
+        total = sum(v for e in members[r.event_id] for v in days[e].values())
+        assert abs(r.completion - now / total) < 1e-12

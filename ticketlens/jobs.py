@@ -368,3 +368,10 @@ def final_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base)
     return curves.final_sales_forecast(sales.sales_curve_per_event(t.bookings, t.event_catalog), t.event_catalog,
                                        as_of=AS_OF, band=BAND)
+
+
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast errors on finished events cut at days 30, 60, 90 and 180."""
+    t = load_tables(spark, base)
+    return curves.forecast_backtest(sales.sales_curve_per_event(t.bookings, t.event_catalog), t.event_catalog,
+                                    as_of=AS_OF, band=BAND)

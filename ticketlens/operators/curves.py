@@ -274,3 +274,53 @@ select event_id, cast(rank as integer) as rank, neighbor_id, distance
 from (select *, row_number() over (partition by event_id order by distance, neighbor_id) as rank from dist) r
 where rank <= 5
 """
+
+
+def forecast_backtest(curve: DataFrame, catalog: DataFrame, as_of=None, band=DEFAULT_BAND,
+                      cut_days: tuple[int, ...] = (30, 60, 90, 180), horizon: int = HORIZON) -> DataFrame:
+    """How well the day-180 forecast would have done on finished events, cut at several days.
+
+    For each finished event with window sales and each cut day d, the
+    forecast uses only the event's own purchases on days 0..d and the share
+    of window sales its peers (or, without peer sales by d, the other events
+    of its subcategory) had made by day d, exactly as for events on sale.
+    The event itself never counts toward its own benchmark.
+
+    Columns: event_id, cut_day, own_purchases, completion, forecast_purchases,
+    actual_purchases, abs_error, method.
+    """
+    cut = as_of_column(as_of)
+    finished = catalog.where(F.col("ended_at") < cut).select("event_id", "subcategory")
+    totals = (curve.join(finished, "event_id").groupBy("event_id", "subcategory")
+              .agg(F.sum("purchases").alias("actual")))
+    cuts = totals.select("event_id", "subcategory", "actual",
+                         F.explode(F.array(*[F.lit(d).cast("long") for d in cut_days])).alias("cut_day"))
+    own = (cuts.join(curve, "event_id").where(F.col("days_on_sale") <= F.col("cut_day"))
+           .groupBy("event_id", "cut_day").agg(F.sum("purchases").alias("own_now")))
+    focal = totals.select(F.col("event_id").alias("focal_id"))
+    pooled = pool_over_peers(catalog, curve, ["days_on_sale"], ["purchases"], focal, band, as_of)
+    peer = (pooled.join(cuts.select(F.col("event_id").alias("focal_id"), "cut_day"), "focal_id")
+            .groupBy(F.col("focal_id").alias("event_id"), "cut_day")
+            .agg(F.sum(F.when(F.col("days_on_sale") <= F.col("cut_day"), F.col("purchases"))).alias("peer_now"),
+                 F.sum("purchases").alias("peer_total")))
+    bench = (curve.join(finished, "event_id").groupBy("subcategory", "days_on_sale")
+             .agg(F.sum("purchases").alias("purchases")))
+    bench_cut = (cuts.select("subcategory", "cut_day").distinct().join(bench, "subcategory")
+                 .groupBy("subcategory", "cut_day")
+                 .agg(F.sum(F.when(F.col("days_on_sale") <= F.col("cut_day"), F.col("purchases"))).alias("bench_now"),
+                      F.sum("purchases").alias("bench_total")))
+    joined = (cuts.join(own, ["event_id", "cut_day"], "left").join(peer, ["event_id", "cut_day"], "left")
+              .join(bench_cut, ["subcategory", "cut_day"], "left"))
+    own_now = F.coalesce("own_now", F.lit(0)).cast("long")
+    peer_share = F.when(F.col("peer_now") > 0, F.col("peer_now") / F.col("peer_total"))
+    rest_now = F.col("bench_now") - own_now
+    rest_total = F.col("bench_total") - F.col("actual")
+    bench_share = F.when((rest_now > 0) & (rest_total > 0), rest_now / rest_total)
+    completion = F.coalesce(peer_share, bench_share)
+    method = (F.when(peer_share.isNotNull(), F.lit("peers"))
+              .when(bench_share.isNotNull(), F.lit("subcategory")).otherwise(F.lit("so_far")))
+    forecast = F.coalesce(own_now / completion, own_now.cast("double"))
+    return joined.select("event_id", "cut_day", own_now.alias("own_purchases"),
+                         completion.cast("double").alias("completion"), forecast.alias("forecast_purchases"),
+                         F.col("actual").cast("long").alias("actual_purchases"),
+                         F.abs(forecast - F.col("actual")).alias("abs_error"), method.alias("method"))
