@@ -37,11 +37,15 @@ def sales_peer_report(tables: Tables, out_dir: str, focal: DataFrame | None = No
     focal = peers.as_focal(tables.spark, focal)
     members = _write(peers.resolve_peers(catalog, focal, peer_ids, band, as_of), f"{out_dir}/peers")
     _write(headers.event_header(catalog, focal, tz), f"{out_dir}/event_header")
-    curve = sales.compare_sales_curve(bookings, catalog, focal, band, as_of, tz, horizon, peer_ids)
+    # One scan of bookings yields the curve, weekday and payment facts.
+    per_event_curve, per_event_weekday, per_event_mix = payments.booking_facts(bookings, catalog, tz, horizon)
+    curve = sales.compare_sales_curve(bookings, catalog, focal, band, as_of, tz, horizon, peer_ids,
+                                      curve=per_event_curve)
     curve = _write(curve, f"{out_dir}/sales_curve")
-    weekday = _write(payments.compare_weekday_share(bookings, catalog, focal, band, as_of, tz, peer_ids),
+    weekday = _write(payments.compare_weekday_share(bookings, catalog, focal, band, as_of, tz, peer_ids,
+                                                    weekdays=per_event_weekday),
                      f"{out_dir}/weekday_share")
-    counts = payments.compare_payment_counts(bookings, catalog, focal, band, as_of, peer_ids)
+    counts = payments.compare_payment_counts(bookings, catalog, focal, band, as_of, peer_ids, mix=per_event_mix)
     share = _write(payments.compare_payment_share(counts), f"{out_dir}/payment_share")
 
     own = peers.focal_events(catalog, focal).select(
