@@ -151,3 +151,22 @@ def test_report_for_listed_focal_events_equals_the_full_run(spark, scratch_dir):
     part = reports.sales_peer_report(t, os.path.join(scratch_dir, "part"), focal=ids, as_of=AS_OF)
     full = reports.sales_peer_report(t, os.path.join(scratch_dir, "full"), as_of=AS_OF)
     assert {tuple(r) for r in part.collect()} == {tuple(r) for r in full.collect() if r.focal_id in ids}
+
+
+def test_band_sensitivity_matches_pairs(spark):
+    from decimal import Decimal
+
+    rows = random_catalog(31, 60)
+    got = {(r.subcategory, r.band): (r.events, r.events_with_peers, r.mean_peers)
+           for r in peers.price_band_sensitivity(catalog_frame(spark, rows), as_of=AS_OF).collect()}
+    subs = defaultdict(list)
+    for r in rows:
+        subs[r[2]].append(r[0])
+    for i in range(1, 11):
+        band = Decimal(5 * i) / 100
+        counts = Counter(f for f, _ in pairs_by_rule(rows, str(band)))
+        for sub, ids in subs.items():
+            n = [counts[e] for e in ids]
+            events, with_peers, mean = got[(sub, band)]
+            assert (events, with_peers) == (len(ids), sum(1 for c in n if c > 0))
+            assert abs(mean - sum(n) / len(ids)) < 1e-12

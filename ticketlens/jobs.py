@@ -438,3 +438,9 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base)
     return curves.forecast_backtest(sales.sales_curve_per_event(t.bookings, t.event_catalog), t.event_catalog,
                                     as_of=AS_OF, band=BAND)
+
+
+def price_band_sensitivity(spark: SparkSession, base: str) -> DataFrame:
+    """Per subcategory and band (5% to 50%), events with comparable events and their mean count."""
+    t = load_tables(spark, base)
+    return peers.price_band_sensitivity(t.event_catalog, as_of=AS_OF)

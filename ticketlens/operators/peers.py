@@ -387,3 +387,25 @@ from hit h
 left join counts c1 on c1.event_id = h.event_id and c1.band = h.band
 left join counts c2 on c2.event_id = h.event_id and c2.band = 1.00
 """
+
+
+def price_band_sensitivity(catalog: DataFrame, as_of=None, step: str = "0.05", widest: str = "0.50") -> DataFrame:
+    """Per subcategory and band, how many events have comparable events and how many on average.
+
+    Bands run from ``step`` to ``widest`` in steps of ``step``. Every catalog
+    event is focal. Columns: subcategory, band, events, events_with_peers,
+    mean_peers (over all the subcategory's events, zero-peer events included).
+    """
+    s, top = Decimal(step), Decimal(widest)
+    candidates = [s * i for i in range(1, int(top / s) + 1)]
+    ones = catalog.select("event_id", F.lit(1).cast("long").alias("peers"))
+    pooled = pool_over_peers(catalog, ones, [], ["peers"], None, as_of=as_of, bands=candidates)
+    band_arr = F.array(*[F.lit(b).cast("decimal(10,8)") for b in candidates])
+    grid = catalog.select(F.col("event_id").alias("focal_id"), "subcategory", F.explode(band_arr).alias("band"))
+    counted = grid.join(pooled.select("focal_id", "band", "peers"), ["focal_id", "band"], "left")
+    return (counted.groupBy("subcategory", "band")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count(F.when(F.col("peers") > 0, 1)).alias("events_with_peers"),
+                 F.avg(F.coalesce("peers", F.lit(0))).alias("mean_peers"))
+            .select("subcategory", F.col("band").cast("decimal(3,2)").alias("band"), "events",
+                    "events_with_peers", "mean_peers"))
