@@ -36,13 +36,15 @@ def fixed_round(x: Column, decimals: int) -> Column:
 def shortest_text(x: Column) -> Column:
     """Shortest decimal text that reads back as the same double, with at least one fractional digit.
 
-    Tries 1 to 17 fractional digits, each correctly rounded, and keeps the
-    first that round-trips (the shortest one is also the closest). Plain
-    notation is used at every magnitude.
+    Tries 1 to 21 fractional digits, each correctly rounded, and keeps the
+    first that round-trips (the shortest one is also the closest). A double
+    needs at most 17 significant digits, so 21 fractional digits cover every
+    value from 1e-4 up, the range written in plain notation; plain notation
+    is used at every magnitude.
     """
     xd = x.cast("double")
     candidates = []
-    for digits in range(1, 18):
+    for digits in range(1, 22):
         text = F.call_function("format_number", xd, F.lit("0.0" + "#" * (digits - 1)))
         candidates.append(F.when(text.cast("double") == xd, text))
     return F.when(xd.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(*candidates))
