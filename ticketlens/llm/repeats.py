@@ -86,23 +86,32 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]])
 
 
-def multikey_order(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def multikey_order(table: np.ndarray, order: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ascending order of the rows of bytes, and the number of each row's run of equal rows.
 
-    Sorts by eight bytes at a time; only rows that are still tied go on to the next eight.
+    Sorts by eight bytes at a time; only rows that are still tied go on to the
+    next eight. Equal rows keep the order in which ``order`` lists them.
     """
-    table = np.pad(table, ((0, 0), (0, -table.shape[1] % 8)))
-    keys = np.ascontiguousarray(table).view(">u8").astype(np.uint64)
-    order = np.argsort(keys[:, 0], kind="stable")
-    fresh = _changes(keys[order, 0])
-    for k in range(1, keys.shape[1]):
+    order = np.arange(len(table)) if order is None else order
+
+    def keys(rows: np.ndarray, k: int) -> np.ndarray:
+        found = np.zeros((len(rows), 8), np.uint8)
+        part = table[rows, 8 * k:8 * k + 8]
+        found[:, :part.shape[1]] = part
+        return found.view(">u8").ravel().astype(np.uint64)
+
+    first = keys(order, 0)
+    by_first = np.argsort(first, kind="stable")
+    order, fresh = order[by_first], _changes(first[by_first])
+    for k in range(1, -(-table.shape[1] // 8)):
         tied = np.flatnonzero(~fresh | ~np.append(fresh[1:], True))
         if not len(tied):
             break
-        run, rows = np.cumsum(fresh)[tied], order[tied]
-        rows = rows[np.lexsort((keys[rows, k], run))]
-        order[tied] = rows
-        fresh[tied] |= _changes(keys[rows, k])
+        rows = order[tied]
+        key = keys(rows, k)
+        by_key = np.lexsort((key, np.cumsum(fresh)[tied]))
+        order[tied] = rows[by_key]
+        fresh[tied] |= _changes(key[by_key])
     return order, np.cumsum(fresh) - 1
 
 
@@ -136,10 +145,14 @@ class Shard:
         doc = np.searchsorted(self.ends, self.at)
         back = self.length - ANCHOR
         self.owner = self.ids[doc]
-        reach = np.concatenate([np.arange(self.length), np.arange(-back, 0)])  # the suffix comes first
-        place = self.at[:, None] + reach
-        around = self.data[np.clip(place, 0, len(self.data) - 1)]
-        around[(place < self.starts[doc][:, None]) | (place >= self.ends[doc][:, None])] = BORDER
+        padded = np.pad(self.data, (back, self.length), constant_values=BORDER)
+        around = np.lib.stride_tricks.sliding_window_view(padded, back + self.length)[self.at]
+        reach = np.arange(-back, self.length)
+        edge = np.flatnonzero((self.at - back < self.starts[doc]) | (self.at + self.length > self.ends[doc]))
+        place, near = self.at[edge, None] + reach, doc[edge]
+        around[edge] = np.where((place < self.starts[near, None]) | (place >= self.ends[near, None]), BORDER,
+                                around[edge])
+        around = np.roll(around, self.length, axis=1)  # the suffix comes first
         order, run = multikey_order(around)
         first = order[np.flatnonzero(_changes(run))]  # equal rows keep their order, by doc_id
         self.passages, self.owners = around[first], self.owner[first]
@@ -198,9 +211,7 @@ def earlier_strings(passages: np.ndarray, owners: np.ndarray, length: int) -> np
 
 def resolve_range(passages: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
     """``earlier_strings`` for all passages of a range, several shards' copies included."""
-    by_owner = np.argsort(owners, kind="stable")
-    order, run = multikey_order(passages[by_owner])
-    order = by_owner[order]
+    order, run = multikey_order(passages, np.argsort(owners, kind="stable"))
     first = order[np.flatnonzero(_changes(run))]
     # Only anchors with different passages around them need a look at single strings.
     heads = np.ascontiguousarray(passages[first, :ANCHOR]).view(">u8").astype(np.uint64)
@@ -223,6 +234,13 @@ def _runs(keys: np.ndarray) -> list[tuple[int, int, int]]:
     return [(int(keys[a]), a, b) for a, b in zip(cuts, [*cuts[1:], len(keys)])]
 
 
+def _bytes_of(column: pa.ChunkedArray) -> np.ndarray:
+    """All values of a binary column behind each other, without a copy of each."""
+    whole = pa.concat_arrays(column.chunks)
+    ends = np.frombuffer(whole.buffers()[1], np.int32)[whole.offset:whole.offset + len(whole) + 1]
+    return np.frombuffer(whole.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+
+
 def _parts(table: pa.Table, step: int) -> list[bytes]:
     """The answers to one step's questions, in the order in which they were asked."""
     rows = table.filter(pa.compute.equal(table.column("step"), step)).sort_by("part")
@@ -247,16 +265,12 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD
     spark = docs.sparkSession
     size, n = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     shards = max(1, -(-(size or 0) // shard_bytes))
-    parts = max(1, shards // 4)
+    parts = max(1, shards // 2)
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     dealt = docs.select("text", others.alias("row"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
     splitters = _splitters(docs, parts, n, length)
 
-    def table_of(passages: bytes | list[bytes]) -> np.ndarray:
-        data = passages if isinstance(passages, bytes) else b"".join(passages)
-        return np.frombuffer(data, np.uint8).reshape(-1, 2 * length - ANCHOR)
-
     def ask_anchors(table: pa.Table) -> pa.Table:
         shard = Shard(table, length)
         slot = ((shard.distinct >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
@@ -266,15 +280,14 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD
                       [d for _, d in rows], [None] * len(rows))
 
     def answer_anchors(table: pa.Table) -> pa.Table:
-        data = [np.frombuffer(d, np.uint8).reshape(-1, 6) for d in table.column("data").to_pylist()]
-        both = np.concatenate(data)
-        both = np.pad(both, ((0, 0), (2, 0))).view(">u8").ravel().astype(np.uint64)
+        both = np.pad(_bytes_of(table.column("data")).reshape(-1, 6), ((0, 0), (2, 0)))
+        both = both.view(">u8").ravel().astype(np.uint64)
         values, counts = np.unique(both, return_counts=True)
         values = values[counts > 1]
         at = np.minimum(np.searchsorted(values, both), max(0, len(values) - 1))
         shared = values[at] == both if len(values) else np.zeros(len(both), bool)
-        ends = np.cumsum([len(d) for d in data]).tolist()
-        bits = [np.packbits(shared[e - len(d):e]).tobytes() for e, d in zip(ends, data)]
+        sizes = [n // 6 for n in pa.compute.binary_length(table.column("data")).to_pylist()]
+        bits = [np.packbits(shared[e - n:e]).tobytes() for e, n in zip(np.cumsum(sizes).tolist(), sizes)]
         return _table(ANSWERED, table.column("shard").to_pylist(), [1] * len(bits), table.column("part").to_pylist(),
                       bits)
 
@@ -302,7 +315,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD
 
     def answer_passages(table: pa.Table) -> pa.Table:
         owners = [np.frombuffer(o, "<i8") for o in table.column("owners").to_pylist()]
-        found = resolve_range(table_of(table.column("data").to_pylist()), np.concatenate(owners), length)
+        passages = _bytes_of(table.column("data")).reshape(-1, 2 * length - ANCHOR)
+        found = resolve_range(passages, np.concatenate(owners), length)
         ends = np.cumsum([len(o) for o in owners]).tolist()
         return _table(ANSWERED, table.column("shard").to_pylist(), [2] * len(owners),
                       table.column("part").to_pylist(),
