@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 
 
-def text_slices(batches, column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut ``batches`` into pieces whose ``column`` holds about ``size`` bytes of text.
 
     Rows are never split, so a single longer text makes a piece of its own.
@@ -31,6 +31,13 @@ def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
+def token_ids(tokenizer, words: list[str], step: int = 5000) -> Iterator[list[int]]:
+    """Each word's ids from a ``tokenizers`` tokenizer, a few words at a time: their encodings are large."""
+    for start in range(0, len(words), step):
+        for found in tokenizer.encode_batch_fast(words[start:start + step], add_special_tokens=False):
+            yield found.ids
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind a folder's URI or plain path."""
     return fs.FileSystem.from_uri(uri)

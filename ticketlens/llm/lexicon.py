@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticketlens.llm.batches import map_file, text_slices, texts, write_file
+from ticketlens.llm.batches import map_file, text_slices, texts, token_ids, write_file
 
 #: Separators that str.split() takes for white space but the tokenizer keeps as characters.
 KEPT_CONTROLS = "\x1c\x1d\x1e\x1f"
@@ -139,7 +139,7 @@ def frequent_words(docs: DataFrame, entries: int) -> list[str]:
         for piece in text_slices(batches, "text"):
             for text in texts(piece, "text"):
                 counts.update(words_of(text))
-            if len(counts) > 400_000:
+            if len(counts) > 200_000:
                 yield flush()
                 counts.clear()
         yield flush()
@@ -154,8 +154,7 @@ def build_lexicon(docs: DataFrame, tokenizer_path: str, path: str, entries: int
     ``entries`` bounds what reaches the driver and what each task maps.
     """
     words = frequent_words(docs, entries)
-    found = Tokenizer.from_file(tokenizer_path).encode_batch_fast(words, add_special_tokens=False)
-    save_lexicon(path, words, [x.ids for x in found])
+    save_lexicon(path, words, list(token_ids(Tokenizer.from_file(tokenizer_path), words)))
     return path
 
 
@@ -165,7 +164,7 @@ class LexiconTokenizer:
     For a tokenizer that drops white space and never joins characters across it.
     """
 
-    def __init__(self, lexicon_path: str, tokenizer_path: str, keep: int = 300_000):
+    def __init__(self, lexicon_path: str, tokenizer_path: str, keep: int = 200_000):
         self.lexicon = Lexicon(lexicon_path)
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_truncation()
@@ -182,8 +181,7 @@ class LexiconTokenizer:
         new = [w for w in unseen if w not in self.merged]
         if len(self.merged) + len(new) > self.keep:
             self.merged, new = {}, unseen
-        merged = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.merged.update((w, tuple(x.ids)) for w, x in zip(new, merged))
+        self.merged.update(zip(new, map(tuple, token_ids(self.tokenizer, new))))
         found.update((w, self.merged[w]) for w in unseen)
         return found
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
+from ticketlens.llm.batches import token_ids
+
 
 class WordEncoder:
     """Ids as the tokenizer gives them for the whole text, as little-endian uint32 bytes.
@@ -17,14 +19,13 @@ class WordEncoder:
     At most ``keep`` words are remembered; then the memory starts afresh.
     """
 
-    def __init__(self, tokenizer_path: str, keep: int = 400_000):
+    def __init__(self, tokenizer_path: str, keep: int = 200_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.keep = keep
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [np.array(ids, "<u4").tobytes() for ids in token_ids(self.tokenizer, texts)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
