@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 
+#: Spark runs a task on every core; threads of the tokenizer would only add memory.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 
 def text_slices(batches, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut ``batches`` into pieces whose ``column`` holds about ``size`` bytes of text.
@@ -38,6 +42,24 @@ def token_ids(tokenizer, words: list[str], step: int = 5000) -> Iterator[list[in
             yield found.ids
 
 
+class Remembered(dict):
+    """Results by word. Of words not used for long, at most ``keep`` are held besides ``keep`` recent ones."""
+
+    def __init__(self, keep: int):
+        super().__init__()
+        self.keep, self.older = keep, {}
+
+    def missing(self, words: set[str]) -> list[str]:
+        """Those of ``words`` without a result; the others are recent from now on."""
+        if len(self) > self.keep:
+            self.older = dict(self)
+            self.clear()
+        new = words - self.keys()
+        known = new & self.older.keys()
+        self.update((w, self.older[w]) for w in known)
+        return list(new - known)
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind a folder's URI or plain path."""
     return fs.FileSystem.from_uri(uri)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticketlens.llm.batches import map_file, text_slices, texts, token_ids, write_file
+from ticketlens.llm.batches import Remembered, map_file, text_slices, texts, token_ids, write_file
 
 #: Separators that str.split() takes for white space but the tokenizer keeps as characters.
 KEPT_CONTROLS = "\x1c\x1d\x1e\x1f"
@@ -126,6 +127,12 @@ class Lexicon:
         return np.where((state >= 0) & (self.accepts[state] == 1), rank, -1)
 
 
+@lru_cache(1)
+def lexicon_tokenizer(lexicon_path: str, tokenizer_path: str) -> LexiconTokenizer:
+    """The tokenizer of this Python worker: its memory serves all tasks that run here."""
+    return LexiconTokenizer(lexicon_path, tokenizer_path)
+
+
 def frequent_words(docs: DataFrame, entries: int) -> list[str]:
     """The ``entries`` words with most occurrences over all of ``docs``, ties by the word."""
 
@@ -133,8 +140,8 @@ def frequent_words(docs: DataFrame, entries: int) -> list[str]:
         counts: Counter = Counter()
 
         def flush():
-            return pa.RecordBatch.from_pydict(
-                {"word": list(counts), "n": pa.array(counts.values(), pa.int64())})
+            return pa.RecordBatch.from_arrays(
+                [pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
         for piece in text_slices(batches, "text"):
             for text in texts(piece, "text"):
@@ -169,18 +176,15 @@ class LexiconTokenizer:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.keep = keep
-        self.merged: dict[str, tuple[int, ...]] = {}
+        self.merged = Remembered(keep)
         bounds, ids = self.lexicon.starts.tolist(), self.lexicon.ids.tolist()
         self.by_rank = [tuple(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
 
     def word_ids(self, words: list[str]) -> dict[str, tuple[int, ...]]:
         """Token ids of distinct ``words``: from the lexicon, or merged anew."""
         found = {w: self.by_rank[r] for w, r in zip(words, self.lexicon.ranks(words).tolist()) if r >= 0}
-        unseen = [w for w in words if w not in found]
-        new = [w for w in unseen if w not in self.merged]
-        if len(self.merged) + len(new) > self.keep:
-            self.merged, new = {}, unseen
+        unseen = {w for w in words if w not in found}
+        new = self.merged.missing(unseen)
         self.merged.update(zip(new, map(tuple, token_ids(self.tokenizer, new))))
         found.update((w, self.merged[w]) for w in unseen)
         return found
@@ -203,7 +207,7 @@ def encode_documents(docs: DataFrame, lexicon_path: str, tokenizer_path: str) ->
     """
 
     def encode(batches):
-        tokenizer = LexiconTokenizer(lexicon_path, tokenizer_path)
+        tokenizer = lexicon_tokenizer(lexicon_path, tokenizer_path)
         for piece in text_slices(batches, "text"):
             coded = tokenizer.encode(texts(piece, "text"))
             yield pa.RecordBatch.from_arrays(
@@ -220,7 +224,7 @@ def token_digests(docs: DataFrame, lexicon_path: str, tokenizer_path: str) -> Da
     """
 
     def digest(batches):
-        tokenizer = LexiconTokenizer(lexicon_path, tokenizer_path)
+        tokenizer = lexicon_tokenizer(lexicon_path, tokenizer_path)
         for piece in text_slices(batches, "text"):
             split = [words_of(t) for t in texts(piece, "text")]
             ids = tokenizer.word_ids(list(set().union(*split)))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.batches import map_file, open_folder, text_slices, texts
 from ticketlens.llm.packed_ints import PackedInts, pack
-from ticketlens.llm.word_ids import WordEncoder
+from ticketlens.llm.word_ids import word_encoder
 
 NULL_ID = -(1 << 63)
 MANIFEST = "part int, path string, n_documents long, n_tokens long"
@@ -57,7 +57,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """
 
     def write(batches):
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         path, documents, total, out = f"{folder}/{uuid.uuid4().hex}.tokens", 0, 0, None
         end = np.array([end_id], "<u4").tobytes()
         for piece in text_slices(batches, "text"):

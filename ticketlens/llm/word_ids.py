@@ -7,36 +7,36 @@ encoded apart from each other and remembered.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 from tokenizers import Tokenizer
 
-from ticketlens.llm.batches import token_ids
+from ticketlens.llm.batches import Remembered, token_ids
 
 
 class WordEncoder:
-    """Ids as the tokenizer gives them for the whole text, as little-endian uint32 bytes.
-
-    At most ``keep`` words are remembered; then the memory starts afresh.
-    """
+    """Ids as the tokenizer gives them for the whole text, as little-endian uint32 bytes."""
 
     def __init__(self, tokenizer_path: str, keep: int = 200_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.keep = keep
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(keep)
+        self.marks = dict(zip(".,", self._encode([".", ","])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(ids, "<u4").tobytes() for ids in token_ids(self.tokenizer, texts)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
-        if len(self.known) > self.keep:
-            self.known = {}
-        new = set().union(*(words[1:] for words in split)) - self.known.keys()
+        new = self.known.missing(set().union(*(words[1:] for words in split)))
         # White space beside a split space belongs to the same run: those texts are encoded whole.
         loose = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
-        new -= loose
-        fresh = list(new)
+        # A full stop or comma behind letters is a token of its own, so such a word needs only its letters encoded.
+        marked = [w for w in new if w[-1:] in self.marks and w[:-1].isalpha()]
+        plain = {w[:-1] for w in marked}
+        fresh = [*(set(new) - loose - set(marked)), *self.known.missing(plain - set(new))]
         self.known.update(zip(fresh, self._encode([" " + w for w in fresh])))
+        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
         whole = [i for i, words in enumerate(split)
                  if len(words) > 1 and (not words[0] or words[0][-1].isspace() or not loose.isdisjoint(words[1:]))]
         for i in whole:
@@ -44,3 +44,9 @@ class WordEncoder:
         known = self.known.__getitem__
         heads = self._encode([words[0] for words in split])
         return [head + b"".join(map(known, words[1:])) for head, words in zip(heads, split)]
+
+
+@lru_cache(1)
+def word_encoder(tokenizer_path: str) -> WordEncoder:
+    """The encoder of this Python worker: its memory serves all tasks that run here."""
+    return WordEncoder(tokenizer_path)
