@@ -176,25 +176,34 @@ class LexiconTokenizer:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.merged = Remembered(keep)
+        self.known = Remembered(keep)  # ids by word
+        self.parts = Remembered(keep)  # ids and tokens as text, by word
         bounds, ids = self.lexicon.starts.tolist(), self.lexicon.ids.tolist()
         self.by_rank = [tuple(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
 
-    def word_ids(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+    def word_ids(self, words: list[str]) -> list[tuple[int, ...]]:
         """Token ids of distinct ``words``: from the lexicon, or merged anew."""
-        found = {w: self.by_rank[r] for w, r in zip(words, self.lexicon.ranks(words).tolist()) if r >= 0}
-        unseen = {w for w in words if w not in found}
-        new = self.merged.missing(unseen)
-        self.merged.update(zip(new, map(tuple, token_ids(self.tokenizer, new))))
-        found.update((w, self.merged[w]) for w in unseen)
-        return found
+        found = [self.by_rank[r] if r >= 0 else None for r in self.lexicon.ranks(words).tolist()]
+        merged = token_ids(self.tokenizer, [w for w, ids in zip(words, found) if ids is None])
+        return [tuple(next(merged)) if ids is None else ids for ids in found]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         split = [words_of(t) for t in texts]
-        ids = self.word_ids(list(set().union(*split)))
-        return [[i for w in words for i in ids[w]] for words in split]
+        new = self.known.missing(set().union(*split))
+        self.known.update(zip(new, self.word_ids(new)))
+        return [[i for ids in map(self.known.__getitem__, words) for i in ids] for words in split]
 
-    def decode(self, ids: list[int]) -> str:
+    def as_text(self, texts: list[str]) -> list[tuple[str, str]]:
+        """Each text's ids in decimal and its decoded text, both joined by a space, put together word by word."""
+        split = [words_of(t) for t in texts]
+        new = self.parts.missing(set().union(*split))
+        # With a space behind each token, a word's part can be joined to the next as it is.
+        self.parts.update((w, ("".join([f"{i} " for i in ids]), self.decode(ids) + " " if ids else ""))
+                          for w, ids in zip(new, self.word_ids(new)))
+        rows = [zip(*map(self.parts.__getitem__, words)) if words else ((), ()) for words in split]
+        return [tuple("".join(part)[:-1] for part in row) for row in rows]
+
+    def decode(self, ids) -> str:
         """The tokens' strings, joined by a space, as a tokenizer without a decoder gives them."""
         return " ".join(t for t in map(self.tokenizer.id_to_token, ids) if t is not None)
 
@@ -220,20 +229,14 @@ def token_digests(docs: DataFrame, lexicon_path: str, tokenizer_path: str) -> Da
     """Encode and decode each document and keep checksums only.
 
     Returns doc_id, n_tokens, ids_sha256 (decimal ids joined by a space) and
-    decoded_sha256. Both texts are put together from each distinct word's own.
+    decoded_sha256.
     """
 
     def digest(batches):
         tokenizer = lexicon_tokenizer(lexicon_path, tokenizer_path)
-        for piece in text_slices(batches, "text"):
-            split = [words_of(t) for t in texts(piece, "text")]
-            ids = tokenizer.word_ids(list(set().union(*split)))
-            # With a space behind each token, a word's part can be joined to the next as it is.
-            numbers = {w: "".join([f"{i} " for i in x]) for w, x in ids.items()}
-            decoded = {w: tokenizer.decode(x) + " " if x else "" for w, x in ids.items()}
-            rows = [(sum(map(len, map(ids.__getitem__, words))),
-                     *(hashlib.sha256("".join(map(part.__getitem__, words))[:-1].encode()).hexdigest()
-                       for part in (numbers, decoded))) for words in split]
+        for piece in text_slices(batches, "text", 2 << 20):
+            rows = [(ids.count(" ") + bool(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in (ids, decoded)))
+                    for ids, decoded in tokenizer.as_text(texts(piece, "text"))]
             counts, first, second = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(first),

@@ -384,8 +384,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     present, is counted anew. All other columns and the column order stay.
     """
     found = find_repeats(docs, length)
-    # Continuation bytes without their first byte, or the reverse, decode to nothing.
-    text = F.regexp_replace(F.decode(F.col("kept"), F.lit("UTF-8")), "\ufffd", "")
+    whole = F.col("kept").cast("string")
+    text = F.when(F.col("n_spans") == 0, whole).otherwise(
+        F.regexp_replace(F.make_valid_utf8(whole), "\ufffd", ""))
     found = found.select("row", text.alias("text")).where("text <> ''")
     out = [F.col("text") if c == "text" else F.char_length("text").cast(docs.schema[c].dataType).alias(c)
            if c == "n_chars" else F.col("row").getField(c).alias(c) for c in docs.columns]
