@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import data_dir
+from sample_folders import data_dir
 from oracle import normalised
 from pyspark.sql import functions as F
 

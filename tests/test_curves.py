@@ -6,7 +6,7 @@ from collections import defaultdict
 from fractions import Fraction
 
 import pytest
-from conftest import data_dir
+from sample_folders import data_dir
 from pyspark.sql import functions as F
 
 from ticketlens.operators import curves, sales

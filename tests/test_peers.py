@@ -141,7 +141,7 @@ def test_similar_events_plan_avoids_block_nested_loops(spark):
 def test_report_for_listed_focal_events_equals_the_full_run(spark, scratch_dir):
     import os
 
-    from conftest import data_dir
+    from sample_folders import data_dir
 
     from ticketlens.plans import reports
     from ticketlens.sources import load_tables

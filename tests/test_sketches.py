@@ -1,6 +1,6 @@
 """Approximate summaries against exact counts."""
 
-from conftest import data_dir
+from sample_folders import data_dir
 from pyspark.sql import functions as F
 
 from ticketlens.operators import sketches

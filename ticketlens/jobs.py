@@ -303,7 +303,9 @@ def demo_masked_header(spark: SparkSession, base: str) -> DataFrame:
 def bookings_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Per event id in bookings, counts of the row defects that change reported numbers."""
     t = load_tables(spark, base)
-    return quality.bookings_quality_report(t.bookings, t.event_catalog)
+    path = f"{new_run_dir(spark, 'bookings-quality')}/report"
+    quality.bookings_quality_report(t.bookings, t.event_catalog).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def catalog_totals_reconciliation(spark: SparkSession, base: str) -> DataFrame:

@@ -58,8 +58,15 @@ def exact_l1_numerator(counts_a: Column, total_a: Column, counts_b: Column, tota
     Divided by total_a * total_b it is the L1 distance between the two
     shapes, so equal distances compare equal whatever the order of addition.
     """
-    terms = F.zip_with(counts_a, counts_b, lambda x, y: F.abs(x * total_b - y * total_a))
-    return F.aggregate(terms, F.lit(0).cast("long"), lambda acc, x: acc + x)
+    def total(kind: str) -> Column:
+        a, b = total_a.cast(kind), total_b.cast(kind)
+        terms = F.zip_with(counts_a, counts_b, lambda x, y: F.abs(x.cast(kind) * b - y.cast(kind) * a))
+        return F.aggregate(terms, F.lit(0).cast("decimal(38,0)" if kind != "long" else kind),
+                           lambda acc, x: (acc + x).cast("decimal(38,0)") if kind != "long" else acc + x)
+
+    # Longs hold the sum unless both events are very large.
+    fits = total_a.cast("double") * total_b.cast("double") * F.size(counts_a) < 2.0 ** 62
+    return F.when(fits, total("long").cast("double")).otherwise(total("decimal(18,0)").cast("double"))
 
 
 def l1(a: Column, b: Column) -> Column:
@@ -81,7 +88,7 @@ def _pair_distances(pairs: DataFrame, shapes: DataFrame, left: str, right: str)
     b = shapes.select(F.col("event_id").alias(right), F.col("total").alias("b_total"), F.col("counts").alias("b_counts"))
     joined = pairs.join(a, left).join(b, right)
     numerator = exact_l1_numerator(F.col("a_counts"), F.col("a_total"), F.col("b_counts"), F.col("b_total"))
-    return joined.select(left, right, (numerator / (F.col("a_total") * F.col("b_total"))).alias("distance"))
+    return joined.select(left, right, (numerator / (F.col("a_total").cast("double") * F.col("b_total"))).alias("distance"))
 
 
 def nearest_curve_peers(curve: DataFrame, catalog: DataFrame, as_of=None, k: int = 5,

@@ -15,37 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the sketch that sizes every event (small buffers).
-SIZING_RSD = 0.05
-# Relative standard deviation of the sketch kept for large events.
-DISTINCT_RSD = 0.005
-# Events whose sizing estimate is at most this many ids get an exact count.
-EXACT_DISTINCT_BELOW = 1500
-
-
-def approx_distinct_booking_ids(bookings: DataFrame, rsd: float = DISTINCT_RSD,
-                                exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """Rows and estimated distinct booking ids per event.
-
-    A first pass counts rows and sizes each event with a small sketch. Events
-    that may hold up to ``exact_below`` ids are counted exactly (a distinct
-    over their rows only); the rest get a fine sketch, computed over the
-    large events alone so the wide buffers exist for few groups.
+# Binary logarithm of the ids a sketch keeps: counts are exact up to about 2 ** LOG_IDS.
+LOG_IDS = 15
+
+
+def approx_distinct_booking_ids(bookings: DataFrame, log_ids: int = LOG_IDS) -> DataFrame:
+    """Rows and estimated distinct booking ids per event, from one pass over ``bookings``.
+
     Columns: event_id, rows, est_distinct_ids.
     """
-    ids = bookings.select("event_id", "booking_id")
-    sizing = ids.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("booking_id", SIZING_RSD).alias("size"))
-    small = sizing.where(F.col("size") <= exact_below).select("event_id")
-    large = sizing.where(F.col("size") > exact_below).select("event_id")
-    exact = (ids.join(small, "event_id", "left_semi")
-             .groupBy("event_id", "booking_id").agg(F.count(F.lit(1)).alias("copies"))
-             .groupBy("event_id").agg(F.count("booking_id").alias("distinct_ids")))
-    fine = (ids.join(large, "event_id", "left_semi")
-            .groupBy("event_id").agg(F.approx_count_distinct("booking_id", rsd).alias("distinct_ids")))
-    estimates = exact.unionByName(fine)
-    return (sizing.join(estimates, "event_id", "left")
-            .select("event_id", "rows", F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("est_distinct_ids")))
+    return bookings.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("booking_id", log_ids)).cast("long").alias("est_distinct_ids"))
 
 
 def purchase_day_quantiles(curve: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:

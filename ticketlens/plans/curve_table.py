@@ -61,9 +61,17 @@ def _committed(spark: SparkSession, folder: str, prefix: str, schema: str) -> Da
     return spark.read.schema(schema).parquet(*[f"{folder}/{n}" for n in entries])
 
 
+def _ledger_entry(spark: SparkSession, table_dir: str, name: str) -> str | None:
+    """The batch's first complete ledger entry; a stop can leave incomplete ones beside it."""
+    entries = sorted(f"{table_dir}/ledger/{name}/{n}" for n in _children(spark, f"{table_dir}/ledger/{name}"))
+    return next((e for e in entries if _exists(spark, f"{e}/_SUCCESS")), None)
+
+
 def merged_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The ledger (batch_id, seq, path) of committed merges, or None before the first."""
-    return _committed(spark, f"{table_dir}/ledger", "batch=", LEDGER_SCHEMA)
+    names = [n for n in _children(spark, f"{table_dir}/ledger") if n.startswith("batch=")]
+    entries = [e for n in names if (e := _ledger_entry(spark, table_dir, n))]
+    return spark.read.schema(LEDGER_SCHEMA).parquet(*entries) if entries else None
 
 
 def _state(spark: SparkSession, table_dir: str):
@@ -104,14 +112,15 @@ def merge_bookings_batch(spark: SparkSession, table_dir: str, batch: DataFrame,
     """Merge one batch of booking rows into the table; False when it was merged before."""
     if not _BATCH_ID.match(batch_id):
         raise ValueError(f"batch ids may use letters, digits, '_', '-' and '.': {batch_id!r}")
-    if _exists(spark, f"{table_dir}/ledger/batch={batch_id}/_SUCCESS"):
+    if _ledger_entry(spark, table_dir, f"batch={batch_id}"):
         return False
     delta = f"{table_dir}/deltas/batch={batch_id}/attempt={uuid.uuid4().hex}"
     sales_curve_per_event(batch, catalog, tz, horizon).write.mode("errorifexists").parquet(delta)
     rows, _, upto = _state(spark, table_dir)
     seq = max((r.seq for r in rows), default=0) + 1
     entry = spark.createDataFrame([(batch_id, seq, delta)], LEDGER_SCHEMA)
-    entry.coalesce(1).write.mode("errorifexists").parquet(f"{table_dir}/ledger/batch={batch_id}")
+    entry.coalesce(1).write.mode("errorifexists").parquet(
+        f"{table_dir}/ledger/batch={batch_id}/attempt={uuid.uuid4().hex}")
     if compact_every and seq - upto >= compact_every:
         compact(spark, table_dir)
     return True

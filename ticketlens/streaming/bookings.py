@@ -26,12 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlens import schemas
 from ticketlens.functions.labels import payment_code, payment_label
 from ticketlens.functions.timefns import LOCAL_TZ, local_date, local_hour_start
 from ticketlens.operators.payments import payment_rows
 from ticketlens.operators.sales import HORIZON, sales_curve_per_event
+from ticketlens.sources import read_stream
 
+# Key columns of the count tables that are not longs.
+KEY_TYPES = {"payment_code": "string", "window_start": "timestamp_ntz"}
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -40,12 +42,10 @@ def bookings_stream(spark: SparkSession, folder: str, file_glob: str = "bookings
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Booking files landing in ``folder`` as a stream with the declared schema.
 
-    Files are taken oldest first, so file order is arrival order.
+    ``file_glob`` matches files and folders of part files alike. Files are
+    taken oldest first, so file order is arrival order.
     """
-    reader = spark.readStream.schema(schemas.BOOKINGS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return read_stream(spark, f"{folder}/{file_glob}", "bookings", max_files_per_trigger)
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -124,7 +124,7 @@ def read_counts(spark: SparkSession, table: str, keys: list[str], count: str) ->
     if snapshot:
         paths.append(snapshot)
     if not paths:
-        raise ValueError(f"no committed counts under {table}")
+        return spark.createDataFrame([], ", ".join(f"{k} {KEY_TYPES.get(k, 'long')}" for k in [*keys, count]))
     return (spark.read.parquet(*paths).groupBy(*keys)
             .agg(F.sum(count).cast("long").alias(count)))
 
