@@ -25,7 +25,7 @@ BAD, NONE, GOOD = 0, 1, 2
 #: Hashed features, and documents that the scorer is fitted on.
 FEATURES, SAMPLE = 4096, 3000
 MARKS = b"#*$%&|<>=_{}[]\\^~@"
-LETTERS = bytes(b for b in range(256) if b >= 128 or chr(b).isalpha())
+LETTERS = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum())
 #: A word of letters, with one usual mark behind it at most.
 PLAIN_WORDS = re.compile(rb"(?<!\S)[A-Za-z'\x80-\xff-]+[.,;:!?]?(?!\S)")
 SENTENCE_ENDS = re.compile(rb"[A-Za-z\x80-\xff][.?!](?!\S)")
@@ -59,10 +59,11 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tup
     """Expectation-maximisation over vote patterns (patterns x heuristics) and their counts.
 
     Returns each pattern's probability of being good, and the heuristics' vote
-    rates as heuristic x (bad, good) x vote. It starts by believing every
-    objection, which also decides which of the two classes is the good one.
+    rates as heuristic x (bad, good) x vote. It starts by doubting patterns with more
+    objections than usual, which also decides which of the two classes is the good one.
     """
-    good = np.where((patterns == BAD).any(axis=1), 0.1, 0.9)
+    objections = (patterns == BAD).sum(axis=1)
+    good = 1 / (1 + np.exp(2 * (objections - np.average(objections, weights=counts)) - 1))
     for _ in range(rounds):
         weight = np.stack([1 - good, good]) * counts
         rates = np.stack([np.stack([np.bincount(column, w, 3) for w in weight]) for column in patterns.T]) + 0.1
