@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from ticketlens.llm import (
     licenses, lexicon, line_quality, mixing, packed_ints, repeats, shingle_sketch, simhash, token_files, url_filter,
     weak_labels)
+from ticketlens.llm.word_ids import WordEncoder
 
 SCHEMA = "doc_id long, text string, source string, slot string, fingerprint int, row int"
 WORDS = ["river", "stone", "Über", "été", "the", "of", "it's", "12", "box,", "end."]
@@ -73,6 +74,14 @@ def test_token_files_hold_the_tokenizer_s_ids(docs, empty, scratch_dir):
     assert token_files.read_token_files(token_files.write_token_files(empty, path, f"{scratch_dir}/none")).isEmpty()
 
 
+def test_encoder_with_little_memory_gives_the_same_ids():
+    path = tokenizer_path("byte_bpe_50k.json")
+    encoder, tokenizer = WordEncoder(path, keep=3), Tokenizer.from_file(path)
+    for text in made_up_texts():
+        expected = tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text or ""])[0], "<u4").tolist() == expected
+
+
 def test_lexicon_encodes_and_decodes_as_the_tokenizer(docs, empty, scratch_dir):
     path = tokenizer_path("word_bpe_49k.json")
     words = lexicon.build_lexicon(docs, path, f"{scratch_dir}/words.arrow", entries=8)

@@ -49,11 +49,14 @@ class Remembered(dict):
         super().__init__()
         self.keep, self.older = keep, {}
 
-    def missing(self, words: set[str]) -> list[str]:
-        """Those of ``words`` without a result; the others are recent from now on."""
+    def make_room(self) -> None:
+        """To call before each batch: what a batch has asked for stays until the next one."""
         if len(self) > self.keep:
             self.older = dict(self)
             self.clear()
+
+    def missing(self, words: set[str]) -> list[str]:
+        """Those of ``words`` without a result; the others are recent from now on."""
         new = words - self.keys()
         known = new & self.older.keys()
         self.update((w, self.older[w]) for w in known)

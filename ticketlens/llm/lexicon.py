@@ -189,6 +189,7 @@ class LexiconTokenizer:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         split = [words_of(t) for t in texts]
+        self.known.make_room()
         new = self.known.missing(set().union(*split))
         self.known.update(zip(new, self.word_ids(new)))
         return [[i for ids in map(self.known.__getitem__, words) for i in ids] for words in split]
@@ -196,6 +197,7 @@ class LexiconTokenizer:
     def as_text(self, texts: list[str]) -> list[tuple[str, str]]:
         """Each text's ids in decimal and its decoded text, both joined by a space, put together word by word."""
         split = [words_of(t) for t in texts]
+        self.parts.make_room()
         new = self.parts.missing(set().union(*split))
         # With a space behind each token, a word's part can be joined to the next as it is.
         self.parts.update((w, ("".join([f"{i} " for i in ids]), self.decode(ids) + " " if ids else ""))

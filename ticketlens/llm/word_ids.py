@@ -28,6 +28,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
+        self.known.make_room()
         new = self.known.missing(set().union(*(words[1:] for words in split)))
         # White space beside a split space belongs to the same run: those texts are encoded whole.
         loose = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
