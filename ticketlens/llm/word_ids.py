@@ -7,6 +7,7 @@ encoded apart from each other and remembered.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +15,9 @@ from tokenizers import Tokenizer
 
 from ticketlens.llm.batches import Remembered, token_ids
 
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
+
 
 class WordEncoder:
     """Ids as the tokenizer gives them for the whole text, as little-endian uint32 bytes."""
@@ -22,10 +26,21 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.known = Remembered(keep)
         self.marks = dict(zip(".,", self._encode([".", ","])))
+        self.opens = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token[:1] == SPACE]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(ids, "<u4").tobytes() for ids in token_ids(self.tokenizer, texts)]
 
+    def _encode_words(self, words: list[str], step: int = 500) -> Iterator[bytes]:
+        """Ids of each word with a space before it. Words go together as one text, cut where a token opens with a space."""
+        joined = [" " + " ".join(words[i:i + step]) for i in range(0, len(words), step)]
+        for ids in token_ids(self.tokenizer, joined, 10):
+            ids = np.array(ids, "<u4")
+            ends = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), ids.nbytes]
+            coded = ids.tobytes()
+            yield from (coded[a:b] for a, b in zip(ends, ends[1:]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
         self.known.make_room()
@@ -36,7 +51,7 @@ class WordEncoder:
         marked = [w for w in new if w[-1:] in self.marks and w[:-1].isalpha()]
         plain = {w[:-1] for w in marked}
         fresh = [*(set(new) - loose - set(marked)), *self.known.missing(plain - set(new))]
-        self.known.update(zip(fresh, self._encode([" " + w for w in fresh])))
+        self.known.update(zip(fresh, self._encode_words(fresh), strict=True))
         self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
         whole = [i for i, words in enumerate(split)
                  if len(words) > 1 and (not words[0] or words[0][-1].isspace() or not loose.isdisjoint(words[1:]))]
