@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +27,11 @@ from ticketlens.llm.batches import Remembered, map_file, text_slices, texts, tok
 #: Separators that str.split() takes for white space but the tokenizer keeps as characters.
 KEPT_CONTROLS = "\x1c\x1d\x1e\x1f"
 PLAIN_SPACES = re.compile(r"[^ \t\n\r\x0b\x0c]+")
+#: Words of which it is certain where the tokenizer cuts them before merging, and these pieces.
+SIMPLE_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:;=-@\[-`{-~]+")
+PIECE = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:;=-@\[-`{-~]+")
+#: How the vocabulary marks the last token of a piece.
+PIECE_END = "</w>"
 
 
 def words_of(text: str) -> list[str]:
@@ -178,14 +184,29 @@ class LexiconTokenizer:
         self.tokenizer.no_padding()
         self.known = Remembered(keep)  # ids by word
         self.parts = Remembered(keep)  # ids and tokens as text, by word
+        self.tokens = {i: token for token, i in self.tokenizer.get_vocab().items()}
+        self.closes = np.array([self.tokens.get(i, "").endswith(PIECE_END) for i in range(max(self.tokens) + 1)])
         bounds, ids = self.lexicon.starts.tolist(), self.lexicon.ids.tolist()
         self.by_rank = [tuple(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
 
     def word_ids(self, words: list[str]) -> list[tuple[int, ...]]:
         """Token ids of distinct ``words``: from the lexicon, or merged anew."""
         found = [self.by_rank[r] if r >= 0 else None for r in self.lexicon.ranks(words).tolist()]
-        merged = token_ids(self.tokenizer, [w for w, ids in zip(words, found) if ids is None])
-        return [tuple(next(merged)) if ids is None else ids for ids in found]
+        unseen = [w for w, ids in zip(words, found) if ids is None]
+        simple = [w for w in unseen if SIMPLE_WORD.fullmatch(w)]
+        merged = dict(zip(simple, self.merge_together(simple), strict=True))
+        others = [w for w in unseen if w not in merged]
+        merged.update(zip(others, map(tuple, token_ids(self.tokenizer, others))))
+        return [merged[w] if ids is None else ids for w, ids in zip(words, found)]
+
+    def merge_together(self, words: list[str], step: int = 500) -> Iterator[tuple[int, ...]]:
+        """Ids of simple words, merged many at a time as one text and cut after each word's last piece."""
+        for start in range(0, len(words), 10 * step):
+            some = [words[i:i + step] for i in range(start, min(start + 10 * step, len(words)), step)]
+            for part, ids in zip(some, token_ids(self.tokenizer, [" ".join(part) for part in some])):
+                pieces = np.cumsum([len(PIECE.findall(w)) for w in part])
+                ends = (np.flatnonzero(self.closes[ids])[pieces - 1] + 1).tolist()
+                yield from (tuple(ids[a:b]) for a, b in zip([0, *ends], ends))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         split = [words_of(t) for t in texts]
@@ -207,7 +228,7 @@ class LexiconTokenizer:
 
     def decode(self, ids) -> str:
         """The tokens' strings, joined by a space, as a tokenizer without a decoder gives them."""
-        return " ".join(t for t in map(self.tokenizer.id_to_token, ids) if t is not None)
+        return " ".join([t for t in map(self.tokens.get, ids) if t is not None])
 
 
 def encode_documents(docs: DataFrame, lexicon_path: str, tokenizer_path: str) -> DataFrame:
