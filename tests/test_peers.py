@@ -45,19 +45,18 @@ def test_band_edges_are_exact_decimals(spark):
     assert 8 in wide
 
 
-@pytest.mark.parametrize("seed,pair_rows", [(4, 0), (5, 0), (6, 0), (4, 10**9), (6, 10**9)])
-def test_pooling_equals_summing_over_pairs(spark, seed, pair_rows):
-    """Both routes (pair-free when pair_rows is 0, pair list otherwise) against brute force."""
+@pytest.mark.parametrize("seed,band", [(4, "0.1"), (5, "0.1"), (6, "0.1"), (4, "0.65"), (6, "1"), (5, "0.01")])
+def test_pooling_equals_summing_over_pairs(spark, seed, band):
     rows = random_catalog(seed)
     catalog = catalog_frame(spark, rows)
     facts = spark.createDataFrame(random_facts(seed, [r[0] for r in rows]), "event_id long, key string, v long")
-    pooled = peers.pool_over_peers(catalog, facts, ["key"], ["v"], as_of=AS_OF, pair_route_max_rows=pair_rows)
+    pooled = peers.pool_over_peers(catalog, facts, ["key"], ["v"], band=band, as_of=AS_OF)
     got = Counter((r.focal_id, r.key, r.v, r.n) for r in pooled.collect())
     per_event = defaultdict(list)
     for e, k, v in [(r.event_id, r.key, r.v) for r in facts.collect()]:
         per_event[e].append((k, v))
     want = defaultdict(lambda: [0, 0])
-    for f, e in pairs_by_rule(rows):
+    for f, e in pairs_by_rule(rows, band):
         for k, v in per_event[e]:
             want[(f, k)][0] += v
             want[(f, k)][1] += 1
@@ -68,11 +67,9 @@ def test_pooling_for_some_focal_events_equals_the_full_run(spark):
     rows = random_catalog(9)
     catalog = catalog_frame(spark, rows)
     facts = spark.createDataFrame(random_facts(9, [r[0] for r in rows]), "event_id long, key string, v long")
-    full = {tuple(r) for r in peers.pool_over_peers(catalog, facts, ["key"], ["v"], as_of=AS_OF,
-                                                    pair_route_max_rows=0).collect()}
+    full = {tuple(r) for r in peers.pool_over_peers(catalog, facts, ["key"], ["v"], as_of=AS_OF).collect()}
     focal = spark.createDataFrame([(1003,), (1010,), (1010,), (99999,)], "focal_id long")
-    part = {tuple(r) for r in peers.pool_over_peers(catalog, facts, ["key"], ["v"], focal, as_of=AS_OF,
-                                                    pair_route_max_rows=0).collect()}
+    part = {tuple(r) for r in peers.pool_over_peers(catalog, facts, ["key"], ["v"], focal, as_of=AS_OF).collect()}
     assert part == {r for r in full if r[0] in (1003, 1010)}
 
 

@@ -15,9 +15,10 @@ Two ways to use peers:
   payment groups, audience brackets) over each focal event's peers *without*
   building the pairs. Peers depend only on the focal event's
   (subcategory, channel, price) profile, and within a block they form a price
-  range, so each profile's pool is a difference of two running sums over
-  price. The focal event's own contribution is then subtracted. Work grows
-  with events x buckets, not with pairs.
+  range. Facts are summed once over fixed ranges of 1, 2, 4, ... cents, and
+  each profile's band is put together from the few of them that cover it
+  exactly. The focal event's own contribution is then subtracted. Work grows
+  with events x buckets, not with pairs, and no task holds a whole block.
 """
 
 from __future__ import annotations
@@ -26,20 +27,17 @@ import datetime as _dt
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.session import materialize
-
 DEFAULT_BAND = 0.1
 # Price bins used to route the pairs join: each bin spans a factor of 1.1.
 PRICE_BIN_RATIO = 1.1
 ZERO_PRICE_BIN = -1_000_000
 MIN_POSITIVE_PRICE = Decimal("0.01")
 BLOCK = ["subcategory", "channel_type"]
-# Most rows the pair route of ``pool_over_peers`` may produce before the
-# pair-free route takes over.
-PAIR_ROUTE_MAX_ROWS = 50_000_000
+# Price ranges span up to 2 ** MAX_LEVEL cents.
+MAX_LEVEL = 62
 
 
 def band_decimal(band: float | str | Decimal) -> Decimal:
@@ -179,131 +177,124 @@ def _cents(price: Column) -> Column:
     return (price * F.lit(100)).cast("long")
 
 
-def _pooled_profiles(catalog: DataFrame, facts: DataFrame, keys: Sequence[str], sums: Sequence[str],
-                     focal: DataFrame | None, bands: Sequence[Decimal], as_of) -> tuple[DataFrame, DataFrame]:
-    """Pool per (block, price profile, band, keys) with running sums over price.
+def _with_nodes(data: DataFrame, widest: Decimal) -> DataFrame:
+    """Each row of ``data`` once for every price range (level, node) around its ``pos`` that a band can need.
 
-    Prices carry two decimals, so a price lies in [lo, hi] exactly when its
-    cents lie in [ceil(100 lo), floor(100 hi)]; positions are whole cents and
-    every comparison stays exact while sorting on longs.
+    Ranges of level j span 2 ** j cents. A band that reaches ``pos`` is at most
+    2b / (1 - b) times as wide, which bounds the levels.
     """
-    peers = qualifying_peers(catalog, as_of).select("event_id", *BLOCK, _cents(F.col("average_ticket_price")).alias("pos"))
-    # Peer-side facts collapse to one row per (block, price, keys) before any
-    # window: their count is bounded by distinct prices, not by events.
-    data = materialize(facts.join(peers, "event_id")
-                       .groupBy(*BLOCK, "pos", *keys)
-                       .agg(*[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in sums],
-                            F.count(F.lit(1)).alias("n")))
-    focal_rows = (focal_events(catalog, focal)
-                  .where(F.col("subcategory").isNotNull() & F.col("channel_type").isNotNull()
-                         & F.col("average_ticket_price").isNotNull()))
-    band_arr = F.array(*[F.lit(b).cast("decimal(10,8)") for b in bands])
-    price = F.col("average_ticket_price")
-    profiles = (focal_rows.select(*BLOCK, "average_ticket_price").distinct()
-                .withColumn("band", F.explode(band_arr))
-                .select(*BLOCK, "band", _cents(price).alias("profile"),
-                        F.ceil(price * (F.lit(Decimal(1)) - F.col("band")) * F.lit(100)).cast("long").alias("lo"),
-                        F.floor(price * (F.lit(Decimal(1)) + F.col("band")) * F.lit(100)).cast("long").alias("hi"))
-                .where(F.col("lo") <= F.col("hi")))
-    block_keys = data.select(*BLOCK, *keys).distinct()
-    queries = profiles.join(block_keys, BLOCK)
-    zero = [F.lit(0).alias(c) for c in sums]
-    data_rows = data.select(*BLOCK, *keys, "pos", F.lit(1).alias("ord"), F.lit(None).cast("long").alias("profile"),
-                            F.lit(None).cast("decimal(10,8)").alias("band"), *sums, "n")
-    lo_rows = queries.select(*BLOCK, *keys, F.col("lo").alias("pos"), F.lit(0).alias("ord"), "profile", "band",
-                             *zero, F.lit(0).alias("n"))
-    hi_rows = queries.select(*BLOCK, *keys, F.col("hi").alias("pos"), F.lit(2).alias("ord"), "profile", "band",
-                             *zero, F.lit(0).alias("n"))
-    w = (Window.partitionBy(*BLOCK, *keys).orderBy("pos", "ord")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = data_rows.unionByName(lo_rows).unionByName(hi_rows).select(
-        *BLOCK, *keys, "ord", "profile", "band",
-        *[F.sum(c).over(w).alias(c) for c in sums], F.sum("n").over(w).alias("n"))
-    sign = F.when(F.col("ord") == 2, F.lit(1)).otherwise(F.lit(-1))
-    pooled = (running.where(F.col("ord") != 1)
-              .groupBy(*BLOCK, "profile", "band", *keys)
-              .agg(*[F.sum(sign * F.col(c)).alias(c) for c in sums], F.sum(sign * F.col("n")).alias("n")))
-    return pooled, focal_rows
-
-
-def pair_route_bound(catalog: DataFrame, facts: DataFrame, focal: DataFrame | None = None, as_of=None) -> int:
-    """Upper bound on the rows that joining (focal, peer) pairs with ``facts`` can produce.
-
-    Per (subcategory, channel) block: focal events times the fact rows of
-    qualifying events. Computed from two per-block counts.
+    top = F.lit(MAX_LEVEL)
+    if widest < 1:
+        factor = float(2 * widest / (1 - widest)) * 1.001
+        top = F.least(F.ceil(F.log2(F.col("pos") * F.lit(factor) + 2)), top)
+    return (data.withColumn("level", F.explode(F.sequence(F.lit(0), top.cast("int"))))
+            .withColumn("node", F.expr("shiftright(pos, level)")))
+
+
+def _with_cover(ranges: DataFrame) -> DataFrame:
+    """Each row of ``ranges`` (lo, hi in cents, inclusive) once for every (level, node) of its smallest exact cover."""
+    top = F.least(F.ceil(F.log2(F.col("hi") - F.col("lo") + 2)), F.lit(MAX_LEVEL)).cast("int")
+    return (ranges.where("lo <= hi").withColumn("level", F.explode(F.sequence(F.lit(0), top)))
+            .withColumn("first", F.expr("shiftright(lo + shiftleft(1L, level) - 1, level)"))
+            .withColumn("end", F.expr("shiftright(hi + 1, level)"))
+            .where("first < end")
+            .withColumn("node", F.explode(F.expr("filter(array(if(first % 2 = 1, first, null), "
+                                                 "if(end % 2 = 1, end - 1, null)), x -> x is not null)")))
+            .drop("lo", "hi", "first", "end"))
+
+
+def _peer_levels(catalog: DataFrame, as_of) -> DataFrame:
+    """Qualifying peers with their price in cents as ``pos``."""
+    return (qualifying_peers(catalog, as_of).where(F.col("average_ticket_price") >= 0)
+            .select("event_id", *BLOCK, _cents(F.col("average_ticket_price")).alias("pos")))
+
+
+def _profiles(catalog: DataFrame, focal: DataFrame | None, bands: Sequence[Decimal]) -> tuple[DataFrame, DataFrame]:
+    """Focal events with their price profile, and each distinct profile's band in whole cents.
+
+    Prices carry two decimals, so a price lies in a band exactly when its
+    cents lie in [ceil(100 lo), floor(100 hi)].
     """
-    focal_n = (focal_events(catalog, focal)
-               .where(F.col("subcategory").isNotNull() & F.col("channel_type").isNotNull())
-               .groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("focal_events")))
-    fact_n = (facts.select("event_id").join(qualifying_peers(catalog, as_of).select("event_id", *BLOCK), "event_id")
-              .groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("fact_rows")))
-    total = focal_n.join(fact_n, BLOCK).agg(F.sum(F.col("focal_events") * F.col("fact_rows"))).first()[0]
-    return int(total or 0)
+    price = F.col("average_ticket_price")
+    rows = (focal_events(catalog, focal)
+            .where(F.col("subcategory").isNotNull() & F.col("channel_type").isNotNull() & (price >= 0)))
+    ranges = (rows.select(*BLOCK, "average_ticket_price").distinct()
+              .withColumn("band", F.explode(_band_array(bands)))
+              .select(*BLOCK, "band", _cents(price).alias("profile"),
+                      F.ceil(price * (F.lit(Decimal(1)) - F.col("band")) * F.lit(100)).cast("long").alias("lo"),
+                      F.floor(price * (F.lit(Decimal(1)) + F.col("band")) * F.lit(100)).cast("long").alias("hi")))
+    return rows.select(F.col("event_id").alias("focal_id"), *BLOCK, _cents(price).alias("profile")), ranges
+
+
+def _band_array(bands: Sequence[Decimal]) -> Column:
+    return F.array(*[F.lit(b).cast("decimal(10,8)") for b in bands])
 
 
 def pool_over_peers(catalog: DataFrame, facts: DataFrame, keys: Sequence[str], sums: Sequence[str],
                     focal: DataFrame | None = None, band=DEFAULT_BAND, as_of=None,
-                    bands: Sequence | None = None, pair_route_max_rows: int | None = None) -> DataFrame:
+                    bands: Sequence | None = None) -> DataFrame:
     """Sum per-event ``facts`` over each focal event's matched peers.
 
     ``facts`` has ``event_id``, the grouping ``keys`` and numeric ``sums``.
     Returns focal_id, keys, sums and ``n`` (fact rows pooled), one row per
     (focal_id, keys) that at least one peer contributes to. With ``bands``,
     pools once per band and adds a ``band`` column.
-
-    Two exact routes give the same rows. When ``pair_route_bound`` shows
-    that joining the pair list with the facts stays under
-    ``pair_route_max_rows`` (default ``PAIR_ROUTE_MAX_ROWS``), the pairs are
-    joined directly (fewer stages on small catalogs). Beyond that bound the
-    pair-free route is used, whose work grows with events x buckets however
-    large the peer groups get.
     """
-    if pair_route_max_rows is None:
-        pair_route_max_rows = PAIR_ROUTE_MAX_ROWS
-    if bands is None and pair_route_max_rows > 0 \
-            and pair_route_bound(catalog, facts, focal, as_of) <= pair_route_max_rows:
-        pairs = similar_events(catalog, focal, band, as_of).select("focal_id", "event_id")
-        return pool_over_members(pairs, facts, keys, sums)
     band_list = [band_decimal(b) for b in (bands if bands is not None else [band])]
-    pooled, focal_rows = _pooled_profiles(catalog, facts, keys, sums, focal, band_list, as_of)
-    focal_profiles = focal_rows.select(F.col("event_id").alias("focal_id"), *BLOCK,
-                                       _cents(F.col("average_ticket_price")).alias("profile"))
-    shared = focal_profiles.join(pooled, [*BLOCK, "profile"]).select(
-        "focal_id", "band", *keys, *sums, "n")
+    focal_profiles, ranges = _profiles(catalog, focal, band_list)
+    # One row per (block, price, keys) first, so that few rows are spread over the ranges.
+    data = (facts.join(_peer_levels(catalog, as_of), "event_id").groupBy(*BLOCK, "pos", *keys)
+            .agg(*[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in sums], F.count(F.lit(1)).alias("n")))
+    totals = [*[F.sum(c).alias(c) for c in sums], F.sum("n").alias("n")]
+    nodes = _with_nodes(data, max(band_list)).groupBy(*BLOCK, "level", "node", *keys).agg(*totals)
+    pooled = (_with_cover(ranges).join(nodes, [*BLOCK, "level", "node"])
+              .groupBy(*BLOCK, "profile", "band", *keys).agg(*totals))
+    shared = focal_profiles.join(pooled, [*BLOCK, "profile"]).select("focal_id", "band", *keys, *sums, "n")
     # A focal event that is itself a qualifying peer sits inside its own
     # profile's pool; take its own facts back out.
-    own_peer = (qualifying_peers(catalog, as_of)
-                .join(focal_rows.select("event_id"), "event_id", "left_semi")
-                .where(F.col("average_ticket_price") >= 0)
-                .select("event_id"))
-    band_arr = F.array(*[F.lit(b).cast("decimal(10,8)") for b in band_list])
+    own_peer = _peer_levels(catalog, as_of).join(
+        focal_profiles.select(F.col("focal_id").alias("event_id")), "event_id", "left_semi").select("event_id")
     own = (facts.join(own_peer, "event_id")
-           .select(F.col("event_id").alias("focal_id"), F.explode(band_arr).alias("band"), *keys,
+           .select(F.col("event_id").alias("focal_id"), F.explode(_band_array(band_list)).alias("band"), *keys,
                    *[(-F.coalesce(F.col(c), F.lit(0))).alias(c) for c in sums], F.lit(-1).alias("n")))
-    result = (shared.unionByName(own)
-              .groupBy("focal_id", "band", *keys)
-              .agg(*[F.sum(c).alias(c) for c in sums], F.sum("n").alias("n"))
-              .where(F.col("n") > 0))
-    if bands is None:
-        result = result.drop("band")
-    return result
+    result = shared.unionByName(own).groupBy("focal_id", "band", *keys).agg(*totals).where(F.col("n") > 0)
+    return result.drop("band") if bands is None else result
 
 
 def peer_counts(catalog: DataFrame, focal: DataFrame | None = None, band=DEFAULT_BAND, as_of=None) -> DataFrame:
     """How many peers each focal event has, and their price range.
 
-    Peers are pooled as price levels (one fact per peer at its own price), so
-    the work is bounded by distinct prices per profile rather than pairs.
+    Each profile's band is looked up below, at and above its own price, so the
+    event itself can be left out exactly.
     Columns: focal_id, peers, min_peer_price, max_peer_price, has_peers.
     """
-    levels = catalog.select("event_id", F.col("average_ticket_price").alias("peer_price"),
-                            F.lit(1).cast("long").alias("events"))
-    pooled = pool_over_peers(catalog, levels, ["peer_price"], ["events"], focal, band, as_of)
-    stats = pooled.groupBy("focal_id").agg(
-        F.sum("events").alias("peers"), F.min("peer_price").alias("min_peer_price"),
-        F.max("peer_price").alias("max_peer_price"))
+    t = band_decimal(band)
+    focal_profiles, ranges = _profiles(catalog, focal, [t])
+    levels = _peer_levels(catalog, as_of)
+    nodes = (_with_nodes(levels.groupBy(*BLOCK, "pos").agg(F.count(F.lit(1)).alias("events")), t)
+             .groupBy(*BLOCK, "level", "node")
+             .agg(F.sum("events").alias("events"), F.min("pos").alias("least"), F.max("pos").alias("most")))
+    parts = F.expr("inline(array(struct(-1 as side, lo, profile - 1 as hi), struct(0 as side, profile as lo, "
+                   "profile as hi), struct(1 as side, profile + 1 as lo, hi)))")
+    found = _with_cover(ranges.select(*BLOCK, "profile", parts)).join(nodes, [*BLOCK, "level", "node"])
+    beside = F.col("side") != 0
+    stats = found.groupBy(*BLOCK, "profile").agg(
+        F.sum(F.when(~beside, F.col("events")).otherwise(0)).alias("at_price"),
+        F.sum(F.when(beside, F.col("events")).otherwise(0)).alias("others"),
+        F.min(F.when(beside, F.col("least"))).alias("least"), F.max(F.when(beside, F.col("most"))).alias("most"))
+    own = levels.select(F.col("event_id").alias("focal_id"), F.lit(1).alias("own"))
+    each = (focal_profiles.join(stats, [*BLOCK, "profile"]).join(own, "focal_id", "left")
+            .withColumn("at_price", F.col("at_price") - F.coalesce("own", F.lit(0))))
+    same = F.when(F.col("at_price") > 0, F.col("profile"))
+
+    def price(cents: Column) -> Column:
+        return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
+
+    each = each.select("focal_id", (F.col("at_price") + F.col("others")).alias("peers"),
+                       price(F.least("least", same)).alias("min_peer_price"),
+                       price(F.greatest("most", same)).alias("max_peer_price"))
     everyone = focal_events(catalog, focal).select(F.col("event_id").alias("focal_id"))
-    return (everyone.join(stats, "focal_id", "left")
+    return (everyone.join(each, "focal_id", "left")
             .select("focal_id", F.coalesce("peers", F.lit(0)).cast("long").alias("peers"),
                     "min_peer_price", "max_peer_price",
                     (F.coalesce("peers", F.lit(0)) > 0).alias("has_peers")))
