@@ -26,6 +26,7 @@ def made_up_texts():
     rng = random.Random(4)
     texts = [" ".join(rng.choices(WORDS, k=rng.randint(1, 90))) + rng.choice(["", ".", "\nnext line"]) for _ in range(60)]
     texts += [texts[0], texts[0], texts[1] + " more", None, "", " ", "a  b\t c\n\n", "x　y \x1c z", "no break ",
+              "a<|endoftext|>b x1y22.3 don't {z}~ ß-Å 12ab µª",  # words of several pieces
               "<|endoftext|> here", "emoji 👩‍👩‍👧 ok", "word " * 3000, "é" * 400, texts[2] + texts[3]]
     return texts
 
