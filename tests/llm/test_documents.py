@@ -185,16 +185,38 @@ def test_repeated_passages(docs, empty, shard_bytes):
     assert repeats.find_repeats(empty).isEmpty()
 
 
-def test_mix_keeps_all_rows_and_weights(docs, empty, spark):
-    mixed = mixing.mix_sources(docs, block=500, period=50)
+def test_mix_keeps_all_rows(docs, empty):
+    mixed = mixing.mix_sources(docs, block=500, stretch=7)
     assert mixed.count() == docs.count() and set(mixed.columns) == {*docs.columns, "block_no"}
-    assert mixing.in_mixed_order(docs).exceptAll(docs).isEmpty() and mixing.mix_sources(empty).isEmpty()
-    slots = mixing.slots_of_period({"a": 5, "b": 3, "c": 1.7, "d": 0.3}, 100)
-    table = mixing.schedule(slots, 100)
-    assert sorted(s for placed in table.values() for s in placed) == list(range(100))
-    for source, placed in table.items():
-        for t in range(101):
-            assert abs(sum(s < t for s in placed) - t * slots[source] / 100) < 1
+    assert mixed.where("slot is null").isEmpty() and mixing.mix_sources(empty).isEmpty()
+    assert mixing.in_mixed_order(docs).exceptAll(docs).isEmpty()
+
+
+@pytest.mark.parametrize("weights", [
+    {"a": 1, "b": 1, "c": 1}, {"a": 5, "b": 3, "c": 1.7, "d": 0.3}, {"a": 0.9} | {f"s{i}": 0.001 for i in range(100)}])
+def test_mix_stays_within_a_block_of_the_weights(weights):
+    total = sum(weights.values())
+    blocks = {s: int(20_000 * w / total) + 1 for s, w in weights.items()}
+    placed, n = dict.fromkeys(weights, 0), 0
+    for source, block_no, slot in mixing.Schedule(blocks, weights).fill(0, 19_000):
+        assert (block_no, slot) == (placed[source], n)
+        # Before this slot a waiting source is furthest behind, and after it the source itself is furthest ahead.
+        assert n % 50 or all(abs(placed[s] - n * w / total) < 1 for s, w in weights.items())
+        placed[source], n = placed[source] + 1, n + 1
+        assert abs(placed[source] - n * weights[source] / total) < 1
+    assert n == 19_000
+
+
+def test_mix_is_the_same_in_stretches():
+    rng = random.Random(8)
+    for sources in (1, 2, 9, 1500):
+        blocks = {f"s{i}": rng.choice([1, 2, 30, 400 if sources < 10 else 3]) for i in range(sources)}
+        for weights in ({s: n ** 0.5 for s, n in blocks.items()}, {s: rng.choice([0, 0.1, 1, 7]) for s in blocks}):
+            schedule = mixing.Schedule(blocks, weights)
+            whole = list(schedule.fill(0, schedule.length))
+            assert sorted(x[:2] for x in whole) == sorted((s, k) for s, n in blocks.items() for k in range(n))
+            step = 37 if sources < 10 else 500
+            assert [x for t in range(0, schedule.length, step) for x in schedule.fill(t, t + step)] == whole
 
 
 def test_url_rules_and_models(spark):

@@ -1,85 +1,113 @@
 """Mixing sources to target weights by fair scheduling.
 
-Each source's documents are cut into blocks of equal text. Block k of a source
-with weight w is released at slot k / w and due by slot (k + 1) / w. In every
-slot the released block with the earliest deadline goes next. So at any point
-of the mix each source is less than one block away from its share.
-
-Weights are rounded to whole slots of a period; one period's schedule repeats
-until a source runs out. Then the others share its slots in proportion, and so
-on. The schedule has one short table for each such phase, computed from the
-weights alone; placing documents by it is a join.
+Each source's documents are cut into blocks of equal text, and each slot of the
+mix takes one block. If all sources ran side by side, each at its weight's share
+of those not yet used up, a block would begin and end at exact points of the
+mix. It is released at the slot in which it would begin and due by the end of
+that in which it would end; in every slot the released block with the earliest
+deadline goes next. So at any point of the mix each source is less than one
+block away from its share, however long the mix is.
+
+The slots are filled in stretches that do not wait for each other. A stretch
+starts filling a little earlier, before any block on the way at its first slot
+was released: from there on, what was placed before makes no difference.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from bisect import bisect_right
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import accumulate
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Characters of a block, and slots of a period.
+#: Characters of a block, and slots that one task fills.
 BLOCK = 100_000
-PERIOD = 1000
+STRETCH = 1 << 17
 #: Each source is dealt into 2 ** PART_BITS parts, so that no task orders a whole source.
 PART_BITS = 10
 
 
-def slots_of_period(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots of each source, at least one, that add up to the period (largest remainders first)."""
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (slots[s] - exact[s], s))
-    while (missing := period - sum(slots.values())) > 0:
-        for s in order[:missing]:
-            slots[s] += 1
-    while (over := sum(slots.values()) - period) > 0:
-        for s in sorted((s for s in slots if slots[s] > 1), key=lambda s: (exact[s] - slots[s], s))[:over]:
-            slots[s] -= 1
-    return slots
-
-
-def schedule(slots: dict[str, int], period: int = PERIOD) -> dict[str, list[int]]:
-    """The slot of each source's blocks within one period: earliest deadline first among released blocks."""
-    waiting = sorted((0, s, 0) for s in slots)  # release, source, block
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    out: dict[str, list[int]] = {s: [] for s in slots}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * period // slots[source]), source, k))
-        _, source, k = heapq.heappop(ready)
-        out[source].append(slot)
-        if k + 1 < slots[source]:
-            heapq.heappush(waiting, ((k + 1) * period // slots[source], source, k + 1))
-    return out
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> list[tuple]:
-    """Rows (source, first_block, end_block, first_slot, slots): where each source's blocks go in each phase."""
-    left, done, start, out = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    left = {s: n for s, n in left.items() if n}
-    while left:
-        if len(left) > period:
-            raise ValueError(f"{len(left)} sources need a period of as many slots")
-        table = schedule(slots_of_period({s: weights[s] for s in left}, period), period)
-        # The phase ends with the last block of the source that runs out first.
-        end = min((n - 1) // len(table[s]) * period + table[s][(n - 1) % len(table[s])] + 1 for s, n in left.items())
-        for s in list(left):
-            used = end // period * len(table[s]) + sum(slot < end % period for slot in table[s])
-            out.append((s, done[s], done[s] + used, start, table[s]))
-            done[s] += used
-            left[s] -= used
-            if not left[s]:
-                del left[s]
-        start += end
-    return out
+class Schedule:
+    """The slot of every block, from each source's number of blocks and weight. All arithmetic is exact.
+
+    A source of weight 0 comes when the others are used up.
+    """
+
+    def __init__(self, blocks: dict[str, int], weights: dict[str, float]):
+        self.length = sum(blocks.values())
+        exact = {s: Fraction(str(weights[s])) for s in blocks}  # 0.1 is a tenth
+        unit = math.lcm(*(w.denominator for w in exact.values())) * max(1, self.length)
+        whole = {s: int(w * unit) or 1 for s, w in exact.items()}
+        # In the order in which they are used up.
+        self.sources = sorted(blocks, key=lambda s: (Fraction(blocks[s], whole[s]), s))
+        self.blocks = [blocks[s] for s in self.sources]
+        self.weights = [whole[s] for s in self.sources]
+        #: For each number of used-up sources: their blocks, and the weight of the others.
+        self.used = [0, *accumulate(self.blocks)]
+        self.active = [*accumulate(reversed(self.weights), initial=0)][::-1]
+        self.ends = [-(-self._point(i, n)[0] // self.weights[i]) for i, n in enumerate(self.blocks)]
+
+    def _point(self, i: int, k: int) -> tuple[int, int]:
+        """Where source i would have k blocks, times its weight; and how many sources are used up there."""
+        w = self.weights[i]
+        gone = bisect_right(range(len(self.blocks)), 0, key=lambda j: self.blocks[j] * w - k * self.weights[j])
+        return self.used[gone] * w + k * self.active[gone], gone
+
+    def release(self, i: int, k: int) -> int:
+        return self._point(i, k)[0] // self.weights[i]
+
+    def deadline(self, i: int, k: int) -> int:
+        return -(-self._point(i, k + 1)[0] // self.weights[i])
+
+    def progress(self, slot: int) -> list[tuple[int, bool]]:
+        """Each source's whole blocks before ``slot`` if all ran side by side, and whether it is within a block."""
+        gone = bisect_right(self.ends, slot)
+        parts = [divmod(w * (slot - self.used[gone]), self.active[gone]) for w in self.weights[gone:]]
+        return [(n, False) for n in self.blocks[:gone]] + [(k, rest > 0) for k, rest in parts]
+
+    def fill(self, first: int, end: int) -> Iterator[tuple[str, int, int]]:
+        """Source, block and slot for the slots from ``first`` to before ``end``."""
+        end = min(end, self.length)
+        if first >= end:
+            return
+        start = min(self.release(i, k) for i, (k, _) in enumerate(self.progress(first)) if k < self.blocks[i])
+        at = self.progress(start)
+        done = [k for k, _ in at]
+        for _, i in sorted((self.deadline(i, k), i) for i, (k, within) in enumerate(at) if within)[:start - sum(done)]:
+            done[i] += 1
+        waiting = [(self.release(i, k), i, k) for i, k in enumerate(done) if k < self.blocks[i]]
+        heapq.heapify(waiting)
+        ready: list[tuple[int, int, int]] = []
+        for slot in range(start, end):
+            while waiting and waiting[0][0] <= slot:
+                _, i, k = heapq.heappop(waiting)
+                heapq.heappush(ready, (self.deadline(i, k), i, k))
+            _, i, k = heapq.heappop(ready)
+            if slot >= first:
+                yield self.sources[i], k, slot
+            if k + 1 < self.blocks[i]:
+                heapq.heappush(waiting, (self.release(i, k + 1), i, k + 1))
+
+
+def place_blocks(spark: SparkSession, schedule: Schedule, stretch: int = STRETCH) -> DataFrame:
+    """The whole schedule as rows: source, block_no, slot."""
+    def fill(batches):
+        for batch in batches:
+            for first in batch["id"]:
+                yield pd.DataFrame(schedule.fill(int(first), int(first) + stretch), columns=["source", "block_no", "slot"])
+
+    tasks = max(1, -(-schedule.length // stretch))
+    return spark.range(0, schedule.length, stretch, tasks).mapInPandas(fill, "source string, block_no long, slot long")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, size: str = "char_length(text)",
-                block: int = BLOCK, period: int = PERIOD) -> DataFrame:
+                block: int = BLOCK, stretch: int = STRETCH) -> DataFrame:
     """``docs`` with two more columns, block_no (within the source) and slot: the mix is ascending slot.
 
     ``weights`` gives every source's target share; without it each source
@@ -102,19 +130,18 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     given = {"" if s is None else f"={s}": w for s, w in (weights or {}).items()}
     blocks = {s: n // block + 1 for s, n in totals.items()}
     shares = {s: given[s] if weights else max(1, n) ** 0.5 for s, n in totals.items()}
-    table = docs.sparkSession.createDataFrame(
-        phases(blocks, shares, period), "source string, first_block long, end_block long, first_slot long, "
-                                        "slots array<int>")
+    # Each part gets the slots of the blocks that it reaches into, so that documents need no further exchange.
+    reached = starts.select("source", "part", "start", F.explode(F.sequence(
+        F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("part_size")) / block))).alias("block_no"))
+    slots = (reached.join(place_blocks(docs.sparkSession, Schedule(blocks, shares), stretch), ["source", "block_no"])
+             .groupBy("source", "part", "start")
+             .agg(F.min("block_no").alias("first_block"),
+                  F.transform(F.array_sort(F.collect_list(F.struct("block_no", "slot"))), lambda b: b.slot).alias("slots")))
     within = Window.partitionBy("source", "part").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (rows.withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0)))
-              .join(starts.select("source", "part", "start"), ["source", "part"])
+              .join(slots, ["source", "part"])
               .withColumn("block_no", F.floor((F.col("start") + F.col("inner")) / block)))
-    due = F.col("block_no") - F.col("first_block")
-    n = F.size("slots")
-    slot = F.col("first_slot") + F.floor(due / n) * period + F.get("slots", (due % n).cast("int"))
-    # At most one row for each pair of sources.
-    placed = placed.join(F.broadcast(table), (placed.source == table.source) & (F.col("block_no") >= F.col("first_block"))
-                         & (F.col("block_no") < F.col("end_block")))
+    slot = F.get("slots", (F.col("block_no") - F.col("first_block")).cast("int"))
     kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("block_no", "slot")]
     return placed.select(*kept, "block_no", slot.alias("slot"))
 
