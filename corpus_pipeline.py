@@ -2,6 +2,8 @@
 
 Every stage takes (spark, docs, sf_dir), where docs is what the stage before
 it kept, and returns the documents to go on with; the last returns tokens.
+Files are not read back in the order in which they were written, so the mix is
+kept as a column: training takes the tokens by ascending slot.
 """
 
 from __future__ import annotations
@@ -29,15 +31,15 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put all documents in an order that interleaves the sources by weight."""
+    """Give all documents a slot in an order that interleaves the sources by weight."""
     return mixing.in_mixed_order(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, and its slot in the mix."""
     tokenizer = tokenizer_file("word_bpe_49k.json")
     words = lexicon.build_lexicon(docs, tokenizer, f"{new_run_dir(spark, 'lexicon')}/words.arrow")
-    return lexicon.encode_documents(docs, words, tokenizer)
+    return lexicon.encode_documents(docs, words, tokenizer, keep=("slot",))
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ticketlens.llm import (
     licenses, lexicon, line_quality, mixing, packed_ints, repeats, shingle_sketch, simhash, token_files, url_filter,
     weak_labels)
@@ -189,7 +190,9 @@ def test_mix_keeps_all_rows(docs, empty):
     mixed = mixing.mix_sources(docs, block=500, stretch=7)
     assert mixed.count() == docs.count() and set(mixed.columns) == {*docs.columns, "block_no"}
     assert mixed.where("slot is null").isEmpty() and mixing.mix_sources(empty).isEmpty()
-    assert mixing.in_mixed_order(docs).exceptAll(docs).isEmpty()
+    ordered = mixing.in_mixed_order(docs)
+    assert ordered.columns == [*[c for c in docs.columns if c != "slot"], "slot"]
+    assert ordered.drop("slot").exceptAll(docs.drop("slot")).isEmpty() and ordered.count() == docs.count()
 
 
 @pytest.mark.parametrize("weights", [
@@ -207,6 +210,18 @@ def test_mix_stays_within_a_block_of_the_weights(weights):
     assert n == 19_000
 
 
+def test_tokens_keep_the_mix_when_read_again(spark, scratch_dir):
+    rows = [(i, f"{WORDS[i % 10]} " * 20_000, f"s{min(i % 7, 2)}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    expected = {r.doc_id: r.slot for r in mixing.mix_sources(docs).select("doc_id", "slot").collect()}
+    for stage in (corpus_pipeline.mix_sources, corpus_pipeline.encode):
+        folder = f"{scratch_dir}/{stage.__name__}"
+        stage(spark, docs, scratch_dir).repartition(6).write.parquet(folder)
+        docs = spark.read.parquet(folder)
+    assert len(set(expected.values())) > 20 and docs.where("size(ids) = 0").isEmpty()
+    assert {r.doc_id: r.slot for r in docs.collect()} == expected
+
+
 def test_mix_is_the_same_in_stretches():
     rng = random.Random(8)
     for sources in (1, 2, 9, 1500):

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from ticketlens.llm.batches import Remembered, map_file, text_slices, texts, token_ids, write_file
@@ -231,8 +232,8 @@ class LexiconTokenizer:
         return " ".join([t for t in map(self.tokens.get, ids) if t is not None])
 
 
-def encode_documents(docs: DataFrame, lexicon_path: str, tokenizer_path: str) -> DataFrame:
-    """Each document's token ids: doc_id, ids (array of int).
+def encode_documents(docs: DataFrame, lexicon_path: str, tokenizer_path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each document's token ids: doc_id, the columns named in ``keep``, ids (array of int).
 
     A null or empty text has no ids; rows are neither merged nor dropped, and
     other columns are ignored.
@@ -243,9 +244,12 @@ def encode_documents(docs: DataFrame, lexicon_path: str, tokenizer_path: str) ->
         for piece in text_slices(batches, "text"):
             coded = tokenizer.encode(texts(piece, "text"))
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id").cast(pa.int64()), pa.array(coded, pa.list_(pa.int32()))], ["doc_id", "ids"])
+                [piece.column("doc_id").cast(pa.int64()), *map(piece.column, keep), pa.array(coded, pa.list_(pa.int32()))],
+                ["doc_id", *keep, "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    schema = StructType([StructField("doc_id", LongType()), *[StructField(c, docs.schema[c].dataType) for c in keep],
+                         StructField("ids", ArrayType(IntegerType()))])
+    return docs.select("doc_id", *keep, "text").mapInArrow(encode, schema)
 
 
 def token_digests(docs: DataFrame, lexicon_path: str, tokenizer_path: str) -> DataFrame:

@@ -147,10 +147,14 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """``docs``, all rows and columns, in the order of the mix: partitions and their rows ascend by slot."""
+    """``docs``, all rows and columns, and each one's slot: partitions and their rows ascend by slot.
+
+    Files written from this are not read back in that order; sort by slot where it matters.
+    """
     rows = docs.select(F.struct("*").alias("all"), "doc_id", "source", F.char_length("text").alias("size"))
     order = ["slot", F.xxhash64("doc_id")]
-    return mix_sources(rows, weights, "size").repartitionByRange(*order).sortWithinPartitions(*order).select("all.*")
+    mixed = mix_sources(rows, weights, "size").repartitionByRange(*order).sortWithinPartitions(*order)
+    return mixed.select(*[F.col("all").getField(c).alias(c) for c in docs.columns if c != "slot"], "slot")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
