@@ -291,3 +291,15 @@ def test_licence_notices(spark, docs, empty):
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string, license int"))
     assert {(r.doc_id, r.license, r.likeness) for r in found.collect()} == {(1, "MIT", 1.0), (5, "MIT", 1.0)}
     assert licenses.find_licenses(docs).isEmpty() and licenses.find_licenses(empty).isEmpty()
+
+
+def test_licence_notices_within_other_text(spark):
+    gpl = next(text for name, text in licenses.NOTICES if text.startswith("This program is free"))
+    words = f"Frobnicate, a tool for tests. {gpl} It comes without any warranty. See the file for details.".split()
+    header = "\n#\n".join("# " + " ".join(words[i:i + 9]) for i in range(0, len(words), 9))
+    line = ("We wrote all of this over one long summer by the sea. This work is licensed under the GNU General Public "
+            "License, version 3. Please send us your thoughts on the text and on the pictures in it.")
+    apache = next(text for _, text in licenses.NOTICES if "(the" in text)
+    rows = [(1, header + "\nimport os"), (2, line), (3, f"{apache} {apache}"), (4, "of the " * 5000 + "license version")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(1, "GPL-3.0", 1.0, 1), (2, "GPL-3.0", 1.0, 1), (3, "Apache-2.0", 1.0, 2)}

@@ -1,16 +1,18 @@
 """Licence notices in documents, found by likeness to known notices.
 
-Lines and paragraphs are normalised to lower-case words and compared with each
-notice by the Dice coefficient of their word pairs: twice the shared pairs
-over both counts. A likeness of at least t needs both counts to lie within a
-factor of t / (2 - t), so most notices drop out by size alone. It also needs so
-many shared pairs that a few marker words of each notice cannot all be missing;
-documents and lines without any marker are left out before pairs are formed.
+Texts are taken as lower-case words, whatever lines, comment marks or sentences
+they stand in. Any run of words is compared with each notice by the Dice
+coefficient of their word pairs: twice the shared pairs over both counts. A
+likeness of at least t needs a share of t / (2 - t) of the notice's pairs, so
+only runs that begin and end with a shared pair, and have that many close
+together, are compared. A few marker words of each notice cannot all be missing
+either; documents without any marker are left out before pairs are formed.
 Everything here is built from Spark SQL functions.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,10 +71,45 @@ def marker_words(text: str, least: float) -> set[str]:
     return chosen
 
 
-def _pairs(words: Column) -> Column:
-    both = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
-                      lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(both)
+def _alike(pairs: Column, hits: Column, notice: list[str], least: float) -> Column:
+    """Runs of ``pairs`` as like the notice as ``least``: start, end, likeness. ``hits`` has the places of known pairs."""
+    need = max(1, math.ceil(len(notice) * least / (2 - least) - 1e-9))
+    longest = int(len(notice) * (2 / least - 1) + 1e-9)
+    known = F.array(*map(F.lit, notice))
+    # Pairs that a run repeats count once, so it may be longer than its distinct pairs.
+    reach = 2 * longest
+    at = F.transform(F.filter(hits, lambda h: h.pair.isin(notice)), lambda h: h.place)
+
+    def compared(start: Column, end: Column) -> Column:
+        run = F.array_distinct(F.slice(pairs, start, end - start + 1))
+        likeness = 2 * F.size(F.array_intersect(run, known)) / (F.size(run) + len(notice))
+        return F.struct(start.alias("start"), end.alias("end"), likeness.alias("likeness"))
+
+    def from_start(start: Column, i: Column, at: Column) -> Column:
+        ends = F.filter(F.slice(at, i + need, reach), lambda end: end - start < reach)
+        # Text that repeats a few known pairs is left out at once.
+        enough = F.filter(F.array(ends), lambda ends: (F.size(ends) > 0) & (
+            F.size(F.array_intersect(F.slice(pairs, start, reach), known)) >= need))
+        runs = F.flatten(F.transform(enough, lambda ends: F.transform(ends, lambda end: compared(start, end))))
+        return F.filter(runs, lambda run: run.likeness >= least)
+
+    # As an array of one, the places are found once and not again for each start.
+    return F.flatten(F.flatten(F.transform(F.array(at), lambda at: F.transform(at, lambda s, i: from_start(s, i, at)))))
+
+
+def _places(runs: Column) -> Column:
+    """The best likeness and the number of places; of runs that overlap, the best counts."""
+    def add(found: Column, run: Column) -> Column:
+        apart = run.start > found.end
+        better = (run.likeness > found.last) | ((run.likeness == found.last) & (run.end > found.end))
+        return F.struct(F.when(apart | better, run.end).otherwise(found.end).alias("end"),
+                        F.when(apart | better, run.likeness).otherwise(found.last).alias("last"),
+                        F.greatest(found.likeness, run.likeness).alias("likeness"),
+                        (found.n + apart.cast("long")).alias("n"))
+
+    none = F.struct(F.lit(0).alias("end"), F.lit(0.0).alias("last"), F.lit(0.0).alias("likeness"),
+                    F.lit(0).cast("long").alias("n"))
+    return F.aggregate(F.array_sort(runs), none, add)
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, least: float = LIKENESS) -> DataFrame:
@@ -85,33 +122,23 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     notices = notices or NOTICES
     known = [(name, word_pairs(text)) for name, text in notices]
     markers = sorted(set().union(*(marker_words(text, least) for _, text in notices)))
-    factor = least / (2 - least)
-    small, large = min(len(p) for _, p in known) * factor, max(len(p) for _, p in known) / factor
-
-    def words(text: Column) -> Column:
-        return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-
-    def marked(found: Column) -> Column:
-        return F.exists(found, lambda w: w.isin(markers))
-
-    lines, paragraphs = F.split("text", "\n"), F.split("text", r"\n[ \t\r]*\n")
-    # A line that is a paragraph by itself is looked at once.
-    places = F.concat(lines, F.filter(paragraphs, lambda p: F.contains(p, F.lit("\n"))))
-    units = docs.where(marked(words(F.col("text")))).select("doc_id", F.explode(places).alias("unit"))
-    units = units.select("doc_id", F.filter(words(F.col("unit")), lambda w: w != "").alias("words"))
-    # Repeated pairs only lower the number of distinct ones, so the lower bound holds for words too.
-    units = units.where((F.size("words") > max(1, small)) & marked(F.col("words")))
-    units = units.select("doc_id", _pairs(F.col("words")).alias("pairs"))
-    units = units.where(F.size("pairs").between(small, large))
-    n = F.size("pairs")
+    every = sorted(set().union(*(pairs for _, pairs in known)))
+    words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
+    marked = docs.where(F.exists(words, lambda w: w.isin(markers)))
+    # Exploding arrays of one keeps the optimizer from forming words and pairs again for each use.
+    marked = marked.select("doc_id", F.explode(F.array(F.filter(words, lambda w: w != ""))).alias("words"))
+    following = F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b))  # null after the last word
+    paired = marked.select("doc_id", F.explode(F.array(pairs)).alias("pairs"))
+    places = F.transform("pairs", lambda p, i: F.when(p.isin(every), F.struct((i + 1).alias("place"), p.alias("pair"))))
+    hits = paired.select("doc_id", "pairs", F.explode(F.array(F.filter(places, lambda h: h.isNotNull()))).alias("hits"))
     found = []
-    for name, pairs in known:
-        shared = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        likeness = F.when(n.between(len(pairs) * factor, len(pairs) / factor), 2 * shared / (n + len(pairs)))
-        found.append(F.struct(F.lit(name).alias("license"), likeness.alias("likeness")))
-    hits = units.select("doc_id", F.explode(F.filter(F.array(*found), lambda x: x.likeness >= least)).alias("hit"))
-    return hits.groupBy("doc_id", "hit.license").agg(F.max("hit.likeness").alias("likeness"),
-                                                     F.count("*").alias("n_places"))
+    for name in sorted({name for name, _ in known}):
+        runs = F.concat(*[_alike(F.col("pairs"), F.col("hits"), p, least) for other, p in known if other == name])
+        found.append(F.struct(F.lit(name).alias("license"), _places(runs).alias("found")))
+    rows = hits.where(F.size("hits") > 0).select("doc_id", F.explode(F.array(*found)).alias("hit"))
+    return (rows.where("hit.found.n > 0").groupBy("doc_id", "hit.license")
+            .agg(F.max("hit.found.likeness").alias("likeness"), F.sum("hit.found.n").alias("n_places")))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
