@@ -252,6 +252,17 @@ def test_url_rules_and_models(spark):
     assert untrained.scores(["any"]).tolist() == [0]
 
 
+def test_url_model_knows_both_kinds_without_unwanted_pages(spark):
+    hosts = ["downloads.example.com", "alphabets.example.com", "pokerface-records.example.com", "news.example.com"]
+    pages = [(i, f"https://{hosts[i % 4]}/en/page-{i}") for i in range(2000)]
+    new = [(-1, "https://royal-casinobonus.com/free-slots"), (-2, "https://cheap-viagra-online.net/buy-pills")]
+    table = spark.createDataFrame(pages, "page_id long, url string")
+    known = url_filter.known_urls(table)
+    assert known.where("url like '%.example.com/%' and not accepted").isEmpty()
+    judged = url_filter.judge_urls(spark.createDataFrame(pages + new, table.schema), [], url_filter.fit_url_model(known))
+    assert {r.page_id for r in judged.where("verdict = 'block'").collect()} == {-1, -2}
+
+
 PROSE = [a + b for a in ("river", "stone", "cloud", "green", "slow") for b in ("s", "ly", "ing", "side", "ward", "fall")]
 
 

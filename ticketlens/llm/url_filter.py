@@ -30,8 +30,37 @@ HELD_OUT = 5
 
 #: Host rules: (host and path, verdict). A rule fits subdomains too.
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
-#: Words in host names that mark known unwanted sites, from which the rejected URLs' model learns.
-UNWANTED = ["adult", "ads", "bets", "casino", "pills", "spam"]
+#: Whole words of host names that hardly any other site has, by the kinds of sites that web corpora usually leave out.
+UNWANTED = {
+    "adult": ["porn", "porno", "xxx", "hentai", "milf", "nudes", "camgirls", "escorts", "erotic", "sexcam"],
+    "gambling": ["casino", "casinos", "poker", "roulette", "jackpot", "blackjack", "sportsbook", "betting", "slots"],
+    "medicines": ["viagra", "cialis", "levitra", "tramadol", "xanax", "pills", "steroids"],
+    "pirated copies": ["warez", "torrents", "keygen", "nulled", "cracked", "putlocker"],
+    "dubious offers": ["payday", "replicas", "followers", "clickbait", "popunder", "adserver"],
+}
+#: Words of ordinary sites, for the examples of accepted URLs.
+ORDINARY = ["library", "museum", "school", "garden", "weather", "science", "history", "cooking", "travel", "music",
+            "hospital", "journal", "village", "theatre", "football", "software", "recipes", "university", "railway", "books"]
+
+
+def example_urls() -> list[tuple[str, bool]]:
+    """URLs (host and path) of both kinds with whether they are accepted, composed of typical words; no real site is meant.
+
+    Both kinds have the same endings, so that these make no difference.
+    """
+    unwanted = [w for words in UNWANTED.values() for w in words]
+    ends = ["com", "net", "org", "info"]
+    rejected = [f"{lead}{word}.{end}/{path}" for word in unwanted for end, lead, path in zip(
+        ends, ["best-", "free", "www.", "online-"], ["", f"free-{word}", "bonus/signup", f"cheap/{word}-online.html"])]
+    accepted = [f"{lead}{word}.{end}/{path}" for word in ORDINARY for end, lead, path in zip(
+        ends, ["the-", "city", "www.", "our-"], ["", f"about-{word}", "news/archive", f"guide/{word}-today.html"])]
+    return [(u, False) for u in rejected] + [(u, True) for u in accepted]
+
+
+def is_unwanted(host: Column) -> Column:
+    """Whether one of the host's words, between dots, hyphens and digits, marks an unwanted site."""
+    words = [F.lit(w) for kind in UNWANTED.values() for w in kind]
+    return F.arrays_overlap(F.split(host, r"[-._0-9]+"), F.array(*words))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -167,11 +196,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], model: UrlModel)
     return scored.select("page_id", "host", "path", "rule", F.coalesce("says", own).alias("verdict"), "score")
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Judge every page's URL; hosts with unwanted words teach the model what to reject."""
-    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+def known_urls(pages: DataFrame) -> DataFrame:
+    """URLs to learn from (url, accepted): all pages, judged by the words of their hosts, and examples of both kinds."""
     host, path = host_and_path(F.col("url"))
     parts = pages.select(host.alias("host"), path.alias("path"))
-    known = parts.select(F.concat("host", "path").alias("url"),
-                         (~F.col("host").rlike("|".join(UNWANTED))).alias("accepted"))
-    return judge_urls(pages, RULES, fit_url_model(known))
+    known = parts.select(F.concat("host", "path").alias("url"), (~is_unwanted(F.col("host"))).alias("accepted"))
+    return known.union(pages.sparkSession.createDataFrame(example_urls(), "url string, accepted boolean"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge every page's URL by the rules and by a model learnt from all pages and from examples."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    return judge_urls(pages, RULES, fit_url_model(known_urls(pages)))
