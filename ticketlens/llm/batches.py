@@ -9,11 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Spark runs a task on every core; threads of the tokenizer would only add memory.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def text_slices(batches, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut ``batches`` into pieces whose ``column`` holds about ``size`` bytes of text.
 
