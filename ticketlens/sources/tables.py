@@ -8,7 +8,7 @@ matching types, and Catalyst pushes predicates through them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +45,8 @@ def conform(df: DataFrame, schema: T.StructType, spark: SparkSession | None = No
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``<base>/<name>.parquet`` with its declared schema."""
-    return conform(spark.read.parquet(table_path(base, name)), schemas.TABLES[name], spark)
+    """Read table ``name`` of ``base``, a folder or catalog schema, with its declared schema."""
+    return getattr(load_tables(spark, base), name)
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,17 +63,30 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
 
 @dataclass
 class Tables:
-    """Lazy handles to every input table under one folder."""
+    """Lazy handles to every input table of one folder or catalog schema."""
 
     spark: SparkSession
     base: str
+    sources: dict[str, str] = field(default_factory=dict)
+
+    def raw(self, name: str) -> DataFrame:
+        """Table ``name`` as it is stored."""
+        source = self.sources.get(name)
+        if source is None:
+            source = table_path(self.base, name) if "/" in self.base else f"{self.base}.{name}"
+        return self.spark.read.parquet(source) if "/" in source else self.spark.table(source)
 
     def __getattr__(self, name: str) -> DataFrame:
+        """Table ``name`` with its declared schema."""
         if name in schemas.TABLES:
-            return read_table(self.spark, self.base, name)
+            return conform(self.raw(name), schemas.TABLES[name], self.spark)
         raise AttributeError(name)
 
 
-def load_tables(spark: SparkSession, base: str) -> Tables:
-    """Handles to every table stored as ``<base>/<name>.parquet``."""
-    return Tables(spark, base)
+def load_tables(spark: SparkSession, base: str, sources: dict[str, str] | None = None) -> Tables:
+    """Handles to every table of ``base``: a folder with ``<name>.parquet`` files, or a schema of Spark's catalog.
+
+    ``sources`` gives single tables a path or catalog name of their own. What
+    has a slash is a path, all else a catalog name.
+    """
+    return Tables(spark, base, sources or {})
