@@ -2,9 +2,10 @@
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from sample_folders import data_dir
 from pyspark.sql import functions as F
@@ -61,11 +62,15 @@ def test_each_event_sits_in_its_nearest_cluster(spark):
     curve = sales.sales_curve_per_event(t.bookings, t.event_catalog)
     out = curves.event_curve_clusters(curve, t.event_catalog, as_of=AS_OF, k=3).collect()
     assert out
-    assert all(r.distance >= 0 for r in out)
-    sizes = defaultdict(int)
-    for r in out:
-        sizes[r.cluster] += 1
+    sizes = Counter(r.cluster for r in out)
     assert all(sizes[r.cluster] == r.cluster_events for r in out)
+    shapes = {r.event_id: np.array(r.shape[::10]) for r in curves.curve_shapes(curve).collect()}
+    centres = {c: np.mean([shapes[r.event_id] for r in out if r.cluster == c], axis=0) for c in sizes}
+    for r in out:
+        distances = {c: np.linalg.norm(shapes[r.event_id] - centre) for c, centre in centres.items()}
+        # The centres here are those of the final clusters, a last small step after the assignment.
+        assert distances[r.cluster] <= min(distances.values()) + 0.05
+        assert abs(r.distance - distances[r.cluster]) < 0.05
 
 
 def test_forecast_beats_sales_so_far_on_held_out_events(spark):

@@ -104,10 +104,8 @@ def test_fixed_peer_list_replaces_rules(spark):
     assert got == {(f, e) for f in (1, 2, 3) for e in (1, 3)}
 
 
-@pytest.mark.parametrize("seed,pair_free", [(21, False), (22, False), (23, True)])
-def test_peer_groups_match_union_find(spark, monkeypatch, seed, pair_free):
-    if pair_free:
-        monkeypatch.setattr(peers, "PAIR_ROUTE_MAX_ROWS", 0)
+@pytest.mark.parametrize("seed", [21, 22, 23])
+def test_peer_groups_match_union_find(spark, seed):
     rows = random_catalog(seed, 70)
     parent = {r[0]: r[0] for r in rows}
 

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from ticketlens import schemas
 from ticketlens.plans import reports
 from ticketlens.operators import (
-    audience, curves, funnels, graph, headers, payments, peers, quality, sales, segments, sketches)
+    acceptance, audience, clashes, cleaning, curves, demand, editions, funnels, graph, headers, payments, peers, quality,
+    rollups, sales, segments, sketches)
 from ticketlens.session import new_run_dir
 from ticketlens.sources import load_tables
 from ticketlens.streaming import bookings as bookings_streams
@@ -446,3 +447,65 @@ def price_band_sensitivity(spark: SparkSession, base: str) -> DataFrame:
     """Per subcategory and band (5% to 50%), events with comparable events and their mean count."""
     t = load_tables(spark, base)
     return peers.price_band_sensitivity(t.event_catalog, as_of=AS_OF)
+
+
+def presale_demand_range(spark: SparkSession, base: str) -> DataFrame:
+    """Per event, the purchases to expect before its sales open, with a range that holds for four events in five."""
+    t = load_tables(spark, base)
+    return demand.presale_demand_range(sales.sales_curve_per_event(t.bookings, t.event_catalog), t.event_catalog,
+                                       as_of=AS_OF)
+
+
+def date_clashes(spark: SparkSession, base: str) -> DataFrame:
+    """Per event, how many others compete for its city's audience within a week of its date."""
+    return clashes.date_clashes(load_tables(spark, base).event_catalog)
+
+
+def monthly_sales_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases per local month by subcategory and state, with subtotals and the year before."""
+    t = load_tables(spark, base)
+    return rollups.monthly_sales_rollup(t.bookings, t.event_catalog)
+
+
+def bookings_clean_load(spark: SparkSession, base: str) -> DataFrame:
+    """Write one row per purchase in its latest version, and unusable rows apart; returns the purchases."""
+    t = load_tables(spark, base)
+    clean, _ = cleaning.load_clean_bookings(t.bookings, t.event_catalog, f"{new_run_dir(spark, 'clean-bookings')}/rows")
+    return clean
+
+
+def catalog_label_cleanup(spark: SparkSession, base: str) -> DataFrame:
+    """Write the catalog with one spelling per subcategory; returns each event's comparable events before and after."""
+    catalog = load_tables(spark, base).event_catalog
+    path = f"{new_run_dir(spark, 'clean-catalog')}/event_catalog.parquet"
+    cleaning.clean_labels(catalog).write.parquet(path)
+    return cleaning.label_cleanup_report(catalog, spark.read.parquet(path), band=BAND, as_of=AS_OF)
+
+
+def extract_acceptance_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per table of a fresh extract: repeats, gaps, conflicting keys and rows of no known event."""
+    return reports.extract_acceptance_report(load_tables(spark, base), new_run_dir(spark, "acceptance"))
+
+
+def edition_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Per event that continues a series, its sales against the previous edition's by the same day."""
+    t = load_tables(spark, base)
+    return editions.edition_growth(sales.sales_curve_per_event(t.bookings, t.event_catalog), t.event_catalog, as_of=AS_OF)
+
+
+def on_sale_watch_report(spark: SparkSession, base: str) -> DataFrame:
+    """Events on sale, slowest sellers first, against matched peers and against the configured list."""
+    return reports.on_sale_watch_report(load_tables(spark, base), new_run_dir(spark, "on-sale-watch"), FIXED_PEER_IDS,
+                                        band=BAND, as_of=AS_OF)
+
+
+def source_dropoff_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Per event, where visitors from each of its top five source/media leave the purchase funnel."""
+    return funnels.with_dropoff_and_reach(top_segment_funnels(spark, base), ["focal_id", "rank"]).select(
+        "focal_id", "rank", "segment", "stage", "stage_no", "pageviews", "dropoff", "reach_pct")
+
+
+def funnel_vs_peers(spark: SparkSession, base: str) -> DataFrame:
+    """Each event's purchase funnel beside the summed funnel of its comparable events."""
+    t = load_tables(spark, base)
+    return funnels.funnel_vs_peers(t.funnel_pageviews, t.event_catalog, band=BAND, as_of=AS_OF)

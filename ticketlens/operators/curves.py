@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.timefns import LOCAL_TZ, local_days_between
-from ticketlens.operators.peers import DEFAULT_BAND, as_of_column, pool_over_peers
-from ticketlens.operators.sales import HORIZON
+from ticketlens.operators.peers import DEFAULT_BAND, as_of_column
+from ticketlens.operators.sales import HORIZON, pooled_peer_facts
 from ticketlens.session import materialize
 
 # Day ranges whose curve sums give the cheap lower bound on distances.
@@ -193,7 +193,7 @@ def event_curve_clusters(curve: DataFrame, catalog: DataFrame, as_of=None, k: in
 
 
 def final_sales_forecast(curve: DataFrame, catalog: DataFrame, as_of, band=DEFAULT_BAND, tz: str = LOCAL_TZ,
-                         horizon: int = HORIZON) -> DataFrame:
+                         horizon: int = HORIZON, peer_ids=None) -> DataFrame:
     """Forecast each on-sale event's purchases by the end of the window.
 
     For an event on sale at ``as_of`` (opened before it, not yet started),
@@ -201,11 +201,13 @@ def final_sales_forecast(curve: DataFrame, catalog: DataFrame, as_of, band=DEFAU
     opening estimates how far along it is; purchases so far divided by that
     share is the forecast. Without peer sales by that day the pooled curve
     of finished events of its subcategory is used, and without either the
-    forecast is the purchases so far.
+    forecast is the purchases so far. ``peer_ids`` replaces the matched peers
+    by a fixed list of events.
 
     Columns: focal_id, day_now, own_purchases, completion, forecast_purchases, method.
     """
     cut = as_of_column(as_of)
+    curve = materialize(curve)
     anchor = F.coalesce("first_booking_intended_at", "created_at")
     on_sale = (catalog.where((anchor < cut) & (cut <= F.col("started_at")))
                .select(F.col("event_id").alias("focal_id"), "subcategory",
@@ -214,7 +216,7 @@ def final_sales_forecast(curve: DataFrame, catalog: DataFrame, as_of, band=DEFAU
     own = (curve.join(on_sale.withColumnRenamed("focal_id", "event_id"), "event_id")
            .where(F.col("days_on_sale") <= F.col("day_now"))
            .groupBy(F.col("event_id").alias("focal_id")).agg(F.sum("purchases").alias("own_purchases")))
-    pooled = pool_over_peers(catalog, curve, ["days_on_sale"], ["purchases"], focal, band, as_of)
+    pooled = pooled_peer_facts(catalog, curve, ["days_on_sale"], ["purchases"], focal, band, as_of, peer_ids)
     peer = (pooled.join(on_sale.select("focal_id", "day_now"), "focal_id")
             .groupBy("focal_id")
             .agg(F.sum(F.when(F.col("days_on_sale") <= F.col("day_now"), F.col("purchases"))).alias("peer_now"),
@@ -284,7 +286,8 @@ where rank <= 5
 
 
 def forecast_backtest(curve: DataFrame, catalog: DataFrame, as_of=None, band=DEFAULT_BAND,
-                      cut_days: tuple[int, ...] = (30, 60, 90, 180), horizon: int = HORIZON) -> DataFrame:
+                      cut_days: tuple[int, ...] = (30, 60, 90, 180), horizon: int = HORIZON,
+                      peer_ids=None) -> DataFrame:
     """How well the day-180 forecast would have done on finished events, cut at several days.
 
     For each finished event with window sales and each cut day d, the
@@ -297,6 +300,7 @@ def forecast_backtest(curve: DataFrame, catalog: DataFrame, as_of=None, band=DEF
     actual_purchases, abs_error, method.
     """
     cut = as_of_column(as_of)
+    curve = materialize(curve)
     finished = catalog.where(F.col("ended_at") < cut).select("event_id", "subcategory")
     totals = (curve.join(finished, "event_id").groupBy("event_id", "subcategory")
               .agg(F.sum("purchases").alias("actual")))
@@ -305,7 +309,7 @@ def forecast_backtest(curve: DataFrame, catalog: DataFrame, as_of=None, band=DEF
     own = (cuts.join(curve, "event_id").where(F.col("days_on_sale") <= F.col("cut_day"))
            .groupBy("event_id", "cut_day").agg(F.sum("purchases").alias("own_now")))
     focal = totals.select(F.col("event_id").alias("focal_id"))
-    pooled = pool_over_peers(catalog, curve, ["days_on_sale"], ["purchases"], focal, band, as_of)
+    pooled = pooled_peer_facts(catalog, curve, ["days_on_sale"], ["purchases"], focal, band, as_of, peer_ids)
     peer = (pooled.join(cuts.select(F.col("event_id").alias("focal_id"), "cut_day"), "focal_id")
             .groupBy(F.col("focal_id").alias("event_id"), "cut_day")
             .agg(F.sum(F.when(F.col("days_on_sale") <= F.col("cut_day"), F.col("purchases"))).alias("peer_now"),

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ticketlens.functions.formatting import fixed_round, safe_ratio_pct
 from ticketlens.functions.labels import MEDIUM_LABELS, SOURCE_MEDIUM_LABELS, relabel
 from ticketlens.functions.stages import DEFAULT_HOST, stage_array, stage_name, stage_no
-from ticketlens.operators.peers import focal_events
+from ticketlens.operators.peers import DEFAULT_BAND, SIMILAR_EVENTS_SQL, focal_events
+from ticketlens.operators.sales import cohort_compare, own_facts, pooled_peer_facts
+from ticketlens.session import materialize
 
 DIFF_SERIES = "Diferencia con etapa anterior"
 CURRENT_SERIES = "Etapa actual"
@@ -133,6 +135,22 @@ def with_dropoff_and_reach(stages: DataFrame, keys: list[str]) -> DataFrame:
     return stage_reach(out, keys)
 
 
+def funnel_vs_peers(funnel_pageviews: DataFrame, catalog: DataFrame, focal: DataFrame | None = None, band=DEFAULT_BAND,
+                    as_of=None, host: str = DEFAULT_HOST, peer_ids=None) -> DataFrame:
+    """Each focal event's funnel beside the summed funnel of its comparable events, with each stage's reach.
+
+    Every event brings its whole site's traffic. Events without peers have
+    their own rows only. Columns: focal_id, cohort, stage, stage_no,
+    pageviews, reach_pct.
+    """
+    stages = funnel_overall(funnel_pageviews, catalog, None, host).withColumnRenamed("focal_id", "event_id")
+    stages = materialize(stages.select("event_id", "stage", "stage_no", "pageviews"))
+    keys = ["stage", "stage_no"]
+    pooled = pooled_peer_facts(catalog, stages, keys, ["pageviews"], focal, band, as_of, peer_ids)
+    both = cohort_compare(own_facts(catalog, stages, focal), pooled, keys, ["pageviews"])
+    return stage_reach(both, ["focal_id", "cohort"])
+
+
 def medium_conversion_overall(funnel_medium: DataFrame, host: str = DEFAULT_HOST,
                               labels: dict = MEDIUM_LABELS) -> DataFrame:
     """Landing views, purchase views and conversion per relabelled medium across all sites."""
@@ -310,3 +328,17 @@ r as (
 )
 select subcategory, rank, event_id, visitors, sales, conversion_pct from r where rank <= 10
 """
+
+FUNNEL_VS_PEERS_SQL = f"""
+with o as ({FUNNEL_OVERALL_SQL}), pairs as ({SIMILAR_EVENTS_SQL}),
+both_cohorts as (
+  select focal_id, 'Este evento' as cohort, stage, stage_no, pageviews from o
+  union all
+  select p.focal_id, 'Similares', o.stage, o.stage_no, cast(sum(o.pageviews) as bigint)
+  from pairs p join o on o.focal_id = p.event_id group by all
+),
+q as (select *, max(pageviews) filter (where stage_no = 1) over (partition by focal_id, cohort) as inicio from both_cohorts)
+select focal_id, cohort, stage, stage_no, pageviews,
+       case when inicio = 0 then null else cast(printf('%.1f', 100 * pageviews / inicio) as double) end as reach_pct
+from q
+"""

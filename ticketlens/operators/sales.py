@@ -14,6 +14,7 @@ from ticketlens.functions.labels import OWN_COHORT, PEER_COHORT
 from ticketlens.functions.timefns import LOCAL_TZ, local_date, local_days_between
 from ticketlens.operators.peers import (
     DEFAULT_BAND, as_of_column, fixed_peer_members, focal_events, pool_over_members, pool_over_peers)
+from ticketlens.operators.ranking import number_rows
 from ticketlens.session import materialize
 
 HORIZON = 180
@@ -48,14 +49,12 @@ def sales_curve_per_event(bookings: DataFrame, catalog: DataFrame, tz: str = LOC
                           horizon: int = HORIZON) -> DataFrame:
     """Purchases per event and local day since opening (days 0..horizon), not cumulative.
 
-    The day window is applied after counting, so each row's local day is
-    computed once (a filter below the count would evaluate it again).
     Columns: event_id, days_on_sale, purchases.
     """
-    return (_days_rows(bookings, catalog, tz)
-            .groupBy("event_id", "days_on_sale")
-            .agg(F.count(F.lit(1)).alias("purchases"))
-            .where(F.col("days_on_sale").between(0, horizon)))
+    # A filter on the day would be moved below the count, where each row's local day is computed anew for every use.
+    inside = F.when(F.col("days_on_sale").between(0, horizon), 1)
+    return (_days_rows(bookings, catalog, tz).groupBy("event_id", "days_on_sale")
+            .agg(F.count(inside).alias("purchases")).where("purchases > 0"))
 
 
 def cohort_compare(own: DataFrame, pooled: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
@@ -134,33 +133,82 @@ def event_sales_days_to_half(curve: DataFrame) -> DataFrame:
                  F.min(F.when(10 * F.col("cum") >= 9 * F.col("total"), F.col("days_on_sale"))).alias("day_ninety")))
 
 
-def on_sale_pace_vs_peers(bookings: DataFrame, catalog: DataFrame, as_of, band=DEFAULT_BAND,
-                          tz: str = LOCAL_TZ, horizon: int = HORIZON, curve: DataFrame | None = None) -> DataFrame:
-    """For events on sale at ``as_of``: sales so far against what peers had sold by the same day.
+def configured_pace(on_sale: DataFrame, curve: DataFrame, catalog: DataFrame, peer_ids, horizon: int) -> DataFrame:
+    """``on_sale`` (focal_id, day_now) with what a fixed list of events had sold by day_now and in all.
 
-    Columns: focal_id, day_now, own_purchases, peers, peer_purchases.
+    The list is summed once, day by day, whatever the number of focal events.
     """
+    listed = catalog.where(F.col("event_id").isin(sorted({int(i) for i in peer_ids}))).select("event_id")
+    sold = curve.join(listed, "event_id", "left_semi").select("days_on_sale", "purchases")
+    # The list's curve has one row per day of the window, so it is summed in one place.
+    until = F.explode(F.sequence(F.col("days_on_sale"), F.lit(horizon).cast("long")))
+    by_day = sold.select(until.alias("day_now"), "purchases").groupBy("day_now").agg(F.sum("purchases").alias("peer_purchases"))
+    total = sold.agg(F.sum("purchases")).first()[0]
+    return on_sale.join(by_day, "day_now", "left").withColumns({"peers": F.lit(listed.count()), "peer_total": F.lit(total or 0)})
+
+
+def pace_vs_peers(curve: DataFrame, catalog: DataFrame, as_of, band=DEFAULT_BAND, tz: str = LOCAL_TZ,
+                  horizon: int = HORIZON, peer_ids=None) -> DataFrame:
+    """``on_sale_pace_vs_peers`` from a daily curve, with peer_total: the peers' sales in the whole window."""
     cut = as_of_column(as_of)
-    curve = materialize(curve if curve is not None else sales_curve_per_event(bookings, catalog, tz, horizon))
+    curve = materialize(curve)
     anchor = F.coalesce("first_booking_intended_at", "created_at")
     on_sale = (catalog.where((anchor < cut) & (cut <= F.col("started_at")))
                .select(F.col("event_id").alias("focal_id"),
                        F.least(local_days_between(anchor, cut, tz), F.lit(horizon).cast("long")).alias("day_now")))
-    focal = on_sale.select("focal_id")
-    own = (curve.join(on_sale.withColumnRenamed("focal_id", "event_id"), "event_id")
-           .where(F.col("days_on_sale") <= F.col("day_now"))
+    so_far = F.col("days_on_sale") <= F.col("day_now")
+    own = (curve.join(on_sale.withColumnRenamed("focal_id", "event_id"), "event_id").where(so_far)
            .groupBy(F.col("event_id").alias("focal_id")).agg(F.sum("purchases").alias("own_purchases")))
-    pooled = pool_over_peers(catalog, curve, ["days_on_sale"], ["purchases"], focal, band, as_of)
-    peer_sales = (pooled.join(on_sale, "focal_id")
-                  .where(F.col("days_on_sale") <= F.col("day_now"))
-                  .groupBy("focal_id").agg(F.sum("purchases").alias("peer_purchases")))
-    ones = catalog.select("event_id", F.lit(1).cast("long").alias("events"))
-    peer_n = pool_over_peers(catalog, ones, [], ["events"], focal, band, as_of).select("focal_id", F.col("events").alias("peers"))
-    return (on_sale.join(own, "focal_id", "left").join(peer_n, "focal_id", "left").join(peer_sales, "focal_id", "left")
-            .select("focal_id", "day_now",
-                    F.coalesce("own_purchases", F.lit(0)).cast("long").alias("own_purchases"),
-                    F.coalesce("peers", F.lit(0)).cast("long").alias("peers"),
-                    F.coalesce("peer_purchases", F.lit(0)).cast("long").alias("peer_purchases")))
+    if peer_ids:
+        paced = configured_pace(on_sale, curve, catalog, peer_ids, horizon)
+    else:
+        focal = on_sale.select("focal_id")
+        pooled = pool_over_peers(catalog, curve, ["days_on_sale"], ["purchases"], focal, band, as_of)
+        peer_sales = (pooled.join(on_sale, "focal_id").groupBy("focal_id")
+                      .agg(F.sum(F.when(so_far, F.col("purchases"))).alias("peer_purchases"),
+                           F.sum("purchases").alias("peer_total")))
+        ones = catalog.select("event_id", F.lit(1).cast("long").alias("peers"))
+        peer_n = pool_over_peers(catalog, ones, [], ["peers"], focal, band, as_of).select("focal_id", "peers")
+        paced = on_sale.join(peer_n, "focal_id", "left").join(peer_sales, "focal_id", "left")
+    figures = ["own_purchases", "peers", "peer_purchases", "peer_total"]
+    return paced.join(own, "focal_id", "left").select(
+        "focal_id", "day_now", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in figures])
+
+
+def on_sale_pace_vs_peers(bookings: DataFrame, catalog: DataFrame, as_of, band=DEFAULT_BAND,
+                          tz: str = LOCAL_TZ, horizon: int = HORIZON, curve: DataFrame | None = None,
+                          peer_ids=None) -> DataFrame:
+    """For events on sale at ``as_of``: sales so far against what peers had sold by the same day.
+
+    ``peer_ids`` replaces the matched peers by a fixed list of events.
+    Columns: focal_id, day_now, own_purchases, peers, peer_purchases.
+    """
+    curve = curve if curve is not None else sales_curve_per_event(bookings, catalog, tz, horizon)
+    return pace_vs_peers(curve, catalog, as_of, band, tz, horizon, peer_ids).drop("peer_total")
+
+
+def on_sale_watch(curve: DataFrame, catalog: DataFrame, as_of, peer_ids, band=DEFAULT_BAND, tz: str = LOCAL_TZ,
+                  horizon: int = HORIZON) -> DataFrame:
+    """Events on sale at ``as_of``, slowest sellers first, against matched peers and against a fixed list.
+
+    Columns: focal_id, peer_set ('matched' or 'configured'), rank, day_now,
+    own_purchases, peers, peer_purchases, pace_ratio (own sales over a peer's
+    average by the same day), forecast (window purchases: own sales so far,
+    and what an average peer still sold from that day on, scaled by the pace).
+    The last two are null where the peers had sold nothing by then.
+    """
+    curve = materialize(curve)
+    both = [pace_vs_peers(curve, catalog, as_of, band, tz, horizon, ids).withColumn("peer_set", F.lit(name))
+            for name, ids in (("matched", None), ("configured", peer_ids))]
+    rows = both[0].unionByName(both[1])
+    own, average = F.col("own_purchases"), F.col("peer_purchases") / F.col("peers")
+    # One purchase on either side keeps the pace of an event without sales above zero.
+    ahead = (own + 1) / (average + 1) * (F.col("peer_total") - F.col("peer_purchases")) / F.col("peers")
+    sold = F.col("peer_purchases") > 0
+    rows = rows.withColumn("pace_ratio", F.when(sold, own * F.col("peers") / F.col("peer_purchases")))
+    rows = rows.withColumn("forecast", F.when(sold, own + ahead)).withColumn("unpaced", F.col("pace_ratio").isNull())
+    return number_rows(rows, ["peer_set"], ["unpaced", "pace_ratio", "focal_id"], "rank").select(
+        "focal_id", "peer_set", "rank", "day_now", "own_purchases", "peers", "peer_purchases", "pace_ratio", "forecast")
 
 
 # DuckDB statements of the standard jobs, used as independent oracles in the tests.

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlens import schemas
 from ticketlens.functions.labels import OWN_COHORT, PEER_COHORT
 from ticketlens.functions.stages import DEFAULT_HOST
 from ticketlens.functions.timefns import LOCAL_TZ
-from ticketlens.operators import audience, funnels, headers, payments, peers, sales, segments
+from ticketlens.operators import acceptance, audience, funnels, headers, payments, peers, sales, segments
 from ticketlens.sources import Tables
 
 
@@ -95,6 +96,7 @@ def source_funnel_report(tables: Tables, out_dir: str, focal: DataFrame | None =
     focal = peers.as_focal(tables.spark, focal)
     funnel_rows = _write(segments.top_segment_funnels(traffic, catalog, "source_medium", focal, host, k),
                          f"{out_dir}/segment_funnels")
+    _write(funnels.with_dropoff_and_reach(funnel_rows, ["focal_id", "rank"]), f"{out_dir}/segment_dropoff")
     _write(funnels.kpis(funnel_rows, ["focal_id", "rank", "segment"]), f"{out_dir}/segment_kpis")
     pivot = segments.funnel_pivot(traffic, catalog, focal, host)
     _write(segments.funnel_conversion_table(pivot), f"{out_dir}/conversion_table")
@@ -118,6 +120,23 @@ def audience_report(tables: Tables, out_dir: str, focal: DataFrame | None = None
                   f"{out_dir}/cities")
 
 
+def extract_acceptance_report(tables: Tables, out_dir: str) -> DataFrame:
+    """Check every input table against its declared schema and keys; writes and returns one row per table.
+
+    ``tables`` may name a folder, a catalog schema or single tables of either
+    kind. A column that is missing or has another type stops the report.
+    """
+    found = {name: tables.raw(name) for name in schemas.TABLES}
+    acceptance.check_schemas(found)
+    return _write(acceptance.acceptance_report({name: getattr(tables, name) for name in found}), f"{out_dir}/acceptance")
+
+
+def on_sale_watch_report(tables: Tables, out_dir: str, peer_ids, band=peers.DEFAULT_BAND, as_of=None) -> DataFrame:
+    """Write and return the watch list of events on sale, against matched peers and the list ``peer_ids``."""
+    curve = sales.sales_curve_per_event(tables.bookings, tables.event_catalog)
+    return _write(sales.on_sale_watch(curve, tables.event_catalog, as_of, peer_ids, band), f"{out_dir}/watch")
+
+
 # DuckDB statements of the standard reports' returned tables, used as independent oracles in the tests.
 SALES_PEER_REPORT_SQL = f"""
 with peers as ({sales._PEERS_SQL}),
@@ -163,3 +182,36 @@ select b.event_id, b.city, b.country, b.total_bookings, b.rank, g.lat, g.lon
 from ({audience.BOOKINGS_BY_CITY_SQL}) b
 left join (select distinct city, country, lat, lon from city_gazetteer) g on g.city = b.city and g.country = b.country
 """
+
+SOURCE_DROPOFF_REACH_SQL = f"""
+with p as ({segments.TOP_SEGMENT_FUNNELS_SQL}),
+q as (
+  select *, lag(pageviews) over (partition by focal_id, rank order by stage_no) as prev,
+         max(pageviews) filter (where stage_no = 1) over (partition by focal_id, rank) as inicio
+  from p
+)
+select focal_id, rank, segment, stage, stage_no, pageviews, cast(prev - pageviews as bigint) as dropoff,
+       case when inicio = 0 then null else cast(printf('%.1f', 100 * pageviews / inicio) as double) end as reach_pct
+from q
+"""
+
+EXTRACT_ACCEPTANCE_REPORT_SQL = acceptance.EXTRACT_ACCEPTANCE_REPORT_SQL
+
+# The forecast is an estimate, so the statement leaves it out.
+ON_SALE_WATCH_REPORT_SQL = f"""
+with curve as ({sales.SALES_CURVE_PER_EVENT_SQL}), pace as ({sales.ON_SALE_PACE_VS_PEERS_SQL}),
+listed as ({peers.EVENTS_BY_IDS_SQL}),
+sets as (
+  select *, 'matched' as peer_set from pace
+  union all
+  select focal_id, day_now, own_purchases, (select count(*) from listed),
+         coalesce((select sum(purchases) from curve c join listed l on c.event_id = l.event_id where c.days_on_sale <= day_now), 0),
+         'configured'
+  from pace
+),
+rated as (select *, case when peer_purchases > 0 then own_purchases * peers / peer_purchases end as pace_ratio from sets)
+select focal_id, peer_set, day_now, own_purchases, cast(peers as bigint) as peers,
+       cast(peer_purchases as bigint) as peer_purchases, pace_ratio,
+       cast(row_number() over (partition by peer_set order by pace_ratio nulls last, focal_id) as integer) as rank
+from rated
+"""
