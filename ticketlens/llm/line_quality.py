@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ticketlens.llm.batches import text_slices, texts
+from ticketlens.llm.batches import column, text_slices, texts
 from ticketlens.llm.sampling import sample_rows
 
 SYMBOLS = re.compile(r"[#*$%&|<>]")
@@ -168,7 +169,6 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 NAMES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_words"]
-MEASURES = ", ".join(f"{n} long" for n in NAMES)
 
 
 def measure(text: str, model: LineModel) -> tuple[int, ...]:
@@ -190,13 +190,15 @@ def judge_documents(docs: DataFrame, model: LineModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few dozen numbers
 
     def judge(batches):
-        for piece in text_slices(batches, "text"):
+        beside = (pa.RecordBatch.from_arrays([b.column("row"), b.column("row").field("text")], ["row", "text"])
+                  for b in batches)  # the same texts, not a copy
+        for piece in text_slices(beside, "text"):
             found = [measure(t, shared.value) for t in texts(piece, "text")]
             yield pa.RecordBatch.from_arrays(
                 [piece.column("row"), *(pa.array(x, pa.int64()) for x in zip(*found))], ["row", *NAMES])
 
-    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    measured = rows.mapInArrow(judge, f"row {rows.schema['row'].dataType.simpleString()}, {MEASURES}")
+    rows = docs.select(F.struct(*map(column, docs.columns)).alias("row"))
+    measured = rows.mapInArrow(judge, StructType([*rows.schema, *[StructField(n, LongType()) for n in NAMES]]))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn(
         "kept", ~failed & (F.col("content_words") >= MIN_CONTENT * F.col("n_words")))

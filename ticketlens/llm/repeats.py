@@ -24,11 +24,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ticketlens.llm.batches import text_slices, texts
+from ticketlens.llm.batches import column, text_slices, texts
 
 LENGTH = 50
 ANCHOR = 16
@@ -122,12 +123,13 @@ class Shard:
         ids = table.column("row").combine_chunks().field("doc_id").cast(pa.int64()).fill_null(LAST_ID).to_numpy()
         order = np.argsort(ids, kind="stable")
         self.rows, self.ids, self.length = table.take(pa.array(order)), ids[order], length
-        self.texts = [(t or "").encode() for t in self.rows.column("text").to_pylist()]
-        sizes = np.array([len(t) for t in self.texts], np.int64)
+        texts = pc.fill_null(self.rows.column("text"), "").cast(pa.binary())
+        self.rows = self.rows.select(["row"])
+        sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
         self.starts = np.cumsum(sizes + 1) - sizes
         self.ends = self.starts + sizes
         border = bytes([BORDER])
-        self.data = np.frombuffer(border + border.join(self.texts) + border, np.uint8)
+        self.data = np.frombuffer(border + border.join(texts.to_pylist()) + border, np.uint8)
         self.at, self.hashes = find_anchors(self.data, length)
         self.distinct, self.which = np.unique(self.hashes, return_inverse=True)
 
@@ -167,12 +169,15 @@ class Shard:
             every |= complete(around, j, self.length).astype(np.uint64) << np.uint64(j)
         # A later owner of a whole passage repeats all of it.
         strings = np.where(self.owner > self.owners[self.passage], every[self.passage], earlier[self.passage])
-        starts = np.zeros(len(self.data) + self.length, np.int32)
+        gone = np.zeros(len(self.data), bool)
         for j in range(self.length - ANCHOR + 1):
-            starts[self.at[(strings >> np.uint64(j) & np.uint64(1)).astype(bool)] - j] = 1
-        sums = np.cumsum(starts, dtype=np.int32)
-        sums[self.length:] -= sums[:-self.length].copy()
-        return sums[:len(self.data)] > 0
+            gone[self.at[(strings >> np.uint64(j) & np.uint64(1)).astype(bool)] - j] = True
+        reach = 1  # each start of a string covers the bytes after it: twice as many at a time
+        while reach < self.length:
+            step = min(reach, self.length - reach)
+            gone[step:] |= gone[:-step]
+            reach += step
+        return gone
 
 
 def complete(passages: np.ndarray, j: int, length: int) -> np.ndarray:
@@ -234,16 +239,25 @@ def _runs(keys: np.ndarray) -> list[tuple[int, int, int]]:
     return [(int(keys[a]), a, b) for a, b in zip(cuts, [*cuts[1:], len(keys)])]
 
 
-def _bytes_of(column: pa.ChunkedArray) -> np.ndarray:
-    """All values of a binary column behind each other, without a copy of each."""
-    whole = pa.concat_arrays(column.chunks)
-    ends = np.frombuffer(whole.buffers()[1], np.int32)[whole.offset:whole.offset + len(whole) + 1]
-    return np.frombuffer(whole.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+def _bytes_of(values: pa.ChunkedArray) -> np.ndarray:
+    """All values of a binary column behind each other, however many bytes they have together."""
+    parts = [np.empty(0, np.uint8)]
+    for chunk in values.chunks:
+        ends = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset:chunk.offset + len(chunk) + 1]
+        if ends[-1] > ends[0]:
+            parts.append(np.frombuffer(chunk.buffers()[2], np.uint8)[ends[0]:ends[-1]])
+    return np.concatenate(parts)
+
+
+def _whole_characters(data: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """``cut`` with every byte of the UTF-8 characters that it cuts in part."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(cut, starts), np.diff(np.append(starts, len(data))))
 
 
 def _parts(table: pa.Table, step: int) -> list[bytes]:
     """The answers to one step's questions, in the order in which they were asked."""
-    rows = table.filter(pa.compute.equal(table.column("step"), step)).sort_by("part")
+    rows = table.filter(pc.equal(table.column("step"), step)).sort_by("part")
     return rows.column("data").to_pylist()
 
 
@@ -251,13 +265,15 @@ ASKED = "part int, shard int, data binary, owners binary"
 ANSWERED = "shard int, step int, part int, data binary"
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD) -> DataFrame:
+def find_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD,
+                 characters: bool = False) -> DataFrame:
     """Each row of ``docs`` without the bytes that a document with a smaller doc_id also has.
 
     A byte goes if it lies in a string of ``length`` bytes (50 to 79) that also
     starts in a document with a smaller doc_id. All strings are judged on the
     input. Returns row (a struct of the columns other than text), kept (the
     bytes left, joined), n_bytes, n_removed and n_spans (runs of removed bytes).
+    With ``characters``, a character that is removed in part goes as a whole.
 
     A null text counts as empty, a null doc_id as larger than all others, and
     rows that share a doc_id never remove each other's text.
@@ -266,7 +282,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD
     size, n = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     shards = max(1, -(-(size or 0) // shard_bytes))
     parts = max(1, shards // 2)
-    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    others = F.struct(*[column(c) for c in docs.columns if c != "text"])
     dealt = docs.select("text", others.alias("row"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
     splitters = _splitters(docs, parts, n, length)
@@ -286,7 +302,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD
         values = values[counts > 1]
         at = np.minimum(np.searchsorted(values, both), max(0, len(values) - 1))
         shared = values[at] == both if len(values) else np.zeros(len(both), bool)
-        sizes = [n // 6 for n in pa.compute.binary_length(table.column("data")).to_pylist()]
+        sizes = [n // 6 for n in pc.binary_length(table.column("data")).to_pylist()]
         bits = [np.packbits(shared[e - n:e]).tobytes() for e, n in zip(np.cumsum(sizes).tolist(), sizes)]
         return _table(ANSWERED, table.column("shard").to_pylist(), [1] * len(bits), table.column("part").to_pylist(),
                       bits)
@@ -331,6 +347,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD
         rows = []
         for a, b in zip(shard.starts.tolist(), shard.ends.tolist()):
             cut = gone[a:b]
+            if characters and cut.any():
+                cut = _whole_characters(shard.data[a:b], cut)
             spans = int(np.count_nonzero(cut[1:] & ~cut[:-1])) + int(b > a and cut[0])
             kept = shard.data[a:b][~cut].tobytes() if spans else shard.data[a:b].tobytes()
             rows.append((kept, b - a, b - a - len(kept), spans))
@@ -340,9 +358,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD
     shared = by_shard.applyInArrow(ask_anchors, ASKED).groupBy("part").applyInArrow(answer_anchors, ANSWERED)
     asked = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(ask_passages, ASKED)
     answers = shared.union(asked.groupBy("part").applyInArrow(answer_passages, ANSWERED))
-    row_type = dealt.schema["row"].dataType.simpleString()
+    counts = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
     return by_shard.cogroup(answers.groupBy("shard")).applyInArrow(
-        remove, f"row {row_type}, kept binary, n_bytes long, n_removed long, n_spans long")
+        remove, T.StructType([dealt.schema["row"], T.StructField("kept", T.BinaryType()), *counts]))
 
 
 def _table(schema: str, *columns: list) -> pa.Table:
@@ -383,11 +401,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Characters that a removed passage cuts in two go as well. n_chars, where
     present, is counted anew. All other columns and the column order stay.
     """
-    found = find_repeats(docs, length)
-    whole = F.col("kept").cast("string")
-    text = F.when(F.col("n_spans") == 0, whole).otherwise(
-        F.regexp_replace(F.make_valid_utf8(whole), "\ufffd", ""))
-    found = found.select("row", text.alias("text")).where("text <> ''")
+    found = find_repeats(docs, length, characters=True).select(
+        "row", F.col("kept").cast("string").alias("text")).where("text <> ''")
     out = [F.col("text") if c == "text" else F.char_length("text").cast(docs.schema[c].dataType).alias(c)
            if c == "n_chars" else F.col("row").getField(c).alias(c) for c in docs.columns]
     return found.select(*out)
