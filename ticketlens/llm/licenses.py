@@ -1,13 +1,16 @@
-"""Licence notices in documents, found by likeness to known notices.
+"""Licence notices and texts in documents, found by likeness to known ones.
 
 Texts are taken as lower-case words, whatever lines, comment marks or sentences
-they stand in. Any run of words is compared with each notice by the Dice
-coefficient of their word pairs: twice the shared pairs over both counts. A
-likeness of at least t needs a share of t / (2 - t) of the notice's pairs, so
-only runs that begin and end with a shared pair, and have that many close
-together, are compared. A few marker words of each notice cannot all be missing
-either; documents without any marker are left out before pairs are formed.
-Everything here is built from Spark SQL functions.
+they stand in. A template is compared with every run of as many words by the
+Dice coefficient of their word pairs: twice the shared pairs over both counts.
+Where templates overlap in a text, the most alike counts, so a notice is named
+by the words that tell it from its relatives, such as a version number.
+
+A likeness of at least t needs a share of t / (2 - t) of the template's pairs.
+So a run is compared only if it begins with a shared pair and has that many,
+which the places of the shared pairs tell at once. A few marker words of each
+template cannot all be missing either; documents without any marker are left
+out before pairs are formed. Everything here is built from Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -20,7 +23,17 @@ from pyspark.sql import functions as F
 
 LIKENESS = 0.8
 
-#: Common notices by SPDX identifier.
+#: Parts of the two BSD licences.
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+       "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+       "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+       "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+       "distribution. ")
+DISCLAIMER = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+              "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+              "PARTICULAR PURPOSE ARE DISCLAIMED.")
+
+#: Common notices and licence texts by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
@@ -32,12 +45,27 @@ NOTICES = [
             "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
             "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
             "following conditions:"),
+    ("MIT", "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+            "of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, "
+            "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+            "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+            "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH "
+            "THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", BSD + DISCLAIMER),
+    ("BSD-3-Clause", BSD + "Neither the name of the copyright holder nor the names of its contributors may be used to "
+                           "endorse or promote products derived from this software without specific prior written "
+                           "permission. " + DISCLAIMER),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE "
                      "file."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
+    *[(f"GPL-{v}.0", f"This work is licensed under the GNU General Public License, version {v}.") for v in (2, 3)],
+    *[(f"{short}-{version}", f"{what} is free software: you can redistribute it and/or modify it under the terms of the "
+                             f"GNU {name} General Public License as published by the Free Software Foundation, either "
+                             f"version {version.removesuffix('.0')} of the License, or (at your option) any later version.")
+      for short, name, version, what in (
+          ("GPL", "", "3.0", "This program"), ("GPL", "", "2.0", "This program"), ("AGPL", "Affero", "3.0", "This program"),
+          ("LGPL", "Lesser", "2.1", "This library"), ("LGPL", "Lesser", "3.0", "This library"))],
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -71,45 +99,40 @@ def marker_words(text: str, least: float) -> set[str]:
     return chosen
 
 
-def _alike(pairs: Column, hits: Column, notice: list[str], least: float) -> Column:
-    """Runs of ``pairs`` as like the notice as ``least``: start, end, likeness. ``hits`` has the places of known pairs."""
-    need = max(1, math.ceil(len(notice) * least / (2 - least) - 1e-9))
-    longest = int(len(notice) * (2 / least - 1) + 1e-9)
-    known = F.array(*map(F.lit, notice))
-    # Pairs that a run repeats count once, so it may be longer than its distinct pairs.
-    reach = 2 * longest
-    at = F.transform(F.filter(hits, lambda h: h.pair.isin(notice)), lambda h: h.place)
-
-    def compared(start: Column, end: Column) -> Column:
-        run = F.array_distinct(F.slice(pairs, start, end - start + 1))
-        likeness = 2 * F.size(F.array_intersect(run, known)) / (F.size(run) + len(notice))
-        return F.struct(start.alias("start"), end.alias("end"), likeness.alias("likeness"))
-
-    def from_start(start: Column, i: Column, at: Column) -> Column:
-        ends = F.filter(F.slice(at, i + need, reach), lambda end: end - start < reach)
-        # Text that repeats a few known pairs is left out at once.
-        enough = F.filter(F.array(ends), lambda ends: (F.size(ends) > 0) & (
-            F.size(F.array_intersect(F.slice(pairs, start, reach), known)) >= need))
-        runs = F.flatten(F.transform(enough, lambda ends: F.transform(ends, lambda end: compared(start, end))))
-        return F.filter(runs, lambda run: run.likeness >= least)
+def _alike(pairs: Column, hits: Column, name: str, template: list[str], size: int, least: float) -> Column:
+    """Runs of ``size`` ``pairs`` as like the template as ``least``. ``hits`` has the places of all known pairs."""
+    need = max(1, math.ceil(len(template) * least / (2 - least) - 1e-9))
+    known = F.array(*map(F.lit, template))
+    at = F.transform(F.filter(hits, lambda h: h.pair.isin(template)), lambda h: h.place)
+
+    def compared(start: Column) -> Column:
+        run = F.array_distinct(F.slice(pairs, start, size))
+        likeness = 2 * F.size(F.array_intersect(run, known)) / (F.size(run) + len(template))
+        return F.struct(start.alias("start"), (-likeness).alias("unlike"), (start + size - 1).alias("end"),
+                        F.lit(name).alias("license"))
+
+    def runs(at: Column) -> Column:
+        # The place that the last pair needed has, where there are that many behind this one.
+        enough = F.filter(at, lambda start, i: F.get(at, i + need - 1) - start < size)
+        return F.filter(F.transform(enough, compared), lambda run: -run.unlike >= least)
 
     # As an array of one, the places are found once and not again for each start.
-    return F.flatten(F.flatten(F.transform(F.array(at), lambda at: F.transform(at, lambda s, i: from_start(s, i, at)))))
+    return F.flatten(F.transform(F.array(at), runs))
 
 
 def _places(runs: Column) -> Column:
-    """The best likeness and the number of places; of runs that overlap, the best counts."""
+    """License and likeness at each place: of runs that overlap, the most alike counts, then the last to end."""
+    place = "struct<end:int,license:string,likeness:double>"
+
     def add(found: Column, run: Column) -> Column:
-        apart = run.start > found.end
-        better = (run.likeness > found.last) | ((run.likeness == found.last) & (run.end > found.end))
-        return F.struct(F.when(apart | better, run.end).otherwise(found.end).alias("end"),
-                        F.when(apart | better, run.likeness).otherwise(found.last).alias("last"),
-                        F.greatest(found.likeness, run.likeness).alias("likeness"),
-                        (found.n + apart.cast("long")).alias("n"))
+        now = F.struct(run.end.alias("end"), run.license.alias("license"), (-run.unlike).alias("likeness"))
+        last = F.get(found, F.size(found) - 1)
+        apart = last.isNull() | (run.start > last.end)
+        return (F.when(apart, F.concat(found, F.array(now)))
+                .when((-run.unlike > last.likeness) | ((-run.unlike == last.likeness) & (run.end > last.end)), F.concat(F.slice(found, 1, F.size(found) - 1), F.array(now)))
+                .otherwise(found))
 
-    none = F.struct(F.lit(0).alias("end"), F.lit(0.0).alias("last"), F.lit(0.0).alias("likeness"),
-                    F.lit(0).cast("long").alias("n"))
-    return F.aggregate(F.array_sort(runs), none, add)
+    return F.aggregate(F.array_sort(runs), F.array().cast(f"array<{place}>"), add)
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, least: float = LIKENESS) -> DataFrame:
@@ -120,25 +143,22 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     doc_id count together. Other columns are ignored.
     """
     notices = notices or NOTICES
-    known = [(name, word_pairs(text)) for name, text in notices]
+    known = [(name, word_pairs(text), len(words_of(text)) - 1) for name, text in notices]
     markers = sorted(set().union(*(marker_words(text, least) for _, text in notices)))
-    every = sorted(set().union(*(pairs for _, pairs in known)))
+    every = sorted(set().union(*(pairs for _, pairs, _ in known)))
     words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
     marked = docs.where(F.exists(words, lambda w: w.isin(markers)))
     # Exploding arrays of one keeps the optimizer from forming words and pairs again for each use.
     marked = marked.select("doc_id", F.explode(F.array(F.filter(words, lambda w: w != ""))).alias("words"))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b))  # null after the last word
-    paired = marked.select("doc_id", F.explode(F.array(pairs)).alias("pairs"))
+    paired = marked.select("doc_id", F.explode(F.array(F.filter(pairs, lambda p: p.isNotNull()))).alias("pairs"))
     places = F.transform("pairs", lambda p, i: F.when(p.isin(every), F.struct((i + 1).alias("place"), p.alias("pair"))))
     hits = paired.select("doc_id", "pairs", F.explode(F.array(F.filter(places, lambda h: h.isNotNull()))).alias("hits"))
-    found = []
-    for name in sorted({name for name, _ in known}):
-        runs = F.concat(*[_alike(F.col("pairs"), F.col("hits"), p, least) for other, p in known if other == name])
-        found.append(F.struct(F.lit(name).alias("license"), _places(runs).alias("found")))
-    rows = hits.where(F.size("hits") > 0).select("doc_id", F.explode(F.array(*found)).alias("hit"))
-    return (rows.where("hit.found.n > 0").groupBy("doc_id", "hit.license")
-            .agg(F.max("hit.found.likeness").alias("likeness"), F.sum("hit.found.n").alias("n_places")))
+    runs = F.concat(*[_alike(F.col("pairs"), F.col("hits"), *template, least) for template in known])
+    found = hits.where(F.size("hits") > 0).select("doc_id", F.explode(_places(runs)).alias("place"))
+    return found.groupBy("doc_id", "place.license").agg(
+        F.max("place.likeness").alias("likeness"), F.count("*").alias("n_places"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
