@@ -1,9 +1,7 @@
 """Approximate and histogram-based summaries of bookings.
 
-* Distinct booking ids use HyperLogLog++ for large events, and an exact
-  distinct count only for events small enough that the sketch's estimate
-  could be off by a whole id. The hot events never go through a full
-  distinct.
+* Distinct booking ids are estimated by theta sketches in one pass, which are
+  exact for events with few ids. No event goes through a full distinct.
 * Purchase-day quantiles are read off the per-event daily histogram (at most
   181 buckets per event), which is exact and far smaller than the rows.
 * Heavy events are found from per-event counts taken with map-side partial
