@@ -15,7 +15,7 @@ from ticketlens import schemas
 
 def duck_rows(base: str, sql: str, tables=None):
     con = duckdb.connect()
-    for name in tables or schemas.TABLES:
+    for name in tables or schemas.ALL_TABLES:
         path = os.path.join(base, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"create view {name} as select * from read_parquet('{path}')")

@@ -1,4 +1,4 @@
-"""The maintained daily curve: batch merges, replays, interrupted merges and compaction."""
+"""The maintained daily curve: batch merges, replays and interrupted merges."""
 
 import os
 
@@ -12,32 +12,35 @@ from ticketlens.plans import curve_table
 from ticketlens.sources import load_tables
 
 
-@pytest.mark.parametrize("compact_every", [0, 2])
-def test_merges_in_any_split_equal_the_whole(spark, scratch_dir, compact_every):
+def test_merges_in_any_split_equal_the_whole(spark, scratch_dir):
     t = load_tables(spark, data_dir("sf0.001"))
     bucket = F.pmod(F.xxhash64("booking_id", "paid_at", "payment_method"), F.lit(3))
     table = os.path.join(scratch_dir, "curve")
-    for i in range(3):
-        assert curve_table.merge_bookings_batch(spark, table, t.bookings.where(bucket == i), f"part-{i}",
-                                                t.event_catalog, compact_every=compact_every)
-    assert not curve_table.merge_bookings_batch(spark, table, t.bookings.where(bucket == 0), "part-0", t.event_catalog,
-                                                compact_every=compact_every)
+    for i in [2, 0, 1, 0]:
+        curve_table.merge_bookings_batch(spark, table, t.bookings.where(bucket == i), f"part-{i}", t.event_catalog)
     got = curve_table.read_curve_table(spark, table)
     want = sales.sales_curve_per_event(t.bookings, t.event_catalog)
     assert normalised(got.collect()) == normalised(want.collect())
-    if compact_every:
-        assert os.path.isdir(os.path.join(table, "bases"))
 
 
-def test_delta_without_ledger_entry_is_ignored(spark, scratch_dir):
+def test_interrupted_merge_is_repeated(spark, scratch_dir):
     t = load_tables(spark, data_dir("sf0.001"))
     table = os.path.join(scratch_dir, "curve")
     half = F.pmod(F.col("booking_id"), F.lit(2)) == 0
-    curve_table.merge_bookings_batch(spark, table, t.bookings.where(half), "first", t.event_catalog)
-    # A stop after writing a delta but before recording it: the delta exists, the ledger entry does not.
-    orphan = os.path.join(table, "deltas", "batch=second", "attempt=stopped")
-    sales.sales_curve_per_event(t.bookings.where(~half), t.event_catalog).write.parquet(orphan)
-    assert curve_table.merge_bookings_batch(spark, table, t.bookings.where(~half), "second", t.event_catalog)
+    failing = t.bookings.where(half).withColumn("paid_at", F.expr(
+        "if(booking_id > 0, cast(raise_error('stopped') as timestamp_ntz), paid_at)"))
+    with pytest.raises(Exception, match="stopped"):
+        curve_table.merge_bookings_batch(spark, table, failing, "first", t.event_catalog)
+    assert curve_table.read_curve_table(spark, table).isEmpty()
+    for name, rows in [("first", t.bookings.where(half)), ("2", t.bookings.where(~half))]:
+        curve_table.merge_bookings_batch(spark, table, rows, name, t.event_catalog)
     got = curve_table.read_curve_table(spark, table)
     want = sales.sales_curve_per_event(t.bookings, t.event_catalog)
     assert normalised(got.collect()) == normalised(want.collect())
+
+
+def test_batch_without_counted_rows(spark, scratch_dir):
+    t = load_tables(spark, data_dir("sf0.001"))
+    table = os.path.join(scratch_dir, "curve")
+    curve_table.merge_bookings_batch(spark, table, t.bookings.limit(0), "none", t.event_catalog)
+    assert curve_table.read_curve_table(spark, table).isEmpty()

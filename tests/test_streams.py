@@ -10,6 +10,7 @@ from ticketlens import schemas
 from ticketlens.operators import payments, sales
 from ticketlens.sources import load_tables
 from ticketlens.streaming import bookings as streams
+from ticketlens.streaming import counts
 
 
 def split_into_files(spark, base, folder, parts=4):
@@ -48,9 +49,8 @@ def test_curve_stream_survives_restart(spark, scratch_dir):
     table, ckpt = os.path.join(scratch_dir, "curve"), os.path.join(scratch_dir, "ckpt")
     agg = streams.sales_curve_counts(t.event_catalog)
     keys = ["event_id", "days_on_sale"]
-    # Compact after every second micro-batch so snapshots and later partials are both read.
     run_in_two_sittings(spark, landing, scratch_dir,
-                        lambda s: streams.stream_partial_counts(s, table, ckpt, agg, keys, "purchases", compact_every=2))
+                        lambda s: streams.stream_partial_counts(s, table, ckpt, agg))
     got = streams.read_counts(spark, table, keys, "purchases")
     want = sales.sales_curve_per_event(t.bookings, t.event_catalog)
     assert normalised(got.collect()) == normalised(want.select(*got.columns).collect())
@@ -60,10 +60,8 @@ def test_replayed_batch_counts_once(spark, scratch_dir):
     base = data_dir("sf0.001")
     t = load_tables(spark, base)
     table = os.path.join(scratch_dir, "mix")
-    write = streams.partial_counts_sink(table, streams.payment_mix_counts(t.event_catalog),
-                                        ["event_id", "payment_code"], "purchases")
-    write(t.bookings, 0)
-    write(t.bookings, 0)
+    for _ in range(2):
+        counts.write_batch(streams.payment_mix_counts(t.event_catalog)(t.bookings), table, 0)
     got = streams.with_payment_labels(streams.read_counts(spark, table, ["event_id", "payment_code"], "purchases"))
     want = payments.bookings_by_payment_method(t.bookings, t.event_catalog)
     assert normalised(got.collect()) == normalised(want.select(*got.columns).collect())

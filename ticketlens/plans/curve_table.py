@@ -1,126 +1,33 @@
-"""A maintained per-event daily sales table, merged batch by batch (merge on read).
+"""A maintained per-event daily sales table, merged batch by batch.
 
-Layout under ``table_dir``:
-
-* ``deltas/batch=<id>/attempt=<uuid>/`` - the (event, day) counts of one batch
-  of bookings, written once per attempt and never rewritten;
-* ``ledger/batch=<id>/`` - one row (batch_id, seq, path) per merged batch,
-  written after its delta. A batch is merged when its ledger entry exists;
-* ``bases/v=<n>/`` and ``compactions/v=<n>/`` - a compacted snapshot holding
-  every delta up to a sequence number, and its marker row (version, upto),
-  written after the snapshot.
-
-A merge costs the size of its batch, not of the table: it counts the batch,
-writes the delta and records it. Readers sum the latest committed snapshot
-and every committed delta after it, by key. After ``compact_every`` deltas a
-merge also writes a new snapshot, so reads stay bounded. Replaying a merged
-batch changes nothing, and a stop at any point leaves only unreferenced
-folders behind, which readers never see.
+A merge counts its batch of bookings and writes the counts as the batch's own
+partition; reading sums the partitions. Merging a batch again replaces its
+counts, so a replay changes nothing and an interrupted merge is just repeated.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketlens.functions.timefns import LOCAL_TZ
 from ticketlens.operators.sales import HORIZON, sales_curve_per_event
+from ticketlens.streaming.bookings import read_counts
+from ticketlens.streaming.counts import create_table, write_batch
 
-CURVE_SCHEMA = "event_id bigint, days_on_sale bigint, purchases bigint"
-LEDGER_SCHEMA = "batch_id string, seq long, path string"
-COMPACTION_SCHEMA = "version int, upto long"
-COMPACT_EVERY = 16
-_BATCH_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
-
-
-def _fs(spark: SparkSession, path: str):
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    hpath, fs = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _committed(spark: SparkSession, folder: str, prefix: str, schema: str) -> DataFrame | None:
-    entries = [n for n in _children(spark, folder) if n.startswith(prefix)
-               and _exists(spark, f"{folder}/{n}/_SUCCESS")]
-    if not entries:
-        return None
-    return spark.read.schema(schema).parquet(*[f"{folder}/{n}" for n in entries])
-
-
-def _ledger_entry(spark: SparkSession, table_dir: str, name: str) -> str | None:
-    """The batch's first complete ledger entry; a stop can leave incomplete ones beside it."""
-    entries = sorted(f"{table_dir}/ledger/{name}/{n}" for n in _children(spark, f"{table_dir}/ledger/{name}"))
-    return next((e for e in entries if _exists(spark, f"{e}/_SUCCESS")), None)
-
-
-def merged_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The ledger (batch_id, seq, path) of committed merges, or None before the first."""
-    names = [n for n in _children(spark, f"{table_dir}/ledger") if n.startswith("batch=")]
-    entries = [e for n in names if (e := _ledger_entry(spark, table_dir, n))]
-    return spark.read.schema(LEDGER_SCHEMA).parquet(*entries) if entries else None
-
-
-def _state(spark: SparkSession, table_dir: str):
-    """(ledger rows, latest snapshot version or None, seq it covers) - all small driver-side values."""
-    ledger = merged_batches(spark, table_dir)
-    rows = [] if ledger is None else ledger.collect()
-    marks = _committed(spark, f"{table_dir}/compactions", "v=", COMPACTION_SCHEMA)
-    latest = None if marks is None else marks.orderBy(F.desc("version")).first()
-    return rows, (None if latest is None else latest.version), (0 if latest is None else latest.upto)
+_BATCH_ID = re.compile(r"[A-Za-z0-9_.-]+")
 
 
 def read_curve_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table as of its last committed merge (empty before any merge)."""
-    rows, version, upto = _state(spark, table_dir)
-    paths = [r.path for r in rows if r.seq > upto]
-    if version is not None:
-        paths.append(f"{table_dir}/bases/v={version}")
-    if not paths:
-        return spark.createDataFrame([], CURVE_SCHEMA)
-    parts = spark.read.schema(CURVE_SCHEMA).parquet(*paths)
-    return parts.groupBy("event_id", "days_on_sale").agg(F.sum("purchases").cast("long").alias("purchases"))
-
-
-def compact(spark: SparkSession, table_dir: str) -> int:
-    """Write a snapshot of the current table and its marker; returns the new version."""
-    rows, version, _ = _state(spark, table_dir)
-    upto = max((r.seq for r in rows), default=0)
-    written = [int(n[2:]) for n in _children(spark, f"{table_dir}/bases") if n.startswith("v=")]
-    new_version = max(written + [version or 0], default=0) + 1
-    read_curve_table(spark, table_dir).write.mode("errorifexists").parquet(f"{table_dir}/bases/v={new_version}")
-    mark = spark.createDataFrame([(new_version, upto)], COMPACTION_SCHEMA)
-    mark.coalesce(1).write.mode("errorifexists").parquet(f"{table_dir}/compactions/v={new_version}")
-    return new_version
+    """event_id, days_on_sale and purchases over all merged batches."""
+    return read_counts(spark, table_dir, ["event_id", "days_on_sale"], "purchases")
 
 
 def merge_bookings_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str, catalog: DataFrame,
-                         tz: str = LOCAL_TZ, horizon: int = HORIZON, compact_every: int = COMPACT_EVERY) -> bool:
-    """Merge one batch of booking rows into the table; False when it was merged before."""
-    if not _BATCH_ID.match(batch_id):
+                         tz: str = LOCAL_TZ, horizon: int = HORIZON) -> None:
+    """Merge one batch of booking rows into the table."""
+    if not _BATCH_ID.fullmatch(batch_id):
         raise ValueError(f"batch ids may use letters, digits, '_', '-' and '.': {batch_id!r}")
-    if _ledger_entry(spark, table_dir, f"batch={batch_id}"):
-        return False
-    delta = f"{table_dir}/deltas/batch={batch_id}/attempt={uuid.uuid4().hex}"
-    sales_curve_per_event(batch, catalog, tz, horizon).write.mode("errorifexists").parquet(delta)
-    rows, _, upto = _state(spark, table_dir)
-    seq = max((r.seq for r in rows), default=0) + 1
-    entry = spark.createDataFrame([(batch_id, seq, delta)], LEDGER_SCHEMA)
-    entry.coalesce(1).write.mode("errorifexists").parquet(
-        f"{table_dir}/ledger/batch={batch_id}/attempt={uuid.uuid4().hex}")
-    if compact_every and seq - upto >= compact_every:
-        compact(spark, table_dir)
-    return True
+    create_table(spark, table_dir)
+    write_batch(sales_curve_per_event(batch, catalog, tz, horizon), table_dir, batch_id)

@@ -97,6 +97,24 @@ CITY_GAZETTEER = _schema(
     ("lon", T.DoubleType()),
 )
 
+BOOKING_ITEMS = _schema(
+    ("booking_id", T.LongType()),
+    ("event_id", T.LongType()),
+    ("line_no", T.LongType()),
+    ("zone", T.StringType()),
+    ("tickets", T.LongType()),
+    ("amount", MONEY),
+)
+
+PAGE_HITS = _schema(
+    ("visitor_id", T.LongType()),
+    ("hit_at", TS),
+    ("subdomain", T.StringType()),
+    ("page_path", T.StringType()),
+    ("source_medium", T.StringType()),
+)
+
+# The tables that the dashboard pages read.
 TABLES: dict[str, T.StructType] = {
     "event_catalog": EVENT_CATALOG,
     "bookings": BOOKINGS,
@@ -109,3 +127,7 @@ TABLES: dict[str, T.StructType] = {
     "audience_city": AUDIENCE_CITY,
     "city_gazetteer": CITY_GAZETTEER,
 }
+
+# The raw records from which totals and funnel tables are built.
+RAW_TABLES: dict[str, T.StructType] = {"booking_items": BOOKING_ITEMS, "page_hits": PAGE_HITS}
+ALL_TABLES = TABLES | RAW_TABLES

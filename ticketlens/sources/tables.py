@@ -55,7 +55,7 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     The declared schema is imposed at the source, so files with another shape
     fail instead of silently changing the job.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    reader = spark.readStream.schema(schemas.ALL_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -78,8 +78,8 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         """Table ``name`` with its declared schema."""
-        if name in schemas.TABLES:
-            return conform(self.raw(name), schemas.TABLES[name], self.spark)
+        if name in schemas.ALL_TABLES:
+            return conform(self.raw(name), schemas.ALL_TABLES[name], self.spark)
         raise AttributeError(name)
 
 

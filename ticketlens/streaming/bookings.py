@@ -6,20 +6,14 @@ where it left off. Two sink patterns are used:
 * Row sinks (ingest, de-duplication) append to a Parquet file sink, whose
   commit log makes every micro-batch land exactly once.
 * Count sinks (daily curve, payment mix, hourly counts) write each
-  micro-batch's *partial* counts to a fresh attempt folder under its batch
-  id. A batch replayed after a failure carries the same rows, so readers take
-  one complete attempt per batch id and the replay counts once. The current
-  table is the sum of the partials; every ``compact_every`` batches a
-  snapshot folds the partials so far into one table, and readers sum the
-  latest snapshot and the partials after it. No state store and no
-  watermark are needed, so rows arriving any number of days late are still
-  counted, and a hot event only adds rows to one micro-batch's partials.
-  Nothing is overwritten or deleted.
+  micro-batch's partial counts as its own partition (see ``counts``), and
+  readers sum them. No state store and no watermark are needed, so rows
+  arriving any number of days late are still counted, and a hot event only
+  adds rows to one micro-batch's partials.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +25,7 @@ from ticketlens.functions.timefns import LOCAL_TZ, local_date, local_hour_start
 from ticketlens.operators.payments import payment_rows
 from ticketlens.operators.sales import HORIZON, sales_curve_per_event
 from ticketlens.sources import read_stream
+from ticketlens.streaming.counts import create_table, read_batches, write_batch
 
 # Key columns of the count tables that are not longs.
 KEY_TYPES = {"payment_code": "string", "window_start": "timestamp_ntz"}
@@ -81,72 +76,17 @@ def dedup_bookings(stream: DataFrame, table: str, checkpoint: str, available_now
     return _run(writer, checkpoint, available_now)
 
 
-COMPACT_EVERY = 32
-
-
-def _listing(spark: SparkSession, path: str) -> list[str]:
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
-
-
-def _partial_paths(spark: SparkSession, table: str) -> tuple[str | None, list[str]]:
-    """The latest complete snapshot and one complete attempt per later batch id."""
-    def complete_attempt(folder: str) -> str | None:
-        attempts = sorted(a for a in _listing(spark, folder) if _complete(spark, f"{folder}/{a}"))
-        return f"{folder}/{attempts[-1]}" if attempts else None
-
-    upto, snapshot = -1, None
-    for name in _listing(spark, f"{table}/snapshots"):
-        if name.startswith("upto="):
-            found = complete_attempt(f"{table}/snapshots/{name}")
-            if found and int(name.split("=", 1)[1]) > upto:
-                upto, snapshot = int(name.split("=", 1)[1]), found
-    paths = []
-    for name in _listing(spark, f"{table}/batches"):
-        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) > upto:
-            found = complete_attempt(f"{table}/batches/{name}")
-            if found:
-                paths.append(found)
-    return snapshot, paths
+def read_counts(spark: SparkSession, table: str, keys: list[str], count: str) -> DataFrame:
+    """Current totals of a table of partial counts."""
+    schema = ", ".join(f"{name} {KEY_TYPES.get(name, 'long')}" for name in [*keys, count])
+    return read_batches(spark, table, schema).groupBy(*keys).agg(F.sum(count).alias(count))
 
 
-def read_counts(spark: SparkSession, table: str, keys: list[str], count: str) -> DataFrame:
-    """Current totals of a partial-counts table: latest snapshot plus the partials after it."""
-    snapshot, paths = _partial_paths(spark, table)
-    if snapshot:
-        paths.append(snapshot)
-    if not paths:
-        return spark.createDataFrame([], ", ".join(f"{k} {KEY_TYPES.get(k, 'long')}" for k in [*keys, count]))
-    return (spark.read.parquet(*paths).groupBy(*keys)
-            .agg(F.sum(count).cast("long").alias(count)))
-
-
-def partial_counts_sink(table: str, aggregate: Callable[[DataFrame], DataFrame], keys: list[str], count: str,
-                        compact_every: int = COMPACT_EVERY):
-    """foreachBatch function writing a micro-batch's partial counts, compacting now and then."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        attempt = f"{table}/batches/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        aggregate(batch).write.mode("errorifexists").parquet(attempt)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            folded = read_counts(spark, table, keys, count)
-            folded.write.mode("errorifexists").parquet(
-                f"{table}/snapshots/upto={batch_id}/attempt={uuid.uuid4().hex}")
-    return write
-
-
-def stream_partial_counts(stream: DataFrame, table: str, checkpoint: str,
-                          aggregate: Callable[[DataFrame], DataFrame], keys: list[str], count: str,
-                          available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(partial_counts_sink(table, aggregate, keys, count, compact_every))
+def stream_partial_counts(stream: DataFrame, table: str, checkpoint: str, aggregate: Callable[[DataFrame], DataFrame],
+                          available_now: bool = True) -> StreamingQuery:
+    """Write ``aggregate`` of every micro-batch to ``table`` under the batch's id."""
+    create_table(stream.sparkSession, table)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(aggregate(batch), table, batch_id))
     return _run(writer, checkpoint, available_now)
 
 
