@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ticketlens import schemas
-from ticketlens.plans import reports
+from ticketlens.plans import rebuilds, reports
 from ticketlens.operators import (
     acceptance, audience, clashes, cleaning, curves, demand, editions, funnels, graph, headers, payments, peers, quality,
-    rollups, sales, segments, sketches)
+    rollups, sales, segments, sketches, takings, visits)
 from ticketlens.session import new_run_dir
-from ticketlens.sources import load_tables
+from ticketlens.sources import load_tables, read_stream
 from ticketlens.streaming import bookings as bookings_streams
+from ticketlens.streaming import checkouts, counts
 
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 BAND = 0.1
@@ -509,3 +510,43 @@ def funnel_vs_peers(spark: SparkSession, base: str) -> DataFrame:
     """Each event's purchase funnel beside the summed funnel of its comparable events."""
     t = load_tables(spark, base)
     return funnels.funnel_vs_peers(t.funnel_pageviews, t.event_catalog, band=BAND, as_of=AS_OF)
+
+
+def funnel_tables_build(spark: SparkSession, base: str) -> DataFrame:
+    """Write the three funnel tables from raw page hits; returns page views by the source of their visit."""
+    return rebuilds.funnel_tables(load_tables(spark, base), new_run_dir(spark, "funnel-tables"))
+
+
+def source_attribution_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and traffic source, the purchases that it opened, closed or took part in."""
+    return visits.source_attribution(visits.visit_pages(load_tables(spark, base).page_hits))
+
+
+def funnel_by_sales_week(spark: SparkSession, base: str) -> DataFrame:
+    """Per event and week since sales opened, the people who reached each purchase stage."""
+    t = load_tables(spark, base)
+    return visits.funnel_by_sales_week(t.page_hits, t.event_catalog)
+
+
+def busiest_ten_minutes(spark: SparkSession, base: str) -> DataFrame:
+    """The most purchases within any ten minutes, per event and for the whole platform."""
+    t = load_tables(spark, base)
+    return takings.busiest_span(takings.purchases(t.bookings, t.event_catalog))
+
+
+def catalog_totals_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    """Write the catalog with totals and prices from actual sales; returns these figures per event."""
+    return rebuilds.catalog_totals(load_tables(spark, base), new_run_dir(spark, "catalog-totals"))
+
+
+def revenue_peer_report(spark: SparkSession, base: str) -> DataFrame:
+    """Each event's daily tickets and revenue since opening beside those of its comparable events."""
+    return rebuilds.revenue_report(load_tables(spark, base), new_run_dir(spark, "revenue"), band=BAND, as_of=AS_OF)
+
+
+def stream_abandoned_checkouts(spark: SparkSession, base: str) -> DataFrame:
+    """Stream page hits into the list of visitors who left at the payment page."""
+    run = new_run_dir(spark, "abandoned-checkouts")
+    stream = read_stream(spark, f"{base}/page_hits*.parquet", "page_hits")
+    _finish(bookings_streams.stream_partial_counts(stream, f"{run}/steps", f"{run}/checkpoint", checkouts.latest_steps()))
+    return checkouts.abandoned_checkouts(counts.read_batches(spark, f"{run}/steps", checkouts.STEPS_SCHEMA))

@@ -7,6 +7,8 @@ after the anchor and within ``horizon`` local calendar days of it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def curve_anchor(catalog: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     return catalog.select("event_id", anchor.alias("anchor"), local_date(anchor, tz).alias("anchor_date"))
 
 
-def _days_rows(bookings: DataFrame, catalog: DataFrame, tz: str) -> DataFrame:
+def _days_rows(bookings: DataFrame, catalog: DataFrame, tz: str, extra: Sequence[str] = ()) -> DataFrame:
     """Booking rows paid strictly after their event's anchor, with unbounded ``days_on_sale``.
 
     The anchor's local date is computed once per event on the catalog side;
@@ -35,14 +37,16 @@ def _days_rows(bookings: DataFrame, catalog: DataFrame, tz: str) -> DataFrame:
     measured size allows; otherwise both sides shuffle and hot events are
     split by the skew-join rule.
     """
-    rows = bookings.select("event_id", "paid_at").join(curve_anchor(catalog, tz), "event_id")
+    rows = bookings.select("event_id", "paid_at", *extra).join(curve_anchor(catalog, tz), "event_id")
     days = F.datediff(local_date(F.col("paid_at"), tz), F.col("anchor_date")).cast("long")
-    return rows.where(F.col("paid_at") > F.col("anchor")).select("event_id", "paid_at", days.alias("days_on_sale"))
+    return rows.where(F.col("paid_at") > F.col("anchor")).select(
+        "event_id", "paid_at", *extra, days.alias("days_on_sale"))
 
 
-def dated_bookings(bookings: DataFrame, catalog: DataFrame, tz: str = LOCAL_TZ, horizon: int = HORIZON) -> DataFrame:
-    """Booking rows of catalog events with their ``days_on_sale``, kept rows only."""
-    return _days_rows(bookings, catalog, tz).where(F.col("days_on_sale").between(0, horizon))
+def dated_bookings(bookings: DataFrame, catalog: DataFrame, tz: str = LOCAL_TZ, horizon: int = HORIZON,
+                   extra: Sequence[str] = ()) -> DataFrame:
+    """Booking rows of catalog events with their ``days_on_sale`` and the columns named in ``extra``, kept rows only."""
+    return _days_rows(bookings, catalog, tz, extra).where(F.col("days_on_sale").between(0, horizon))
 
 
 def sales_curve_per_event(bookings: DataFrame, catalog: DataFrame, tz: str = LOCAL_TZ,
