@@ -140,8 +140,13 @@ def lexicon_tokenizer(lexicon_path: str, tokenizer_path: str) -> LexiconTokenize
     return LexiconTokenizer(lexicon_path, tokenizer_path)
 
 
-def frequent_words(docs: DataFrame, entries: int) -> list[str]:
-    """The ``entries`` words with most occurrences over all of ``docs``, ties by the word."""
+def frequent_words(docs: DataFrame, entries: int, path: str) -> list[str]:
+    """The most frequent words of ``docs``, at most ``entries`` of them.
+
+    Counts of all words are written to the new folder ``path``. A histogram of
+    them, of some thousand rows at any size, gives the least count at which no
+    more than ``entries`` words are left; only those words reach the driver.
+    """
 
     def count(batches):
         counts: Counter = Counter()
@@ -159,15 +164,24 @@ def frequent_words(docs: DataFrame, entries: int) -> list[str]:
         yield flush()
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(entries).select("word").collect()]
+    counts.write.parquet(path)
+    counts = docs.sparkSession.read.schema("word string, n long").parquet(path)
+    steps = counts.groupBy(F.floor(F.log2("n") * 64).alias("step")).agg(F.min("n").alias("least"), F.count("*").alias("words"))
+    least, words = None, 0
+    for step in sorted(steps.collect(), reverse=True):
+        words += step.words
+        if words > entries:
+            break
+        least = step.least
+    return [r.word for r in counts.where(F.col("n") >= least).select("word").collect()] if least else []
 
 
 def build_lexicon(docs: DataFrame, tokenizer_path: str, path: str, entries: int = 50_000) -> str:
-    """Compile the ``entries`` most frequent words of ``docs`` into the file ``path``.
+    """Compile the most frequent words of ``docs``, at most ``entries``, into the file ``path``.
 
     ``entries`` bounds what reaches the driver and what each task maps.
     """
-    words = frequent_words(docs, entries)
+    words = frequent_words(docs, entries, f"{path}.counts")
     save_lexicon(path, words, list(token_ids(Tokenizer.from_file(tokenizer_path), words)))
     return path
 
