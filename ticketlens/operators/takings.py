@@ -112,9 +112,10 @@ def busiest_span(bought: DataFrame, minutes: int = 10) -> DataFrame:
     a popular event nor the whole platform is sorted by one task.
     """
     span = F.expr(f"interval {int(minutes)} minutes")
-    instants = bought.groupBy("event_id", "paid_at").agg(F.count("*").alias("n"))
-    everyone = instants.groupBy("paid_at").agg(F.sum("n").alias("n")).withColumn("event_id", F.lit(None).cast("long"))
-    slotted = instants.unionByName(everyone).withColumn("slot", F.window("paid_at", f"{int(minutes)} minutes")["start"])
+    # Each purchase counts for its event and, under a null id, for the platform.
+    both = F.explode(F.array("event_id", F.lit(None)))
+    slotted = (bought.select(both.alias("event_id"), "paid_at").groupBy("event_id", "paid_at").agg(F.count("*").alias("n"))
+               .withColumn("slot", F.window("paid_at", f"{int(minutes)} minutes")["start"]))
 
     def entry(slot: F.Column, at: F.Column, n: F.Column, own: bool) -> F.Column:
         return F.struct(slot.alias("slot"), at.alias("at"), n.alias("n"), F.lit(own).alias("own"))
