@@ -20,7 +20,10 @@ def create_table(spark: SparkSession, table: str) -> None:
 
 
 def write_batch(partials: DataFrame, table: str, batch_id) -> None:
-    """Write one batch's partial figures as its own partition, in place of an earlier attempt's."""
+    """Write one batch's partial figures as its own partition, in place of an earlier attempt's.
+
+    Attempts at a batch have the same rows. One that gives no figures at all leaves the partition as it is.
+    """
     (partials.selectExpr("*", f"'{batch_id}' as {BATCH}").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(table))
 
