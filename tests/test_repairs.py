@@ -8,6 +8,7 @@ from sample_folders import data_dir
 from ticketlens import jobs
 from ticketlens.operators.curves import exact_l1_numerator
 from ticketlens.operators.payments import with_share
+from ticketlens.operators.sales import sales_curve_per_event
 from ticketlens.plans.curve_table import merge_bookings_batch, read_curve_table
 from ticketlens.sources import load_tables
 
@@ -38,14 +39,15 @@ def test_distance_of_very_large_events(spark):
     assert got == [16e16, 16e16, 81e18]
 
 
-def test_half_written_ledger_entry_does_not_block_the_batch(spark, scratch_dir):
+def test_what_a_stopped_merge_leaves_does_not_count(spark, scratch_dir):
     t = load_tables(spark, data_dir("sf0.001"))
     table = f"{scratch_dir}/curve"
-    # What a stop while the entry is written leaves: a folder without _SUCCESS.
-    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{table}/ledger/batch=b0/attempt=0")
-    assert merge_bookings_batch(spark, table, t.bookings, "b0", t.event_catalog)
-    once = read_curve_table(spark, table).agg(F.sum("purchases")).first()[0]
-    assert once > 0
-    assert not merge_bookings_batch(spark, table, t.bookings, "b0", t.event_catalog)
-    assert read_curve_table(spark, table).agg(F.sum("purchases")).first()[0] == once
+    whole = sales_curve_per_event(t.bookings, t.event_catalog)
+    # A stop leaves files in Spark's staging folder, or the batch's partition from an earlier attempt.
+    for left in (".spark-staging-0/batch_id=b0", "batch_id=b0"):
+        whole.limit(5).write.parquet(f"{table}/{left}")
+    for _ in range(2):
+        merge_bookings_batch(spark, table, t.bookings, "b0", t.event_catalog)
+        found = read_curve_table(spark, table)
+        assert found.count() == whole.count() > 5
+        assert found.exceptAll(whole.select(found.columns)).isEmpty()
