@@ -36,8 +36,12 @@ PRICE_BIN_RATIO = 1.1
 ZERO_PRICE_BIN = -1_000_000
 MIN_POSITIVE_PRICE = Decimal("0.01")
 BLOCK = ["subcategory", "channel_type"]
+# Most pairs of one price bin that are compared by one task.
+PAIRS_TOGETHER = 20_000_000
 # Price ranges span up to 2 ** MAX_LEVEL cents.
 MAX_LEVEL = 62
+# Most events of one price profile that are put beside their pool together.
+CROWD = 1000
 
 
 def band_decimal(band: float | str | Decimal) -> Decimal:
@@ -242,22 +246,41 @@ def pool_over_peers(catalog: DataFrame, facts: DataFrame, keys: Sequence[str], s
     """
     band_list = [band_decimal(b) for b in (bands if bands is not None else [band])]
     focal_profiles, ranges = _profiles(catalog, focal, band_list)
+    levels = _peer_levels(catalog, as_of)
     # One row per (block, price, keys) first, so that few rows are spread over the ranges.
-    data = (facts.join(_peer_levels(catalog, as_of), "event_id").groupBy(*BLOCK, "pos", *keys)
+    data = (facts.join(levels, "event_id").groupBy(*BLOCK, "pos", *keys)
             .agg(*[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in sums], F.count(F.lit(1)).alias("n")))
     totals = [*[F.sum(c).alias(c) for c in sums], F.sum("n").alias("n")]
     nodes = _with_nodes(data, max(band_list)).groupBy(*BLOCK, "level", "node", *keys).agg(*totals)
-    pooled = (_with_cover(ranges).join(nodes, [*BLOCK, "level", "node"])
+    # Each profile's pool travels as one list. Sizes are estimated without the copies that covers make, so a join
+    # left to the planner could send millions of rows through the driver to every machine.
+    # Covers are many rows from few bytes, so they are spread by an explicit number of parts.
+    spread = catalog.sparkSession.sparkContext.defaultParallelism
+    ranges = ranges.repartition(spread, *BLOCK, "profile", "band")
+    pooled = (_with_cover(ranges).hint("merge").join(nodes, [*BLOCK, "level", "node"]).repartition(*BLOCK, "profile")
               .groupBy(*BLOCK, "profile", "band", *keys).agg(*totals))
-    shared = focal_profiles.join(pooled, [*BLOCK, "profile"]).select("focal_id", "band", *keys, *sums, "n")
+    types = dict(pooled.dtypes)
+    pools = pooled.groupBy(*BLOCK, "profile").agg(F.collect_list(F.struct("band", *keys, *sums, "n")).alias("pool"))
     # A focal event that is itself a qualifying peer sits inside its own
     # profile's pool; take its own facts back out.
-    own_peer = _peer_levels(catalog, as_of).join(
-        focal_profiles.select(F.col("focal_id").alias("event_id")), "event_id", "left_semi").select("event_id")
-    own = (facts.join(own_peer, "event_id")
-           .select(F.col("event_id").alias("focal_id"), F.explode(_band_array(band_list)).alias("band"), *keys,
-                   *[(-F.coalesce(F.col(c), F.lit(0))).alias(c) for c in sums], F.lit(-1).alias("n")))
-    result = shared.unionByName(own).groupBy("focal_id", "band", *keys).agg(*totals).where(F.col("n") > 0)
+    own = (facts.join(levels.select("event_id"), "event_id").groupBy(F.col("event_id").alias("focal_id"))
+           .agg(F.collect_list(F.struct(*keys, *[(-F.coalesce(F.col(c), F.lit(0))).cast(types[c]).alias(c) for c in sums],
+                                        F.lit(-1).cast("long").alias("n"))).alias("own")))
+    # The many events of a popular price are split into parts, each with a copy of the pool.
+    crowds = (focal_profiles.groupBy(*BLOCK, "profile").agg(F.ceil(F.count(F.lit(1)) / CROWD).cast("int").alias("parts"))
+              .where("parts > 1"))
+    place = [*BLOCK, "profile", "part"]
+    members = (focal_profiles.join(crowds, [*BLOCK, "profile"], "left")
+               .withColumn("part", F.coalesce(F.pmod(F.hash("focal_id"), "parts"), F.lit(0))).drop("parts")
+               .join(own, "focal_id", "left"))
+    copies = (pools.join(crowds, [*BLOCK, "profile"], "left")
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))).drop("parts"))
+    taken_out = F.flatten(F.transform(_band_array(band_list), lambda b: F.transform(
+        F.coalesce("own", F.array()), lambda x: F.struct(b.alias("band"), *[x[c].alias(c) for c in [*keys, *sums, "n"]]))))
+    # Grouping by the place of the join as well keeps an event's rows where they are.
+    result = (members.hint("merge").join(copies, place)
+              .select("focal_id", *place, F.inline(F.concat("pool", taken_out)))
+              .groupBy(*place, "focal_id", "band", *keys).agg(*totals).where(F.col("n") > 0).drop(*place))
     return result.drop("band") if bands is None else result
 
 
@@ -311,20 +334,15 @@ def min_band_for_peers(catalog: DataFrame, focal: DataFrame | None = None, as_of
     candidates = [s * i for i in range(1, int(Decimal(1) / s) + 1)]
     ones = catalog.select("event_id", F.lit(1).cast("long").alias("events"))
     pooled = pool_over_peers(catalog, ones, [], ["events"], focal, as_of=as_of, bands=candidates)
-    widest = Decimal(candidates[-1])
+    # A wider band never has fewer peers, so the widest one with any has the most.
+    found = F.struct("band", "events")
     per_event = pooled.groupBy("focal_id").agg(
-        F.min(F.when(F.col("events") >= min_peers, F.col("band"))).alias("band_hit"),
-        F.max_by("events", "band").alias("at_widest"),
-        F.max(F.when(F.col("band") == F.lit(widest).cast("decimal(10,8)"), F.col("events"))).alias("widest_count"))
-    counts_at = pooled.select("focal_id", F.col("band").alias("band_hit"), F.col("events").alias("hit_count"))
+        F.min(F.when(F.col("events") >= min_peers, found)).alias("hit"), F.max("events").alias("most"))
     everyone = focal_events(catalog, focal).select(F.col("event_id").alias("focal_id"))
-    joined = (everyone.join(per_event, "focal_id", "left")
-              .join(counts_at, ["focal_id", "band_hit"], "left"))
-    return joined.select(
-        F.col("focal_id").alias("event_id"),
-        F.col("band_hit").cast("decimal(3,2)").alias("band"),
-        F.when(F.col("band_hit").isNotNull(), F.col("hit_count"))
-         .otherwise(F.coalesce(F.col("widest_count"), F.lit(0))).cast("long").alias("peers_at_band"))
+    # Every event has a row on both sides, so neither is sent to every machine.
+    return everyone.join(per_event.hint("merge"), "focal_id", "left").select(
+        F.col("focal_id").alias("event_id"), F.col("hit.band").cast("decimal(3,2)").alias("band"),
+        F.coalesce("hit.events", "most", F.lit(0)).cast("long").alias("peers_at_band"))
 
 
 # DuckDB statements of the standard jobs (band 0.1, cut-off 2025-01-01), used
