@@ -409,12 +409,13 @@ def price_band_sensitivity(catalog: DataFrame, as_of=None, step: str = "0.05", w
     candidates = [s * i for i in range(1, int(top / s) + 1)]
     ones = catalog.select("event_id", F.lit(1).cast("long").alias("peers"))
     pooled = pool_over_peers(catalog, ones, [], ["peers"], None, as_of=as_of, bands=candidates)
-    band_arr = F.array(*[F.lit(b).cast("decimal(10,8)") for b in candidates])
-    grid = catalog.select(F.col("event_id").alias("focal_id"), "subcategory", F.explode(band_arr).alias("band"))
-    counted = grid.join(pooled.select("focal_id", "band", "peers"), ["focal_id", "band"], "left")
-    return (counted.groupBy("subcategory", "band")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.count(F.when(F.col("peers") > 0, 1)).alias("events_with_peers"),
-                 F.avg(F.coalesce("peers", F.lit(0))).alias("mean_peers"))
-            .select("subcategory", F.col("band").cast("decimal(3,2)").alias("band"), "events",
-                    "events_with_peers", "mean_peers"))
+    # Events without peers in a band are missing from its pool; they count through their subcategory's size.
+    sizes = (catalog.groupBy("subcategory").agg(F.count(F.lit(1)).alias("events"))
+             .withColumn("band", F.explode(_band_array(candidates))))
+    with_peers = (pooled.join(catalog.select(F.col("event_id").alias("focal_id"), "subcategory").hint("merge"), "focal_id")
+                  .groupBy("subcategory", "band").agg(F.count(F.lit(1)).alias("found"), F.sum("peers").alias("peers")))
+    same = sizes["subcategory"].eqNullSafe(with_peers["subcategory"]) & (sizes["band"] == with_peers["band"])
+    return sizes.join(with_peers.hint("merge"), same, "left").select(
+        sizes["subcategory"], sizes["band"].cast("decimal(3,2)").alias("band"), "events",
+        F.coalesce("found", F.lit(0)).cast("long").alias("events_with_peers"),
+        (F.coalesce("peers", F.lit(0)) / F.col("events")).alias("mean_peers"))
