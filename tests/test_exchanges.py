@@ -26,6 +26,15 @@ def test_rows_of_all_bands_are_never_broadcast(spark, job):
             assert not any("Generate explode" in x for x in lines[i:below])
 
 
+def test_pairs_of_a_crowded_price_are_dealt_over_several_tasks(spark, monkeypatch):
+    rows = random_catalog(3)
+    whole = {(r.focal_id, r.event_id) for r in peers.similar_events(catalog_frame(spark, rows), as_of=AS_OF).collect()}
+    monkeypatch.setattr(peers, "PAIRS_TOGETHER", 2, raising=False)
+    pairs = peers.similar_events(catalog_frame(spark, rows), as_of=AS_OF)
+    assert {(r.focal_id, r.event_id) for r in pairs.collect()} == whole
+    assert pairs.rdd.getNumPartitions() > 10
+
+
 def test_events_of_a_crowded_price_are_pooled_in_parts(spark, monkeypatch):
     catalog = catalog_frame(spark, random_catalog(5))
     ones = catalog.selectExpr("event_id", "1L as events")
