@@ -16,6 +16,11 @@ def exchanges(df):
     return sum("Exchange hashpartitioning" in line for line in plan_lines(df))
 
 
+def test_purchases_are_sent_once_for_the_busiest_span(spark):
+    bought = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "event_id long, paid_at timestamp_ntz")
+    assert exchanges(takings.busiest_span(bought)) == 2  # purchases, then one row for each event and slot
+
+
 def test_daily_rows_are_sent_once_for_the_curve_gap(spark):
     compared = spark.createDataFrame([(1, "Similares", 0, 1)],
                                      "focal_id long, cohort string, days_on_sale long, purchases long")

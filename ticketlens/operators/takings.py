@@ -106,29 +106,31 @@ def busiest_span(bought: DataFrame, minutes: int = 10) -> DataFrame:
     Columns: event_id, purchases, peak, peak_start (the earliest purchase from
     which a span holds the peak). A span includes its start, not its end.
 
-    Time is cut into slots of one span, and each slot is swept backwards: a
+    Time is cut into slots of six spans, and each slot is swept backwards: a
     purchase enters at its time and leaves one span earlier. Those of the next
-    slot, which is all that a slot's spans can reach, are copied in. So neither
-    a popular event nor the whole platform is sorted by one task.
+    slot's first span, which is all that a slot's spans can reach, are copied
+    in. So neither a popular event nor the whole platform is sorted by one task.
     """
-    span = F.expr(f"interval {int(minutes)} minutes")
+    span, slot = F.expr(f"interval {int(minutes)} minutes"), f"{6 * int(minutes)} minutes"
+    at = F.col("at")
     # Each purchase counts for its event and, under a null id, for the platform.
-    both = F.explode(F.array("event_id", F.lit(None)))
-    slotted = (bought.select(both.alias("event_id"), "paid_at").groupBy("event_id", "paid_at").agg(F.count("*").alias("n"))
-               .withColumn("slot", F.window("paid_at", f"{int(minutes)} minutes")["start"]))
-
-    def entry(slot: F.Column, at: F.Column, n: F.Column, own: bool) -> F.Column:
-        return F.struct(slot.alias("slot"), at.alias("at"), n.alias("n"), F.lit(own).alias("own"))
-
-    slot, at, n = F.col("slot"), F.col("paid_at"), F.col("n")
-    entries = slotted.select("event_id", F.inline(F.array(
-        entry(slot, at, n, True), entry(slot - span, at, n, False), entry(slot - span, at - span, -n, False))))
+    both = bought.select(F.explode(F.array("event_id", F.lit(None))).alias("event_id"), F.col("paid_at").alias("at"))
+    slotted = both.select("event_id", "at", F.window("at", slot)["start"].alias("own_slot"),
+                          F.window(at - span, slot)["start"].alias("slot_before"))
+    placed = (slotted.select("event_id", "at", "own_slot", F.explode(F.array_distinct(F.array("own_slot", "slot_before"))).alias("slot"))
+              .select("event_id", "slot", "at", (F.col("slot") == F.col("own_slot")).alias("own")).repartition("event_id", "slot"))
+    enters = F.struct("at", F.lit(1).alias("n"), "own")
+    leaves = F.struct((at - span).alias("at"), F.lit(-1).alias("n"), F.lit(False).alias("own"))
+    inside = at - span >= F.col("slot")
+    entries = placed.select("event_id", "slot", F.inline(F.when(inside, F.array(enters, leaves)).otherwise(F.array(enters))))
     # Purchases that leave at an instant are gone before those of that instant are counted.
     backwards = Window.partitionBy("event_id", "slot").orderBy(F.desc("at"), "own").rowsBetween(Window.unboundedPreceding, 0)
     counted = entries.withColumn("within", F.sum("n").over(backwards)).where("own")
-    peaks = counted.groupBy("event_id", "within").agg(F.sum("n").alias("n"), F.min("at").alias("at"))
-    best = F.max_by(F.col("at"), F.col("within"))
-    return peaks.groupBy("event_id").agg(F.sum("n").alias("purchases"), F.max("within").alias("peak"), best.alias("peak_start"))
+    # The largest count, and of its instants the earliest.
+    best = F.min(F.struct((-F.col("within")).alias("less"), "at"))
+    peaks = counted.groupBy("event_id", "slot").agg(F.count("*").alias("n"), best.alias("best"))
+    return (peaks.groupBy("event_id").agg(F.sum("n").alias("purchases"), F.min("best").alias("best"))
+            .select("event_id", "purchases", (-F.col("best.less")).alias("peak"), F.col("best.at").alias("peak_start")))
 
 
 # DuckDB statements of the results, with the standard band and cut-off where peers are compared.
