@@ -7,7 +7,9 @@ repeated lines count once and refunds are lines with negative figures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.timefns import LOCAL_TZ
@@ -88,16 +90,21 @@ def compare_takings(daily: DataFrame, catalog: DataFrame, focal: DataFrame | Non
     cohort, days_on_sale, tickets, revenue, revenue_to_date, revenue_share (of
     the cohort's revenue in the whole window; null where that is 0).
     """
-    sums = ["tickets", "revenue"]
-    pooled = pooled_peer_facts(catalog, daily, ["days_on_sale"], sums, focal, band, as_of, peer_ids)
-    rows = cohort_compare(own_facts(catalog, daily, focal), pooled, ["days_on_sale"], sums)
+    # Whole cents are exact and take a third of the room of wide decimals.
+    sums = ["tickets", "cents"]
+    facts = daily.select("event_id", "days_on_sale", "tickets", (F.col("revenue") * 100).cast("long").alias("cents"))
+    pooled = pooled_peer_facts(catalog, facts, ["days_on_sale"], sums, focal, band, as_of, peer_ids)
+    rows = cohort_compare(own_facts(catalog, facts, focal), pooled, ["days_on_sale"], sums)
     cohort = Window.partitionBy("focal_id", "cohort")
-    to_date = F.sum("revenue").over(cohort.orderBy("days_on_sale").rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("revenue").over(cohort)
-    money = "decimal(38,2)"
-    return rows.select("focal_id", "cohort", "days_on_sale", "tickets", F.col("revenue").cast(money).alias("revenue"),
-                       to_date.cast(money).alias("revenue_to_date"),
-                       F.when(total != 0, to_date.cast("double") / total.cast("double")).alias("revenue_share"))
+    to_date = F.sum("cents").over(cohort.orderBy("days_on_sale").rowsBetween(Window.unboundedPreceding, 0))
+
+    def money(cents: Column) -> Column:
+        return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
+
+    sold = rows.select("focal_id", "cohort", "days_on_sale", "tickets", money(F.col("cents")).alias("revenue"),
+                       money(to_date).alias("revenue_to_date"), money(F.sum("cents").over(cohort)).alias("total"))
+    share = F.when(F.col("total") != 0, F.col("revenue_to_date").cast("double") / F.col("total").cast("double"))
+    return sold.withColumn("revenue_share", share).drop("total")
 
 
 def busiest_span(bought: DataFrame, minutes: int = 10) -> DataFrame:
