@@ -131,3 +131,11 @@ def test_backtest_is_exact_at_day_180_and_peer_shares_match_pairs(spark):
         now = sum(v for e in members[r.event_id] for d, v in days[e].items() if d <= r.cut_day)
         total = sum(v for e in members[r.event_id] for v in days[e].values())
         assert abs(r.completion - now / total) < 1e-12
+
+
+def test_distances_of_very_large_events_are_exact():
+    # Made-up totals whose products do not fit into 64 bits.
+    total, others = 3 * 10 ** 9, np.array([6 * 10 ** 9, 9 * 10 ** 9])
+    counts = np.array([10 ** 9, total])
+    got = curves.l1_distances(counts, total, np.array([[2 * 10 ** 9, others[0]], [6 * 10 ** 9, others[1]]]), others)
+    assert list(got) == [0.0, float(Fraction(1, 3))]

@@ -7,32 +7,30 @@ held as an array of doubles.
 Nearest neighbours are exact without comparing every pair of a subcategory.
 The L1 distance between two shapes is at least the L1 distance between their
 block sums (the curve summed over a few day ranges), and in particular at
-least the difference of their totals. Each event first gets an upper bound
-on its fifth-nearest distance from a handful of neighbours close in total;
-then only events whose totals lie within that bound are compared, and the
-block-sum bound prunes most of those before the full distance is computed.
+least the difference of their totals. Events are put in groups of similar
+totals. Each first finds its nearest within its own group, which bounds the
+distance of its true neighbours; then it visits only the groups whose totals
+lie within that bound, and the block sums rule out most events there before
+the full distance is computed.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.timefns import LOCAL_TZ, local_days_between
 from ticketlens.operators.peers import DEFAULT_BAND, as_of_column
+from ticketlens.operators.ranking import number_rows
 from ticketlens.operators.sales import HORIZON, pooled_peer_facts
 from ticketlens.session import materialize
 
 # Day ranges whose curve sums give the cheap lower bound on distances.
 BOUND_BLOCKS = 20
-# Neighbours by total used to bound each event's k-th nearest distance.
-SEED_NEIGHBOURS = 8
-# Width of the bins on the curve total used to route the candidate join.
-TOTAL_BIN = 1.0
-# Coarse bins on the curve total in which the seed neighbours are taken.
-SEED_BIN = 8.0
-# Most events one seed window sees; crowded bins are split by event hash.
-SEED_GROUP = 256
+# Events of similar totals that are compared with one another first.
+SEED_GROUP = 4096
 
 
 def curve_shapes(curve: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -69,9 +67,13 @@ def exact_l1_numerator(counts_a: Column, total_a: Column, counts_b: Column, tota
     return F.when(fits, total("long").cast("double")).otherwise(total("decimal(18,0)").cast("double"))
 
 
-def l1(a: Column, b: Column) -> Column:
-    """Sum over days of |a(d) - b(d)|, added in day order."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0.0), lambda acc, x: acc + x)
+def l1_distances(counts: np.ndarray, total: int, others: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """L1 distances from one shape to others, by the same exact arithmetic as ``exact_l1_numerator``."""
+    if len(totals) and float(total) * float(totals.max()) * len(counts) >= 2.0 ** 62:
+        # Only very large events need integers of any length.
+        counts, others, totals, total = counts.astype(object), others.astype(object), totals.astype(object), int(total)
+    numerators = np.abs(others * total - counts * totals[:, None]).sum(axis=1)
+    return numerators.astype(float) / (float(total) * totals.astype(float))
 
 
 def _block_sums(shape: Column, horizon: int) -> Column:
@@ -91,6 +93,40 @@ def _pair_distances(pairs: DataFrame, shapes: DataFrame, left: str, right: str)
     return joined.select(left, right, (numerator / (F.col("a_total").cast("double") * F.col("b_total"))).alias("distance"))
 
 
+NEIGHBOURS = "event_id long, neighbor_id long, distance double"
+
+
+def _columns(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Ids, totals, curve sums, cumulative counts and block sums of a group of events, by curve sum."""
+    table = table.sort_by("m")
+    lists = [table[c].combine_chunks().flatten().to_numpy().reshape(len(table), -1) for c in ("counts", "blocks")]
+    return *[table[c].to_numpy() for c in ("event_id", "total", "m")], *lists
+
+
+def _nearest(events: pa.Table, others: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest of ``others`` for each of ``events``, of those within its ``radius`` (null: any distance)."""
+    found = []
+    if len(events) and len(others):
+        ids, totals, m, counts, blocks = _columns(others)
+        radii = events.sort_by("m")["radius"].to_numpy()
+        for e, total, at, own, own_blocks, radius in zip(*_columns(events), radii):
+            reach = np.inf if np.isnan(radius) else radius * (1 + 1e-9) + 1e-9
+            start, end = np.searchsorted(m, at - reach), np.searchsorted(m, at + reach, "right")
+            near = np.arange(start, end)[ids[start:end] != e]
+            least = np.abs(blocks[near] - own_blocks).sum(axis=1)
+            if np.isnan(radius) and len(near) > k:
+                # Any k distances bound the k-th nearest.
+                some = near[np.argpartition(least, k)[:k]]
+                reach = l1_distances(own, total, counts[some], totals[some]).max() * (1 + 1e-9) + 1e-9
+            near = near[least <= reach]
+            distances = l1_distances(own, total, counts[near], totals[near])
+            best = np.lexsort((ids[near], distances))[:k]
+            found.append((np.full(len(best), e), ids[near][best], distances[best]))
+    columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
+    return pa.table({"event_id": pa.array(columns[0], pa.int64()), "neighbor_id": pa.array(columns[1], pa.int64()),
+                     "distance": pa.array(columns[2], pa.float64())})
+
+
 def nearest_curve_peers(curve: DataFrame, catalog: DataFrame, as_of=None, k: int = 5,
                         horizon: int = HORIZON) -> DataFrame:
     """For each finished event, the ``k`` events of its subcategory with the closest curve shape.
@@ -99,9 +135,8 @@ def nearest_curve_peers(curve: DataFrame, catalog: DataFrame, as_of=None, k: int
     window. Ties go to the smaller event id. Columns: event_id, rank,
     neighbor_id, distance.
 
-    Candidate pairs are formed and pruned on a few numbers per event (curve
-    total and block sums); the 181-day counts are fetched by id only for the
-    pairs that survive.
+    Tasks compare one group of events with another, so neither a large
+    subcategory nor the pairs of its events are ever in one place.
     """
     eligible = (catalog.where((F.col("ended_at") < as_of_column(as_of)) & F.col("subcategory").isNotNull())
                 .select("event_id", "subcategory"))
@@ -112,51 +147,40 @@ def nearest_curve_peers(curve: DataFrame, catalog: DataFrame, as_of=None, k: int
         .withColumn("blocks", _block_sums(F.col("shape"), horizon))
         .select("event_id", "subcategory", "total", "counts", "m", "blocks"))
 
-    # Upper bound on each event's k-th nearest distance from its closest
-    # events by total inside a coarse total bin. Any k true distances bound
-    # the k-th nearest, so a crowded bin is split by event hash into groups
-    # of at most about SEED_GROUP events: no window sees a whole hot bin.
-    binned = shapes.select("event_id", "subcategory", F.floor(F.col("m") / SEED_BIN).alias("seed_bin"), "m")
-    crowd = binned.groupBy("subcategory", "seed_bin").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(SEED_GROUP)).cast("long").alias("groups"))
-    salted = (binned.join(crowd, ["subcategory", "seed_bin"])
-              .withColumn("salt", F.pmod(F.xxhash64("event_id"), F.col("groups"))))
-    seed_w = Window.partitionBy("subcategory", "seed_bin", "salt").orderBy("m", "event_id")
-    seeded = salted.withColumn("pos", F.row_number().over(seed_w))
-    a = seeded.select("event_id", "subcategory", "seed_bin", "salt", "pos")
-    b = seeded.select(F.col("event_id").alias("seed_id"), "subcategory", "seed_bin", "salt",
-                      F.explode(F.sequence(F.col("pos") - SEED_NEIGHBOURS, F.col("pos") + SEED_NEIGHBOURS)).alias("pos"))
+    place = number_rows(shapes.select("event_id", "subcategory", "m"), ["subcategory"], ["m", "event_id"], "place")
+    grouped = materialize(shapes.join(
+        place.select("event_id", F.floor((F.col("place") - 1) / SEED_GROUP).alias("group")), "event_id"))
     # Distance work is heavy per row but light in bytes, so adaptive execution
-    # would merge it into very few tasks; a fixed hash split by event keeps it
-    # spread over every core.
+    # would merge it into very few tasks; the number of tasks follows the groups instead.
     spread = curve.sparkSession.sparkContext.defaultParallelism
-    seed_pairs = (a.join(b, ["subcategory", "seed_bin", "salt", "pos"]).where(F.col("event_id") != F.col("seed_id"))
-                  .select("event_id", "seed_id").repartition(spread, "event_id"))
-    seeds = _pair_distances(seed_pairs, shapes, "event_id", "seed_id")
-    bound = (seeds.groupBy("event_id").agg(F.sort_array(F.collect_list("distance")).alias("ds"))
-             .select("event_id", F.when(F.size("ds") >= k, F.element_at("ds", k)).alias("radius")))
+    group = ["subcategory", "group"]
+    inside = materialize(
+        grouped.withColumn("radius", F.lit(None).cast("double")).repartition(spread + grouped.count() // SEED_GROUP, *group)
+        .groupBy(*group).applyInArrow(lambda events: _nearest(events, events, k), NEIGHBOURS))
+
     # Shapes lie in [0, 1], so no distance exceeds horizon + 1.
-    with_radius = (shapes.select("event_id", "subcategory", "m", "blocks").join(bound, "event_id", "left")
-                   .withColumn("radius", F.coalesce("radius", F.lit(float(horizon + 1))))
-                   .repartition(spread, "event_id"))
-
-    # Bounds are widened by one bin and a relative slack so that rounding in
-    # the sums can only admit extra candidates, never drop a true one.
-    slack = F.col("radius") * F.lit(1 + 1e-9) + F.lit(1e-9)
-    lo_bin = F.floor((F.col("m") - slack) / TOTAL_BIN) - 1
-    hi_bin = F.floor((F.col("m") + slack) / TOTAL_BIN) + 1
-    probe = with_radius.select("event_id", "subcategory", "m", "blocks", slack.alias("slack"),
-                               F.explode(F.sequence(lo_bin.cast("long"), hi_bin.cast("long"))).alias("m_bin"))
-    build = shapes.select(F.col("event_id").alias("neighbor_id"), "subcategory", F.col("m").alias("n_m"),
-                          F.col("blocks").alias("n_blocks"), F.floor(F.col("m") / TOTAL_BIN).cast("long").alias("m_bin"))
-    cand_pairs = (probe.join(build, ["subcategory", "m_bin"])
-                  .where((F.col("event_id") != F.col("neighbor_id"))
-                         & (F.abs(F.col("m") - F.col("n_m")) <= F.col("slack")))
-                  .where(l1(F.col("blocks"), F.col("n_blocks")) <= F.col("slack"))
-                  .select("event_id", "neighbor_id"))
-    cands = _pair_distances(cand_pairs, shapes, "event_id", "neighbor_id")
+    bounds = inside.groupBy("event_id").agg(F.when(F.count("*") >= k, F.max("distance")).alias("radius"))
+    bounded = (grouped.join(bounds, "event_id", "left")
+               .withColumn("radius", F.coalesce("radius", F.lit(float(horizon + 1)))))
+    # Widened, so that rounding in the sums can only admit further events, never drop a true neighbour.
+    reach = F.col("radius") * (1 + 1e-6) + 1e-6
+    ranges = grouped.groupBy(*group).agg(F.min("m").alias("least"), F.max("m").alias("most"))
+    others = ranges.withColumnRenamed("group", "other")
+    visits = materialize(bounded.select("event_id", *group, (F.col("m") - reach).alias("lo"), (F.col("m") + reach).alias("hi"))
+                         .join(others, "subcategory")
+                         .where("group <> other and most >= lo and least <= hi").select("event_id", *group, "other"))
+    pairs = visits.select(*group, "other").distinct()
+    pair = ["subcategory", "group", "other"]
+    tasks = spread + pairs.count() // 4
+    visitors = bounded.drop(*group).join(visits, "event_id").repartition(tasks, *pair)
+    visited = grouped.withColumnRenamed("group", "other").join(pairs, ["subcategory", "other"]).repartition(tasks, *pair)
+    visited = visited.select(*[F.col(c).alias(c) for c in visited.columns])  # both sides stem from the same rows
+    outside = visitors.groupBy(*pair).cogroup(visited.groupBy(*pair)).applyInArrow(
+        lambda events, others: _nearest(events, others, k), NEIGHBOURS)
     w = Window.partitionBy("event_id").orderBy("distance", "neighbor_id")
-    return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    closest = (inside.unionByName(outside).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+               .select("event_id", "neighbor_id"))
+    return (_pair_distances(closest, shapes, "event_id", "neighbor_id").withColumn("rank", F.row_number().over(w))
             .select("event_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance"))
 
 
