@@ -3,7 +3,8 @@
 import datetime as dt
 
 import pytest
-from catalog_rows import AS_OF, catalog_frame, random_catalog
+from catalog_rows import AS_OF, catalog_frame, catalog_row, random_catalog
+from pyspark.sql import functions as F
 
 from ticketlens.operators import peers, sales, takings
 
@@ -46,6 +47,15 @@ def test_pairs_of_a_crowded_price_are_dealt_over_several_tasks(spark, monkeypatc
     assert pairs.rdd.getNumPartitions() > 10
 
 
+def test_pairs_of_one_event_with_many_peers_are_dealt_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(peers, "PAIRS_TOGETHER", 4)
+    catalog = catalog_frame(spark, [catalog_row(i, price="100.00") for i in range(1, 66)])
+    pairs = peers.similar_events(catalog, peers.as_focal(spark, [1]), as_of=AS_OF)
+    by_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 64
+    assert max(by_task) < 32
+
+
 def test_events_of_a_crowded_price_are_pooled_in_parts(spark, monkeypatch):
     catalog = catalog_frame(spark, random_catalog(5))
     ones = catalog.selectExpr("event_id", "1L as events")
